@@ -66,6 +66,12 @@ STORED_TWEET = T.StructType(
     [T.StructField("_id", T.StringType())] + list(PROCESSED_TWEET.fields)
 )
 
+#: Processed tweet keyed by the partition and offset of the message it came from.
+SOURCED_TWEET = T.StructType(
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
+    + list(PROCESSED_TWEET.fields)
+)
+
 #: Fields outside the decoding schema that identify a tweet and its author.
 TWEET_IDENTITY = T.StructType(
     [
