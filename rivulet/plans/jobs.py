@@ -26,7 +26,7 @@ from rivulet.operators.text_model import SentimentModel
 from rivulet.operators.tweets import enrich_tweets, route_key
 from rivulet.sinks.store import store_stream_writer, with_event_date, write_store
 from rivulet.sinks.topics import DEFAULT_TRIGGER, topic_stream_writer, write_topic
-from rivulet.sources.files import read_text_lines
+from rivulet.sources.files import number_lines, read_text_lines
 from rivulet.sources.topics import read_topic
 
 STORE_COLUMNS = [*MESSAGE_ID, *schemas.PROCESSED_COLUMNS, "event_date"]
@@ -46,13 +46,20 @@ def publish_lines(lines: DataFrame, location: str, **sink) -> None:
 
 
 def start_publish_job(spark: SparkSession, dump_folder: str, location: str, checkpoint: str, *,
+                      max_records_per_batch: int | None = None,
                       max_files_per_trigger: int | None = 1, trigger: str | None = DEFAULT_TRIGGER,
                       **sink) -> StreamingQuery:
-    """Stream new dump files into the raw topic; the checkpoint skips files already sent."""
+    """Stream new dump files into the raw topic; the checkpoint skips files already sent.
+
+    Every line is published unchanged with a null key. ``max_records_per_batch`` bounds
+    the messages a consumer receives per micro-batch: a file-backed topic is written in
+    files of at most that many messages, and a Kafka consumer sets the same bound as
+    ``maxOffsetsPerTrigger``. The last, smaller batch delivers the remainder.
+    """
     opts = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
     lines = read_text_lines(spark, dump_folder, streaming=True, options=opts)
-    return topic_stream_writer(lines_as_messages(lines), location, checkpoint,
-                               trigger=trigger, **sink).start()
+    return topic_stream_writer(lines_as_messages(lines), location, checkpoint, trigger=trigger,
+                               max_records_per_file=max_records_per_batch, **sink).start()
 
 
 # -- stage two --------------------------------------------------------------------------
@@ -83,6 +90,31 @@ def start_enrich_job(spark: SparkSession, raw_location: str, processed_location:
                                trigger=trigger).start()
 
 
+def enrich_dump_batch(lines: DataFrame, model: SentimentModel) -> DataFrame:
+    """Processed records for dump lines: ``path, line_no, key, value`` per line."""
+    messages = number_lines(lines).select(
+        "path", "line_no", F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"))
+    return processed_messages(messages, model, ("path", "line_no"))
+
+
+def start_dump_enrich_job(spark: SparkSession, dump_folder: str, processed_location: str,
+                          checkpoint: str, model: SentimentModel, *,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Enrich dump files landing in a folder straight into processed records.
+
+    The file source reads each new file once and records it in the checkpoint, so files
+    already processed are not read again after a restart. A file never spans micro-batches,
+    so lines are numbered within each batch; every batch is written to its own folder, so a
+    replayed batch replaces its earlier output.
+    """
+    from rivulet.streaming.sinks import start_batch_log
+
+    lines = read_text_lines(spark, dump_folder, streaming=True)
+    return start_batch_log(lines, processed_location, checkpoint, trigger=trigger,
+                           transform=lambda batch: enrich_dump_batch(batch, model))
+
+
 # -- stage three ------------------------------------------------------------------------
 
 def store_rows(envelopes: DataFrame, keep: Sequence[str] = MESSAGE_ID) -> DataFrame:

@@ -16,17 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_COLUMN = "batch_id"
 
 
-def _writer(path: str):
+def _writer(path: str, transform=None):
     def write(batch: DataFrame, batch_id: int) -> None:
+        if transform is not None:
+            batch = transform(batch)
         (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}"))
     return write
 
 
 def start_batch_log(df: DataFrame, path: str, checkpoint: str, *, output_mode: str = "append",
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Write every micro-batch's rows, tagged with the batch id, idempotently per batch."""
-    writer = (df.writeStream.foreachBatch(_writer(path)).outputMode(output_mode)
+                    trigger: dict | None = None, transform=None) -> StreamingQuery:
+    """Write every micro-batch's rows, tagged with the batch id, idempotently per batch.
+
+    ``transform`` runs on each micro-batch as a batch DataFrame before it is written.
+    """
+    writer = (df.writeStream.foreachBatch(_writer(path, transform)).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
     return writer.start()
