@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import text as X
 from rivulet.operators import dictionaries as D
 from rivulet.plans.enrichment_runs import tokenize
+from rivulet.plans.sql_common import LEMMA_PAIRS_CTE, LEXICON_PAIRS_CTE
 from rivulet.plans.tables import Tables
 
 
@@ -76,3 +77,31 @@ def unknown_token_counts(spark: SparkSession, folder: str) -> DataFrame:
              .unionByName(lemmas.select(F.col("lemma").alias("token")))
              .unionByName(lexicon.where(~F.col("term").contains(" ")).select(F.col("term").alias("token"))))
     return counts.join(known, "token", "left_anti")
+
+
+# -- the same results stated in SQL (DuckDB dialect, tables as views by name) ------------
+
+LOAD_LEMMA_DICTIONARY_SQL = "WITH " + LEMMA_PAIRS_CTE + "SELECT form, lemma FROM lemmas"
+
+LOAD_SENTIMENT_LEXICON_SQL = "WITH " + LEXICON_PAIRS_CTE + "SELECT term, class FROM lexicon"
+
+LEMMA_DICTIONARY_CONFLICTS_SQL = "WITH " + LEMMA_PAIRS_CTE + """
+SELECT form, list_sort(list(DISTINCT lemma)) AS lemmas, min(lemma) AS chosen
+FROM lemma_pairs GROUP BY form HAVING count(DISTINCT lemma) >= 2
+"""
+
+LEXICON_CONFLICTS_SQL = "WITH " + LEXICON_PAIRS_CTE + """
+SELECT term, list_sort(list(DISTINCT class)) AS classes, min(class) AS chosen
+FROM lexicon_pairs GROUP BY term HAVING count(DISTINCT class) >= 2
+"""
+
+DICTIONARY_LINE_REJECTS_SQL = "WITH " + LEMMA_PAIRS_CTE + "," + LEXICON_PAIRS_CTE + """
+SELECT 'lemma' AS file, line_no, value, CASE
+  WHEN a = 0 THEN 'no_arrow' WHEN lemma = '' THEN 'empty_lemma' WHEN len(forms) = 0 THEN 'no_forms' END AS reason
+FROM lp1 WHERE a = 0 OR lemma = '' OR len(forms) = 0
+UNION ALL
+SELECT 'lexicon', line_no, value, CASE
+  WHEN n <> 2 THEN 'field_count' WHEN term = '' OR class = '' THEN 'empty_field' ELSE 'unknown_class' END
+FROM xp1 WHERE n <> 2 OR term = '' OR class = ''
+   OR class NOT IN ('positive', 'negative', 'increment', 'decrement', 'revert')
+"""

@@ -17,6 +17,7 @@ from rivulet.operators import records as RC
 from rivulet.operators import tweets as TW
 from rivulet.operators.records import MESSAGE_ID
 from rivulet.plans.jobs import processed_messages, store_rows
+from rivulet.plans.sql_common import RAW_DECODED_CTE, TEXT_CHAIN_CTE
 from rivulet.plans.tables import Tables
 
 ID = list(MESSAGE_ID)
@@ -165,3 +166,55 @@ def geo_tweet_slice(spark: SparkSession, folder: str) -> DataFrame:
     keep = ["path", "line_no"]
     published = processed_messages(_line_messages(spark, folder), Tables(spark, folder).model(), keep)
     return store_rows(published, keep).drop("event_date")
+
+
+# -- the same results stated in SQL (DuckDB dialect, tables as views by name) ------------
+
+TEXT_SQL_HEAD = "WITH " + TEXT_CHAIN_CTE
+
+ASSEMBLE_DOCUMENT_SQL = TEXT_SQL_HEAD + ' SELECT "partition", "offset", text AS document FROM dec'
+
+SPLIT_SENTENCES_SQL = TEXT_SQL_HEAD + ' SELECT "partition", "offset", sentences FROM sent'
+
+TOKENIZE_SQL = TEXT_SQL_HEAD + ' SELECT "partition", "offset", tokens FROM tok'
+
+LEMMATIZE_SQL = TEXT_SQL_HEAD + ' SELECT "partition", "offset", lemmas FROM lemmatized'
+
+_LABEL = "CASE WHEN score > 0 THEN 'positive' WHEN score < 0 THEN 'negative' WHEN score = 0 THEN 'positive' END"
+
+DETECT_SENTIMENT_SQL = TEXT_SQL_HEAD + f"""
+SELECT "partition", "offset", score, {_LABEL} AS label,
+       CASE WHEN score IS NULL THEN []::VARCHAR[] ELSE [{_LABEL}] END AS labels FROM scored
+"""
+
+_INT = "CAST(CASE WHEN score > 0 THEN 1 WHEN score < 0 THEN -1 WHEN score = 0 THEN 1 ELSE 0 END AS INTEGER)"
+
+SENTIMENT_TO_INT_SQL = TEXT_SQL_HEAD + f' SELECT "partition", "offset", {_INT} AS sentimentScore FROM scored'
+
+SCORE_SENTIMENT_SQL = TEXT_SQL_HEAD + f' SELECT "partition", "offset", text, {_INT} AS sentimentScore FROM scored'
+
+EXTRACT_HASHTAGS_SQL = "WITH " + RAW_DECODED_CTE + """
+SELECT "partition", "offset",
+  CASE WHEN is_obj AND json_type(v, '$.entities') = 'OBJECT' AND json_type(v, '$.entities.hashtags') = 'ARRAY'
+       THEN list_transform(json_extract(v, '$.entities.hashtags[*]'), lambda h: json_extract_string(h, '$.text'))
+  END AS hashtags
+FROM dec
+"""
+
+LEXICON_TERM_HITS_SQL = TEXT_SQL_HEAD + """,
+per_term AS (SELECT term, count(*) AS n_matches, count(DISTINCT ("partition", "offset")) AS n_messages
+             FROM hits GROUP BY term)
+SELECT x.term, x.class, coalesce(p.n_matches, 0) AS n_matches, coalesce(p.n_messages, 0) AS n_messages
+FROM lexicon x LEFT JOIN per_term p USING (term)
+"""
+
+UNKNOWN_TOKEN_COUNTS_SQL = TEXT_SQL_HEAD + r""",
+lowered AS (SELECT "partition", "offset", lower(token) AS token FROM pos),
+known AS (SELECT form AS w FROM lemmas UNION SELECT lemma FROM lemmas
+          UNION SELECT term FROM lexicon WHERE NOT contains(term, ' '))
+SELECT token, count(*) AS n_occurrences, count(DISTINCT ("partition", "offset")) AS n_messages
+FROM lowered
+WHERE token NOT IN (SELECT w FROM known) AND NOT regexp_matches(token, '^(http|#|@)')
+  AND regexp_matches(token, '\p{L}')
+GROUP BY token
+"""

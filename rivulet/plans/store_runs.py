@@ -144,3 +144,129 @@ def lookup_text(spark: SparkSession, folder: str) -> DataFrame:
     """Stored tweets mentioning a flood or a rescue in any inflection."""
     t = Tables(spark, folder)
     return L.text_terms(t.stored_tweets, SEARCH_TERMS, t.model())
+
+
+# -- the same results stated in SQL (DuckDB dialect, tables as views by name) ------------
+
+_HOUR = "to_timestamp(floor(epoch(\"timestamp\") / 3600) * 3600)"
+_DAY = "CAST(to_timestamp(floor(epoch(\"timestamp\") / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE)"
+_USABLE = """geo IS NOT NULL AND geo.coordinates IS NOT NULL AND len(geo.coordinates) = 2
+  AND geo.coordinates[1] IS NOT NULL AND geo.coordinates[2] IS NOT NULL
+  AND geo.coordinates[1] BETWEEN -90 AND 90 AND geo.coordinates[2] BETWEEN -180 AND 180
+  AND NOT (geo.coordinates[1] = 0 AND geo.coordinates[2] = 0)"""
+_DOC = '_id, text, "timestamp", geo, hashtags, sentimentScore'
+
+HASHTAG_COUNTS_SQL = """
+WITH u AS (SELECT _id, unnest(hashtags) AS hashtag FROM stored_tweets)
+SELECT hashtag, count(DISTINCT _id) AS n_tweets, count(*) AS n_uses
+FROM u WHERE hashtag IS NOT NULL GROUP BY hashtag
+"""
+
+HASHTAG_COUNTS_FOLDED_SQL = """
+WITH u AS (SELECT _id, unnest(hashtags) AS h FROM stored_tweets)
+SELECT lower(h) AS tag, count(DISTINCT _id) AS n_tweets, list_sort(list(DISTINCT h)) AS variants
+FROM u WHERE h IS NOT NULL GROUP BY lower(h)
+"""
+
+SENTIMENT_BY_HASHTAG_SQL = """
+WITH u AS (SELECT sentimentScore, unnest(list_distinct(hashtags)) AS hashtag FROM stored_tweets)
+SELECT hashtag, count(*) AS n_tweets, avg(sentimentScore) AS mean_sentiment FROM u GROUP BY hashtag
+"""
+
+HASHTAG_COOCCURRENCE_SQL = """
+WITH t AS (SELECT _id, unnest(list_distinct(hashtags)) AS tag FROM stored_tweets)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_tweets
+FROM t a JOIN t b ON a._id = b._id AND a.tag < b.tag GROUP BY 1, 2
+"""
+
+TRENDING_HASHTAGS_HOURLY_SQL = f"""
+WITH t AS (SELECT {_HOUR} AS hour, unnest(list_distinct(hashtags)) AS hashtag
+           FROM stored_tweets WHERE "timestamp" IS NOT NULL),
+c AS (SELECT hour, hashtag, count(*) AS n_tweets FROM t GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY n_tweets DESC, hashtag) AS rank FROM c)
+SELECT hour, CAST(rank AS INTEGER) AS rank, hashtag, n_tweets FROM r WHERE rank <= 5
+"""
+
+SENTIMENT_BY_HOUR_SQL = f"""
+SELECT {_HOUR} AS hour, count(*) AS n_tweets,
+       count(*) FILTER (sentimentScore = 1) AS n_positive, count(*) FILTER (sentimentScore = 0) AS n_neutral,
+       count(*) FILTER (sentimentScore = -1) AS n_negative, avg(sentimentScore) AS mean_sentiment
+FROM stored_tweets WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+HASHTAG_CLUSTERS_SQL = """
+WITH RECURSIVE t AS (SELECT _id, unnest(list_distinct(hashtags)) AS tag FROM stored_tweets),
+e AS (SELECT DISTINCT a.tag AS src, b.tag AS dst FROM t a JOIN t b ON a._id = b._id AND a.tag <> b.tag),
+reach(tag, other) AS (
+  SELECT DISTINCT tag, tag FROM t
+  UNION
+  SELECT reach.tag, e.dst FROM reach JOIN e ON e.src = reach.other),
+comp AS (SELECT tag, min(other) AS component FROM reach GROUP BY tag)
+SELECT tag AS hashtag, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""
+
+REPLAY_DUPLICATE_REPORT_SQL = """
+SELECT text, "timestamp", geo, hashtags, sentimentScore, count(*) AS n_docs, list_sort(list(_id)) AS ids
+FROM stored_tweets GROUP BY ALL HAVING count(*) >= 2
+"""
+
+GEO_COORDINATE_CHECK_SQL = """
+SELECT * FROM (
+  SELECT _id, CASE
+    WHEN geo.coordinates IS NULL THEN 'no_coordinates'
+    WHEN len(geo.coordinates) <> 2 THEN 'wrong_length'
+    WHEN geo.coordinates[1] IS NULL OR geo.coordinates[2] IS NULL THEN 'null_element'
+    WHEN NOT (geo.coordinates[1] BETWEEN -90 AND 90) OR NOT (geo.coordinates[2] BETWEEN -180 AND 180)
+      THEN 'out_of_range'
+    WHEN geo.coordinates[1] = 0 AND geo.coordinates[2] = 0 THEN 'zero_point'
+    WHEN geo."type" IS DISTINCT FROM 'Point' THEN 'bad_type' END AS problem
+  FROM stored_tweets WHERE geo IS NOT NULL) WHERE problem IS NOT NULL
+"""
+
+GEO_GRID_COUNTS_SQL = f"""
+SELECT CAST(floor(geo.coordinates[1] * 100) AS BIGINT) AS cell_lat,
+       CAST(floor(geo.coordinates[2] * 100) AS BIGINT) AS cell_lon,
+       count(*) AS n_tweets, avg(sentimentScore) AS mean_sentiment
+FROM stored_tweets WHERE {_USABLE} GROUP BY 1, 2
+"""
+
+TOP_GEO_POINTS_SQL = f"""
+WITH c AS (SELECT geo.coordinates[1] AS lat, geo.coordinates[2] AS lon, count(*) AS n_tweets
+           FROM stored_tweets WHERE {_USABLE} GROUP BY 1, 2)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY n_tweets DESC, lat, lon) AS INTEGER) AS rank,
+                      lat, lon, n_tweets FROM c) WHERE rank <= 10
+"""
+
+LOOKUP_TIME_RANGE_SQL = f"""
+SELECT {_DOC} FROM stored_tweets
+WHERE "timestamp" >= TIMESTAMPTZ '2025-09-03 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2025-09-04 00:00:00+00'
+ORDER BY "timestamp"
+"""
+
+LOOKUP_HASHTAG_SQL = f"SELECT {_DOC} FROM stored_tweets WHERE list_contains(hashtags, 'RiverAlert')"
+
+LOOKUP_TIME_HASHTAG_SQL = f"""
+SELECT {_DOC} FROM stored_tweets
+WHERE list_contains(hashtags, 'RiverAlert')
+  AND "timestamp" >= TIMESTAMPTZ '2025-09-03 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2025-09-04 00:00:00+00'
+ORDER BY "timestamp"
+"""
+
+LOOKUP_GEO_SQL = f"""
+SELECT {_DOC} FROM stored_tweets
+WHERE geo."type" = 'Point' AND geo.coordinates = [44.1732, -97.4419]::DOUBLE[]
+"""
+
+LOOKUP_GEO_BOX_SQL = f"""
+SELECT {_DOC}, geo.coordinates[1] AS lat, geo.coordinates[2] AS lon FROM stored_tweets
+WHERE {_USABLE} AND geo.coordinates[1] BETWEEN 44.15 AND 44.20 AND geo.coordinates[2] BETWEEN -97.46 AND -97.42
+"""
+
+LOOKUP_GEO_RADIUS_SQL = f"""
+SELECT * FROM (
+  SELECT {_DOC}, 2 * 6371.0 * asin(least(1.0, sqrt(
+      pow(sin(radians(geo.coordinates[1] - 44.1732) / 2), 2)
+      + cos(radians(44.1732)) * cos(radians(geo.coordinates[1]))
+        * pow(sin(radians(geo.coordinates[2] - (-97.4419)) / 2), 2)))) AS distance_km
+  FROM stored_tweets WHERE {_USABLE}) WHERE distance_km <= 2.0
+"""

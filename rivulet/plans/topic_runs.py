@@ -12,6 +12,7 @@ from rivulet.operators import quality as Q
 from rivulet.operators import records as RC
 from rivulet.operators.records import MESSAGE_ID
 from rivulet.plans.jobs import store_rows
+from rivulet.plans.sql_common import PROCESSED_DECODED_CTE, QUARANTINE_CTE, RAW_DECODED_CTE
 from rivulet.plans.tables import Tables
 from rivulet.sources.topics import read_topic
 
@@ -115,3 +116,73 @@ def tweets_per_author(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_authors_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Messages with an author per UTC day and an estimate of distinct authors."""
     return Q.approx_daily_authors(Tables(spark, folder).raw_records)
+
+
+# -- the same results stated in SQL (DuckDB dialect, tables as views by name) ------------
+
+ENVELOPE_CAST_SQL = """
+SELECT "partition", "offset", decode("key") AS "key", decode(value) AS value FROM raw_records
+"""
+
+FILTER_BY_KEY_SQL = """
+SELECT "partition", "offset", decode("key") AS "key", decode(value) AS value
+FROM processed_records WHERE decode("key") = 'geo_tweets'
+"""
+
+QUARANTINE_RAW_RECORDS_SQL = "WITH " + QUARANTINE_CTE + """
+SELECT "partition", "offset", reason, v AS value FROM reasons WHERE reason IS NOT NULL
+"""
+
+RAW_RECORD_DEFECTS_SQL = "WITH " + QUARANTINE_CTE + """
+SELECT coalesce(reason, 'ok') AS reason, count(*) AS n_messages FROM reasons GROUP BY 1
+"""
+
+STREAM_NOTICE_COUNTS_SQL = "WITH " + RAW_DECODED_CTE + """,
+k AS (SELECT CASE WHEN is_obj AND json_exists(v, '$.delete') THEN 'delete'
+                  WHEN is_obj AND json_exists(v, '$.limit') THEN 'limit' END AS kind,
+             CAST(to_timestamp(floor(epoch("timestamp") / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day
+      FROM obj)
+SELECT kind, day, count(*) AS n_messages FROM k WHERE kind IS NOT NULL GROUP BY ALL
+"""
+
+LATE_TWEET_REPORT_SQL = "WITH " + RAW_DECODED_CTE + """
+SELECT "partition", "offset", created, "timestamp" AS arrived,
+       (epoch_us("timestamp") - epoch_us(created)) / 1e6 AS delay_seconds
+FROM created WHERE created IS NOT NULL AND (epoch_us("timestamp") - epoch_us(created)) / 1e6 > 3600
+"""
+
+PARSE_CREATED_AT_SQL = "WITH " + RAW_DECODED_CTE + """
+SELECT "partition", "offset", created_at, created FROM created
+"""
+
+DEDUPE_RAW_RECORDS_SQL = """
+SELECT arg_min("partition", ("timestamp", "partition", "offset")) AS "partition",
+       arg_min("offset", ("timestamp", "partition", "offset")) AS "offset",
+       value, count(*) AS n_copies
+FROM raw_records GROUP BY value
+"""
+
+DEDUPE_TWEETS_BY_ID_SQL = "WITH " + RAW_DECODED_CTE + """
+SELECT tweet_id, arg_min("partition", ("timestamp", "partition", "offset")) AS "partition",
+       arg_min("offset", ("timestamp", "partition", "offset")) AS "offset", count(*) AS n_copies
+FROM dec WHERE tweet_id IS NOT NULL GROUP BY tweet_id
+"""
+
+TWEETS_PER_AUTHOR_SQL = "WITH " + RAW_DECODED_CTE + """
+SELECT user_id, count(*) AS n_messages, count(DISTINCT tweet_id) AS n_tweets
+FROM dec WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+HOURLY_TWEET_VOLUME_SQL = "WITH " + PROCESSED_DECODED_CTE + """
+SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, k AS route, count(*) AS n_messages
+FROM pdec GROUP BY ALL
+"""
+
+PROCESSED_KEY_MISMATCH_SQL = "WITH " + PROCESSED_DECODED_CTE + """
+SELECT * FROM (
+  SELECT "partition", "offset", k AS key_text, has_geo, CASE
+    WHEN k IS NULL OR k NOT IN ('geo_tweets', 'non_geo_tweets') THEN 'unknown_key'
+    WHEN k = 'geo_tweets' AND NOT has_geo THEN 'geo_key_without_geo'
+    WHEN k = 'non_geo_tweets' AND has_geo THEN 'non_geo_key_with_geo' END AS problem
+  FROM pdec) WHERE problem IS NOT NULL
+"""
