@@ -235,10 +235,14 @@ class SentimentModel:
         lex = self.lexicon_table.select(
             F.split("term", " ").alias("words"), F.size(F.split("term", " ")).alias("k"), "class")
         lengths = [r["k"] for r in lex.select("k").distinct().collect()]
-        grams = grouped.select(*id_cols, F.explode(F.array(*[
-            F.transform(F.sequence(F.lit(1), F.greatest(F.size("__lemmas") - k + 1, F.lit(0))),
-                        lambda i, k=k: F.slice("__lemmas", i, k))
-            for k in lengths] or [F.array().cast("array<array<string>>")])).alias("g"))
+        def grams_of(k: int) -> Column:
+            starts = F.when(F.size("__lemmas") >= k,
+                            F.sequence(F.lit(1), F.size("__lemmas") - k + 1))
+            return F.coalesce(F.transform(starts, lambda i: F.slice("__lemmas", i, k)),
+                              F.array().cast("array<array<string>>"))
+
+        grams = grouped.select(*id_cols, F.explode(F.array(
+            *[grams_of(k) for k in lengths] or [F.array().cast("array<array<string>>")])).alias("g"))
         grams = grams.select(*id_cols, F.explode("g").alias("words")).where(F.size("words") > 0)
         counts = (grams.join(lex.drop("k"), "words")
                   .groupBy(*id_cols).pivot("class", S.CLASSES).count().na.fill(0))
