@@ -6,10 +6,6 @@ from pyspark.sql import types as T
 
 from rivulet import schemas
 
-#: JSON white space that may surround a single JSON value.
-_JSON_OBJECT_START = r"^[ \t\r\n]*\{"
-
-
 def as_text(c) -> Column:
     """Decode binary message bytes as UTF-8 text; null stays null."""
     return F.col(c).cast("string") if isinstance(c, str) else c.cast("string")
@@ -39,33 +35,26 @@ def decode_identity(value: Column) -> Column:
     return decode(value, schemas.TWEET_IDENTITY)
 
 
-def json_value(value: Column) -> Column:
-    """Parse text as one JSON value into a VARIANT, null when it is not valid JSON."""
-    return F.try_parse_json(value)
+def top_level_keys(value: Column) -> Column:
+    """Keys of a text that is one JSON object (white space around it allowed), else null."""
+    return F.json_object_keys(value)
 
 
 def is_json_object(value: Column) -> Column:
     """True when the text is one JSON object, white space around it allowed."""
-    return (
-        value.isNotNull()
-        & value.rlike(_JSON_OBJECT_START)
-        & json_value(value).isNotNull()
-    )
+    return F.coalesce(top_level_keys(value).isNotNull(), F.lit(False))
 
 
-def has_field(variant: Column, name: str) -> Column:
-    """True when a parsed JSON object has the top-level field ``name`` (a JSON null counts)."""
-    return F.try_variant_get(variant, f"$.{name}", "variant").isNotNull()
+def is_notice(keys: Column) -> Column:
+    """A deletion or rate-limit notice: a ``delete`` or ``limit`` field and no ``text``."""
+    return F.coalesce(
+        (F.array_contains(keys, "delete") | F.array_contains(keys, "limit"))
+        & ~F.array_contains(keys, "text"),
+        F.lit(False))
 
 
 def notice_kind(value: Column) -> Column:
-    """'delete' or 'limit' for a deletion or rate-limit notice object, else null.
-
-    A notice is a JSON object with a top-level ``delete`` field, or else ``limit``.
-    """
-    v = json_value(value)
-    obj = is_json_object(value)
-    return (
-        F.when(obj & has_field(v, "delete"), F.lit("delete"))
-        .when(obj & has_field(v, "limit"), F.lit("limit"))
-    )
+    """'delete' or 'limit' for a JSON object with a top-level ``delete`` (or else ``limit``) field."""
+    keys = top_level_keys(value)
+    return (F.when(F.array_contains(keys, "delete"), F.lit("delete"))
+            .when(F.array_contains(keys, "limit"), F.lit("limit")))

@@ -13,27 +13,30 @@ from pyspark.sql import functions as F
 from rivulet.functions import records as R
 from rivulet.functions.times import parse_created_at
 from rivulet.functions.timeutil import seconds_between, utc_date
+from rivulet.operators.records import with_computed
 
 #: Quarantine reasons, in the order they are tested.
 REASONS = ["null_value", "malformed", "notice", "no_text", "bad_created_at"]
 
 
 def with_quarantine_reason(envelopes: DataFrame) -> DataFrame:
-    """Add ``reason``: the first test a raw message fails, null for a usable tweet."""
+    """Add ``reason``: the first test a raw message fails, null for a usable tweet.
+
+    The value is read twice: once for its top-level keys (null unless it is one JSON
+    object) and once with the raw tweet schema; every test reads those two columns. Both
+    are computed once per row (see :func:`rivulet.operators.records.with_computed`).
+    """
     text = R.as_text("value")
-    tweet = R.decode_raw(text)
-    variant = R.json_value(text)
-    is_object = R.is_json_object(text)
-    notice = is_object & (R.has_field(variant, "delete") | R.has_field(variant, "limit")) \
-        & ~R.has_field(variant, "text")
+    parsed = with_computed(envelopes, __keys=R.top_level_keys(text), __tweet=R.decode_raw(text))
+    tweet = F.col("__tweet")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~is_object, F.lit("malformed"))
-        .when(notice, F.lit("notice"))
+        .when(F.col("__keys").isNull(), F.lit("malformed"))
+        .when(R.is_notice(F.col("__keys")), F.lit("notice"))
         .when(tweet.getField("text").isNull(), F.lit("no_text"))
         .when(parse_created_at(tweet.getField("created_at")).isNull(), F.lit("bad_created_at"))
     )
-    return envelopes.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop("__keys", "__tweet")
 
 
 def quarantine(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,8 +66,10 @@ def notice_counts(envelopes: DataFrame) -> DataFrame:
 def ingest_delays(envelopes: DataFrame) -> DataFrame:
     """``created`` (tweet time), ``arrived`` (message time) and ``delay_seconds`` per message."""
     created = parse_created_at(R.decode_raw(R.as_text("value")).getField("created_at"))
-    return (envelopes.select("partition", "offset", created.alias("created"),
-                             F.col("timestamp").alias("arrived"))
+    return (with_computed(envelopes.select("partition", "offset", F.col("timestamp").alias("arrived"),
+                                           "value"),
+                          ["partition", "offset", "arrived"], created=created)
+            .select("partition", "offset", "created", "arrived")
             .where(F.col("created").isNotNull())
             .withColumn("delay_seconds", seconds_between(F.col("arrived"), F.col("created"))))
 
@@ -108,11 +113,11 @@ def dedupe_values(envelopes: DataFrame) -> DataFrame:
 def identities(envelopes: DataFrame) -> DataFrame:
     """Integer tweet ``id`` and ``user.id`` of values that are one JSON object."""
     text = R.as_text("value")
-    ident = R.decode_identity(text)
-    return envelopes.where(R.is_json_object(text)).select(
+    parsed = with_computed(envelopes, ["partition", "offset", "timestamp"],
+                           __object=R.is_json_object(text), __ident=R.decode_identity(text))
+    return parsed.where("__object").select(
         "partition", "offset", "timestamp",
-        ident.getField("id").alias("tweet_id"),
-        ident.getField("user").getField("id").alias("user_id"))
+        F.col("__ident.id").alias("tweet_id"), F.col("__ident.user.id").alias("user_id"))
 
 
 def dedupe_by_tweet_id(envelopes: DataFrame) -> DataFrame:

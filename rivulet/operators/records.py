@@ -20,10 +20,22 @@ def envelope_cast(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return envelopes.select(*keep, R.as_text("key").alias("key"), R.as_text("value").alias("value"))
 
 
+def with_computed(df: DataFrame, keep: Sequence[str] | None = None, **columns) -> DataFrame:
+    """Add costly derived columns (JSON parses) so that each is evaluated once per row.
+
+    Catalyst pushes a later filter below a projection by copying the projected expressions
+    into it, once per reference, so a filter on a parsed field would parse the text again.
+    The columns are produced by a one-row ``inline`` instead: a filter on them cannot move
+    below a generator, and the parse runs once.
+    """
+    struct = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select(*(keep if keep is not None else ["*"]), F.inline(F.array(struct)))
+
+
 def parse_values(records: DataFrame, schema: T.StructType, keep: Sequence[str] = (),
                  out: str = "tweet") -> DataFrame:
     """Parse each text ``value`` with ``schema`` into one struct column; no row is dropped."""
-    return records.select(*keep, R.decode(F.col("value"), schema).alias(out))
+    return with_computed(records, list(keep), **{out: R.decode(F.col("value"), schema)})
 
 
 def struct_flatten(parsed: DataFrame, column: str = "tweet", keep: Sequence[str] = ()) -> DataFrame:
