@@ -10,18 +10,38 @@ from rivulet.operators.text_model import SentimentModel
 _MODELS: dict = {}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Fan an undersized scan out over every core before per-row work.
+
+    A table stored as a few large row groups scans as a few tasks; parsing, tokenizing and
+    dictionary lookups would then use a few cores. Such a scan is spread round-robin over
+    the default parallelism. A large input already has more splits than cores and is left
+    as it is, so no shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
-    """Access to the tweet tables of one folder."""
+    """Access to the tweet tables of one folder.
+
+    ``spread_small`` fans undersized scans out over all cores (see :func:`spread`).
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, spread_small: bool = True):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.spread_small = spread_small
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, spread_small: bool | None = None) -> DataFrame:
+        df = self.spark.read.parquet(self.path(name))
+        wanted = self.spread_small if spread_small is None else spread_small
+        return spread(df) if wanted else df
 
     @property
     def raw_records(self) -> DataFrame:
@@ -41,11 +61,11 @@ class Tables:
 
     @property
     def lemma_lines(self) -> DataFrame:
-        return self.read("lemma_lines")
+        return self.read("lemma_lines", spread_small=False)
 
     @property
     def lexicon_lines(self) -> DataFrame:
-        return self.read("lexicon_lines")
+        return self.read("lexicon_lines", spread_small=False)
 
     def model(self, tie: str = POSITIVE) -> SentimentModel:
         """The sentiment model of this folder's dictionaries, fitted once per session."""

@@ -1,6 +1,8 @@
 """Physical plan shape: enrichment stays shuffle-free, scans read only what they need."""
 
-from rivulet.plans import enrichment_runs, store_runs
+from rivulet.operators.tweets import enrich_tweets, route_key, union_routes
+from rivulet.plans import jobs, store_runs
+from rivulet.plans.tables import Tables
 
 
 def plan(df):
@@ -8,14 +10,30 @@ def plan(df):
 
 
 def test_enrichment_has_no_exchange(spark, small):
-    text = plan(enrichment_runs.encode_key_value(spark, small))
+    t = Tables(spark, small, spread_small=False)
+    text = plan(jobs.processed_messages(t.raw_records, t.model()))
     assert "Exchange" not in text
     assert "ArrowEvalPython" in text
     assert text.count("FileScan parquet") == 1
 
 
-def test_union_of_routes_scans_twice_but_route_key_once(spark, small):
-    assert plan(enrichment_runs.route_key(spark, small)).count("FileScan parquet") == 1
+def test_route_key_scans_once_where_union_scans_twice(spark, small):
+    t = Tables(spark, small, spread_small=False)
+    enriched = enrich_tweets(t.raw_records, t.model(), ["partition", "offset"])
+    assert plan(route_key(enriched)).count("FileScan parquet") == 1
+    assert plan(union_routes(enriched)).count("FileScan parquet") == 2
+
+
+def test_small_scans_fan_out_only_when_undersized(spark, small):
+    spread = plan(Tables(spark, small).raw_records)
+    assert "RoundRobinPartitioning" in spread
+    assert "Exchange" not in plan(Tables(spark, small, spread_small=False).raw_records)
+
+
+def test_geo_filter_runs_before_sentiment_udf(spark, small):
+    t = Tables(spark, small, spread_small=False)
+    text = plan(enrich_tweets(t.raw_records, t.model(), ["partition", "offset"]).where("geo is not null"))
+    assert text.index("ArrowEvalPython") < text.index("Filter")
 
 
 def test_hashtag_report_reads_only_hashtags(spark, small):
@@ -23,6 +41,9 @@ def test_hashtag_report_reads_only_hashtags(spark, small):
     assert "ReadSchema: struct<hashtags:array<string>>" in text
 
 
-def test_hashtag_lookup_pushes_nothing_it_cannot(spark, small):
-    text = plan(store_runs.lookup_hashtag(spark, small))
-    assert "Exchange" not in text
+def test_lookups_are_scans_without_shuffle(spark, small):
+    from rivulet.operators import lookups as L
+    docs = Tables(spark, small, spread_small=False).stored_tweets
+    for found in (L.hashtag(docs, "RiverAlert"), L.exact_geo(docs, "Point", (44.1732, -97.4419)),
+                  L.geo_box(docs, 44.15, 44.20, -97.46, -97.42)):
+        assert "Exchange" not in plan(found)
