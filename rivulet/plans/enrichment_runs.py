@@ -194,11 +194,7 @@ SENTIMENT_TO_INT_SQL = TEXT_SQL_HEAD + f' SELECT "partition", "offset", {_INT} A
 SCORE_SENTIMENT_SQL = TEXT_SQL_HEAD + f' SELECT "partition", "offset", text, {_INT} AS sentimentScore FROM scored'
 
 EXTRACT_HASHTAGS_SQL = "WITH " + RAW_DECODED_CTE + """
-SELECT "partition", "offset",
-  CASE WHEN is_obj AND json_type(v, '$.entities') = 'OBJECT' AND json_type(v, '$.entities.hashtags') = 'ARRAY'
-       THEN list_transform(json_extract(v, '$.entities.hashtags[*]'), lambda h: json_extract_string(h, '$.text'))
-  END AS hashtags
-FROM dec
+SELECT "partition", "offset", hashtags FROM dec
 """
 
 LEXICON_TERM_HITS_SQL = TEXT_SQL_HEAD + """,
@@ -218,3 +214,30 @@ WHERE token NOT IN (SELECT w FROM known) AND NOT regexp_matches(token, '^(http|#
   AND regexp_matches(token, '\p{L}')
 GROUP BY token
 """
+
+_ENRICHED = f"""
+SELECT d."partition", d."offset", d.text, d.created AS "timestamp", d.geo, d.hashtags,
+       {_INT} AS sentimentScore
+FROM created d JOIN scored s USING ("partition", "offset")
+"""
+
+ENRICH_TWEETS_SQL = TEXT_SQL_HEAD + "," + "enriched AS (" + _ENRICHED + ") SELECT * FROM enriched"
+
+FILTER_GEO_SQL = ENRICH_TWEETS_SQL + " WHERE geo IS NOT NULL"
+
+FILTER_NON_GEO_SQL = ENRICH_TWEETS_SQL + " WHERE geo IS NULL"
+
+ROUTE_KEY_SQL = TEXT_SQL_HEAD + ", enriched AS (" + _ENRICHED + """)
+SELECT *, CASE WHEN geo IS NOT NULL THEN 'geo_tweets' ELSE 'non_geo_tweets' END AS "key" FROM enriched
+"""
+
+PARSE_RAW_JSON_SQL = "WITH " + RAW_DECODED_CTE + """
+SELECT "partition", "offset", text, created_at,
+  CASE WHEN is_obj AND json_type(v, '$.entities') = 'OBJECT' THEN
+    {'hashtags': CASE WHEN json_type(v, '$.entities.hashtags') = 'ARRAY' THEN
+       list_transform(json_extract(v, '$.entities.hashtags[*]'), lambda h: {
+         'text': json_extract_string(h, '$.text'),
+         'indices': TRY_CAST(json_extract(h, '$.indices') AS INTEGER[])}) END} END AS entities,
+  geo
+FROM dec
+"""

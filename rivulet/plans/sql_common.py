@@ -11,6 +11,11 @@ obj AS (SELECT *, CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE fals
 dec AS (SELECT *,
   CASE WHEN is_obj THEN json_extract_string(v, '$.text') END AS text,
   CASE WHEN is_obj THEN json_extract_string(v, '$.created_at') END AS created_at,
+  CASE WHEN is_obj AND json_type(v, '$.geo') = 'OBJECT' THEN {'type': json_extract_string(v, '$.geo.type'),
+       'coordinates': TRY_CAST(json_extract(v, '$.geo.coordinates') AS DOUBLE[])} END AS geo,
+  CASE WHEN is_obj AND json_type(v, '$.entities') = 'OBJECT' AND json_type(v, '$.entities.hashtags') = 'ARRAY'
+       THEN list_transform(json_extract(v, '$.entities.hashtags[*]'), lambda h: json_extract_string(h, '$.text'))
+  END AS hashtags,
   CASE WHEN is_obj AND json_type(v, '$.id') IN ('BIGINT', 'UBIGINT')
        THEN TRY_CAST(json_extract_string(v, '$.id') AS BIGINT) END AS tweet_id,
   CASE WHEN is_obj AND json_type(v, '$.user.id') IN ('BIGINT', 'UBIGINT')
@@ -46,7 +51,13 @@ pdec AS (SELECT *,
   CASE WHEN is_obj AND json_type(v, '$.text') <> 'NULL' THEN json_extract_string(v, '$.text') END AS text,
   CASE WHEN is_obj AND json_type(v, '$.timestamp') = 'VARCHAR'
        THEN TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMPTZ) END AS ts,
-  CASE WHEN is_obj THEN coalesce(json_type(v, '$.geo') = 'OBJECT', false) ELSE false END AS has_geo
+  CASE WHEN is_obj THEN coalesce(json_type(v, '$.geo') = 'OBJECT', false) ELSE false END AS has_geo,
+  CASE WHEN is_obj AND json_type(v, '$.geo') = 'OBJECT' THEN {'type': json_extract_string(v, '$.geo.type'),
+       'coordinates': TRY_CAST(json_extract(v, '$.geo.coordinates') AS DOUBLE[])} END AS geo,
+  CASE WHEN is_obj AND json_type(v, '$.hashtags') = 'ARRAY'
+       THEN TRY_CAST(json_extract(v, '$.hashtags') AS VARCHAR[]) END AS hashtags,
+  CASE WHEN is_obj AND json_type(v, '$.sentimentScore') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract_string(v, '$.sentimentScore') AS INTEGER) END AS sentimentScore
   FROM pobj)
 """
 

@@ -186,3 +186,37 @@ SELECT * FROM (
     WHEN k = 'non_geo_tweets' AND has_geo THEN 'non_geo_key_with_geo' END AS problem
   FROM pdec) WHERE problem IS NOT NULL
 """
+
+DECODE_RECORDS_SQL = "WITH " + PROCESSED_DECODED_CTE + """
+SELECT "partition", "offset", text, ts AS "timestamp", geo, hashtags, sentimentScore FROM pdec
+"""
+
+PARSE_PROCESSED_JSON_SQL = "WITH " + PROCESSED_DECODED_CTE + """
+SELECT "partition", "offset",
+       CASE WHEN v IS NOT NULL THEN {'text': text, 'timestamp': ts, 'geo': geo, 'hashtags': hashtags,
+                                     'sentimentScore': sentimentScore} END AS tweet
+FROM pdec
+"""
+
+STORE_JOB_SQL = "WITH " + PROCESSED_DECODED_CTE + """
+SELECT "partition", "offset", text, ts AS "timestamp", geo, hashtags, sentimentScore,
+       CAST(to_timestamp(floor(epoch(ts) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM pdec WHERE k = 'geo_tweets'
+"""
+
+STORE_RECONCILIATION_SQL = "WITH " + PROCESSED_DECODED_CTE + """,
+topic_side AS (SELECT text, ts AS "timestamp", geo, hashtags, sentimentScore, 1 AS t, 0 AS s
+               FROM pdec WHERE k = 'geo_tweets'),
+both_sides AS (SELECT * FROM topic_side
+               UNION ALL SELECT text, "timestamp", geo, hashtags, sentimentScore, 0, 1 FROM stored_tweets)
+SELECT text, "timestamp", geo, hashtags, sentimentScore, sum(t) AS n_topic, sum(s) AS n_store
+FROM both_sides GROUP BY ALL HAVING sum(t) <> sum(s)
+"""
+
+TOPIC_SOURCE_SQL = """
+SELECT "key", value, topic, "partition", "offset", "timestamp", timestampType FROM raw_records
+"""
+
+TOPIC_SINK_SQL = """
+SELECT "key", value FROM processed_records WHERE value IS NOT NULL
+"""
