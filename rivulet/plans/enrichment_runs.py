@@ -241,3 +241,36 @@ SELECT "partition", "offset", text, created_at,
   geo
 FROM dec
 """
+
+STREAM_ROUTE_COUNTS_SQL = TEXT_SQL_HEAD + ", enriched AS (" + _ENRICHED + """)
+SELECT CASE WHEN geo IS NOT NULL THEN 'geo_tweets' ELSE 'non_geo_tweets' END AS "key",
+       to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour, count(*) AS n_messages
+FROM enriched GROUP BY ALL
+"""
+
+JSONL_SCAN_SQL = """
+SELECT path, line_no, regexp_replace(value, '\r$', '') AS value FROM tweet_lines
+"""
+
+RAW_PUBLISH_SQL = "SELECT CAST(NULL AS BLOB) AS \"key\", encode(value) AS value FROM tweet_lines"
+
+PUBLISH_TWEET_FILES_SQL = """
+SELECT CAST(NULL AS BLOB) AS "key", encode(regexp_replace(value, '\r$', '')) AS value FROM tweet_lines
+"""
+
+STRUCT_FLATTEN_SQL = r"""
+WITH l AS (SELECT path, line_no, value AS v,
+             CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_obj
+           FROM tweet_lines)
+SELECT path, line_no,
+  CASE WHEN is_obj THEN json_extract_string(v, '$.text') END AS text,
+  CASE WHEN is_obj THEN json_extract_string(v, '$.created_at') END AS created_at,
+  CASE WHEN is_obj AND json_type(v, '$.entities') = 'OBJECT' THEN
+    {'hashtags': CASE WHEN json_type(v, '$.entities.hashtags') = 'ARRAY' THEN
+       list_transform(json_extract(v, '$.entities.hashtags[*]'), lambda h: {
+         'text': json_extract_string(h, '$.text'),
+         'indices': TRY_CAST(json_extract(h, '$.indices') AS INTEGER[])}) END} END AS entities,
+  CASE WHEN is_obj AND json_type(v, '$.geo') = 'OBJECT' THEN {'type': json_extract_string(v, '$.geo.type'),
+       'coordinates': TRY_CAST(json_extract(v, '$.geo.coordinates') AS DOUBLE[])} END AS geo
+FROM l
+"""

@@ -115,3 +115,15 @@ scored AS (SELECT t."partition", t."offset", t.text,
              CASE WHEN len(t.tokens) > 0 THEN coalesce(c.s, 0) + 0.0 END AS score
            FROM tok t LEFT JOIN counts c USING ("partition", "offset"))
 """
+
+#: Sentences and tokens of any text, for a relation ``texts(id, text)`` defined by the caller.
+TEXT_TOKENS_CTE = f"""
+tsent AS (SELECT id, list_filter(list_transform(
+            regexp_split_to_array(text, '[.!?]+(?:[ \\t\\r\\n]+|\\z)|[\\r\\n]+'),
+            lambda s: trim(s, {_WS})), lambda s: s <> '') AS sentences FROM texts),
+ttok AS (SELECT id, flatten(list_transform(sentences, lambda s: regexp_extract_all(s,
+           'https?://[^ \\t\\r\\n]*[^ \\t\\r\\n.!?]|[#@]?[\\p{{L}}\\p{{M}}\\p{{N}}_]+(?:[''\\x{{2019}}-][\\p{{L}}\\p{{M}}\\p{{N}}_]+)*'
+         ))) AS tokens FROM tsent),
+tlem AS (SELECT t.id, coalesce(l.lemma, lower(t.token)) AS w
+         FROM (SELECT id, unnest(tokens) AS token FROM ttok) t LEFT JOIN lemmas l ON l.form = lower(t.token))
+"""

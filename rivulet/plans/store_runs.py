@@ -14,6 +14,7 @@ from rivulet.operators import hashtags as H
 from rivulet.operators import lookups as L
 from rivulet.operators import store_ops as SO
 from rivulet.plans.tables import Tables
+from rivulet.plans.sql_common import LEMMA_PAIRS_CTE, PROCESSED_DECODED_CTE, TEXT_TOKENS_CTE
 from rivulet.plans.topic_runs import store_job_rows
 
 #: Parameters of the standard searches: the busiest day, the town's alert tag and its
@@ -270,3 +271,20 @@ SELECT * FROM (
         * pow(sin(radians(geo.coordinates[2] - (-97.4419)) / 2), 2)))) AS distance_km
   FROM stored_tweets WHERE {_USABLE}) WHERE distance_km <= 2.0
 """
+
+LOOKUP_TEXT_SQL = "WITH " + LEMMA_PAIRS_CTE + """,
+texts AS (SELECT _id AS id, text FROM stored_tweets
+          UNION ALL SELECT NULL, t FROM (VALUES ('flood'), ('rescue')) v(t)),""" + TEXT_TOKENS_CTE + f"""
+SELECT {_DOC} FROM stored_tweets
+WHERE _id IN (SELECT id FROM tlem WHERE id IS NOT NULL
+              AND w IN (SELECT w FROM tlem WHERE id IS NULL))
+"""
+
+DOCUMENT_SINK_SQL = f"""
+SELECT {_DOC}, {_DAY} AS event_date FROM stored_tweets
+"""
+
+STREAM_HASHTAG_TOTALS_SQL = "WITH " + PROCESSED_DECODED_CTE + """,
+tags AS (SELECT unnest(list_distinct(hashtags)) AS hashtag FROM pdec WHERE k = 'geo_tweets')
+SELECT hashtag, count(*) AS n_tweets FROM tags GROUP BY hashtag
+"""
