@@ -104,3 +104,13 @@ def approx_top_tags(docs: DataFrame, k: int = 10, candidates: int = 100,
     w = Window.orderBy(F.col("est_tweets").desc(), F.col("hashtag").asc())
     return (items.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select(F.col("rank").cast("int"), "hashtag", F.col("est_tweets").cast("long")))
+
+
+def tag_lifespans(docs: DataFrame) -> DataFrame:
+    """Per hashtag: first and last time it was used, documents holding it and active hours."""
+    rows = docs.where(F.col("timestamp").isNotNull()).select(
+        "timestamp", F.explode(distinct_tags()).alias("hashtag"))
+    return rows.groupBy("hashtag").agg(
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_tweets"),
+        F.count_distinct(utc_hour(F.col("timestamp"))).alias("active_hours"))

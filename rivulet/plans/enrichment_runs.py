@@ -99,6 +99,29 @@ def reprocess_offset_range(spark: SparkSession, folder: str) -> DataFrame:
     return processed_messages(raw, t.model(), ID)
 
 
+def daily_geo_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of tweet time: messages, how many carry a location, and the mean
+    sentiment of geo and non-geo tweets, to see whether located tweets differ in mood."""
+    from rivulet.functions.timeutil import utc_date
+    enriched = enrich_tweets(spark, folder).where(F.col("timestamp").isNotNull())
+    geo = F.col("geo").isNotNull()
+    return enriched.groupBy(utc_date(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count(F.when(geo, 1)).alias("n_geo"),
+        F.avg(F.when(geo, F.col("sentimentScore"))).alias("mean_sentiment_geo"),
+        F.avg(F.when(~geo, F.col("sentimentScore"))).alias("mean_sentiment_non_geo"))
+
+
+def mention_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts mentioned in raw tweets (lower-cased @tokens): occurrences and messages."""
+    mentions = tokenize(spark, folder).select(
+        F.filter(X.lower_all(F.col("tokens")), lambda w: w.startswith("@")).alias("m"))
+    per_msg = mentions.select(F.explode(F.array_distinct("m")).alias("mention"), "m").select(
+        "mention", F.size(F.filter("m", lambda x: x == F.col("mention"))).alias("n"))
+    return per_msg.groupBy("mention").agg(F.sum("n").cast("long").alias("n_mentions"),
+                                          F.count(F.lit(1)).alias("n_messages"))
+
+
 # -- text chain ------------------------------------------------------------------------
 
 def assemble_document(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,3 +297,16 @@ SELECT path, line_no,
        'coordinates': TRY_CAST(json_extract(v, '$.geo.coordinates') AS DOUBLE[])} END AS geo
 FROM l
 """
+
+DAILY_GEO_SHARE_SQL = TEXT_SQL_HEAD + ", enriched AS (" + _ENRICHED + """)
+SELECT CAST(to_timestamp(floor(epoch("timestamp") / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS n_messages, count(*) FILTER (geo IS NOT NULL) AS n_geo,
+       avg(sentimentScore) FILTER (geo IS NOT NULL) AS mean_sentiment_geo,
+       avg(sentimentScore) FILTER (geo IS NULL) AS mean_sentiment_non_geo
+FROM enriched WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+MENTION_COUNTS_SQL = TEXT_SQL_HEAD + """
+SELECT lower(token) AS mention, count(*) AS n_mentions, count(DISTINCT ("partition", "offset")) AS n_messages
+FROM pos WHERE starts_with(lower(token), '@') GROUP BY 1
+"""

@@ -67,6 +67,11 @@ def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return H.approx_top_tags(_docs(spark, folder), 10)
 
 
+def hashtag_lifespan(spark: SparkSession, folder: str) -> DataFrame:
+    """When each hashtag was first and last used, how widely and over how many hours."""
+    return H.tag_lifespans(_docs(spark, folder))
+
+
 def hashtag_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of hashtags linked through tweets carrying them together."""
     from rivulet.plans.workspace import checkpoint_root
@@ -288,3 +293,11 @@ STREAM_HASHTAG_TOTALS_SQL = "WITH " + PROCESSED_DECODED_CTE + """,
 tags AS (SELECT unnest(list_distinct(hashtags)) AS hashtag FROM pdec WHERE k = 'geo_tweets')
 SELECT hashtag, count(*) AS n_tweets FROM tags GROUP BY hashtag
 """
+
+HASHTAG_LIFESPAN_SQL = f"""
+WITH t AS (SELECT "timestamp", unnest(list_distinct(hashtags)) AS hashtag
+           FROM stored_tweets WHERE "timestamp" IS NOT NULL)
+SELECT hashtag, min("timestamp") AS first_seen, max("timestamp") AS last_seen, count(*) AS n_tweets,
+       count(DISTINCT {_HOUR}) AS active_hours
+FROM t GROUP BY hashtag
+"""

@@ -102,3 +102,20 @@ def test_time_lookup_prunes_date_partitions(spark, small, scratch):
     assert "PartitionFilters: [isnotnull(event_date" in plan
     direct = store_runs.lookup_time_range(spark, small)
     assert rows(found.drop("event_date")) == rows(direct)
+
+
+def test_compaction_of_chosen_dates_leaves_others(spark, small, scratch):
+    store = fresh(scratch, "store")
+    docs = Tables(spark, small).stored_tweets
+    from rivulet.sinks.store import with_event_date
+    with_event_date(docs).repartition(8).write.mode("append").option("maxRecordsPerFile", 2) \
+        .partitionBy("event_date").parquet(store)
+    chosen = "event_date=2025-09-03"
+    others = {d: len(files_under(os.path.join(store, d))) for d in os.listdir(store)
+              if d.startswith("event_date=") and d != chosen}
+    want = rows(read_store(spark, store, schemas.STORED_TWEET))
+    import datetime as dt
+    SM.compact(spark, store, schemas.STORED_TWEET, dates=[dt.date(2025, 9, 3)], include_null_date=False)
+    assert rows(read_store(spark, store, schemas.STORED_TWEET)) == want
+    assert len(files_under(os.path.join(store, chosen))) == 1
+    assert {d: len(files_under(os.path.join(store, d))) for d in others} == others
