@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions import geo as G
-from rivulet.functions.text import lower_all, tokenize_text
+from rivulet.functions.text import tokenize_text
 from rivulet.functions.timeutil import utc_date
 from rivulet.operators.text_model import SentimentModel
 from rivulet.sinks.store import PARTITION_COLUMN
@@ -84,8 +84,9 @@ def geo_radius(docs: DataFrame, centre_lat: float, centre_lon: float, radius_km:
 def text_terms(docs: DataFrame, terms: Sequence[str], model: SentimentModel) -> DataFrame:
     """Documents whose text holds any lemma of the search terms, case ignored, unranked.
 
-    Search terms are lemmatized on the driver-side dictionary, which the model has already
-    shipped to every executor, and documents through the model's lemma lookup.
+    Search terms go through the same tokenizer and lemma lookup as the documents, in a
+    one-partition job over the handful of terms; their lemmas then become a literal array
+    tested against each document's lemmas.
     """
     spark = docs.sparkSession
     wanted = spark.createDataFrame([(t,) for t in terms], "term string").coalesce(1).select(

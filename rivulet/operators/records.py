@@ -24,7 +24,7 @@ def with_computed(df: DataFrame, keep: Sequence[str] | None = None, **columns) -
     """Add costly derived columns (JSON parses) so that each is evaluated once per row.
 
     Catalyst pushes a later filter below a projection by copying the projected expressions
-    into it, once per reference, so a filter on a parsed field would parse the text again.
+    into it, once per use, so a filter on a parsed field would parse the text again.
     The columns are produced by a one-row ``inline`` instead: a filter on them cannot move
     below a generator, and the parse runs once.
     """
