@@ -127,16 +127,19 @@ def start_store_job(spark: SparkSession, processed_location: str, store_path: st
                     checkpoint: str, *, processed_topic: str = schemas.PROCESSED_TOPIC,
                     bootstrap_servers: str | None = None, keep: Sequence[str] = MESSAGE_ID,
                     max_records_per_trigger: int | None = None,
-                    trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+                    trigger: str | None = DEFAULT_TRIGGER, store_format: str = "parquet",
+                    store_options: dict | None = None) -> StreamingQuery:
     """Stage three as a running query appending to the store, partitioned by UTC date.
 
     The file sink records every committed batch in its log, so a restart from the
-    checkpoint adds no duplicate rows.
+    checkpoint adds no duplicate rows. ``store_format`` and ``store_options`` send the rows
+    to another sink, such as a document-store connector, instead.
     """
     src = read_topic(spark, processed_location, topic=processed_topic,
                      bootstrap_servers=bootstrap_servers, streaming=True,
                      max_records_per_trigger=max_records_per_trigger)
-    return store_stream_writer(store_rows(src, keep), store_path, checkpoint, trigger=trigger).start()
+    return store_stream_writer(store_rows(src, keep), store_path, checkpoint, trigger=trigger,
+                               fmt=store_format, options=store_options).start()
 
 
 def backfill_store(spark: SparkSession, processed_location: str, store_path: str, *,

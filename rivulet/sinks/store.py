@@ -42,13 +42,22 @@ def read_store(spark: SparkSession, path: str, row_schema: T.StructType) -> Data
 
 
 def store_stream_writer(df: DataFrame, path: str, checkpoint: str, *,
-                        trigger: str | None = "5 seconds"):
-    """Append-mode streaming writer into the store, partitioned by ``event_date``."""
+                        trigger: str | None = "5 seconds", fmt: str = "parquet",
+                        options: dict | None = None):
+    """Append-mode streaming writer into the store.
+
+    With the default parquet format the store is partitioned by ``event_date``. Another
+    format, such as a document-store connector installed on the cluster, receives the rows
+    with nested values intact and ``options`` (connection settings supplied by the caller);
+    ``path`` is then ignored.
+    """
     if PARTITION_COLUMN not in df.columns:
         df = with_event_date(df)
-    writer = (df.writeStream.format("parquet").option("path", path)
-              .option("checkpointLocation", checkpoint)
-              .partitionBy(PARTITION_COLUMN).outputMode("append"))
+    writer = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
+    if fmt == "parquet":
+        writer = writer.option("path", path).partitionBy(PARTITION_COLUMN)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
     if trigger:
         writer = writer.trigger(processingTime=trigger)
     return writer
