@@ -221,30 +221,52 @@ class SentimentModel:
         lem = self._exploded_lemmas(df, tokens, id_cols)
         grouped = lem.groupBy(*id_cols).agg(
             F.array_sort(F.collect_list(F.struct("pos", "lemma"))).alias("__pairs"))
-        return grouped.select(*id_cols, F.col("__pairs.lemma").alias("__lemmas"))
+        return grouped.select(*id_cols, F.col("__pairs.lemma").alias("__lemma_list"))
 
     def _join_lemmas(self, df, tokens, out, id_cols):
         grouped = self._regrouped(df, tokens, id_cols)
         joined = df.join(grouped, list(id_cols), "left")
         value = F.when(F.col(tokens).isNull(), F.lit(None)).when(
-            F.size(tokens) == 0, F.array().cast("array<string>")).otherwise(F.col("__lemmas"))
-        return joined.withColumn(out, value).drop("__lemmas")
+            F.size(tokens) == 0, F.array().cast("array<string>")).otherwise(F.col("__lemma_list"))
+        return joined.withColumn(out, value).drop("__lemma_list")
 
-    def _join_score(self, df, tokens, out, id_cols):
+    def _join_matches(self, df, tokens, id_cols):
+        """``id_cols..., term, class`` for every lexicon match, by joins."""
         grouped = self._regrouped(df, tokens, id_cols)
         lex = self.lexicon_table.select(
-            F.split("term", " ").alias("words"), F.size(F.split("term", " ")).alias("k"), "class")
+            "term", F.split("term", " ").alias("words"), F.size(F.split("term", " ")).alias("k"), "class")
         lengths = [r["k"] for r in lex.select("k").distinct().collect()]
+
         def grams_of(k: int) -> Column:
-            starts = F.when(F.size("__lemmas") >= k,
-                            F.sequence(F.lit(1), F.size("__lemmas") - k + 1))
-            return F.coalesce(F.transform(starts, lambda i: F.slice("__lemmas", i, k)),
+            starts = F.when(F.size("__lemma_list") >= k,
+                            F.sequence(F.lit(1), F.size("__lemma_list") - k + 1))
+            return F.coalesce(F.transform(starts, lambda i: F.slice("__lemma_list", i, k)),
                               F.array().cast("array<array<string>>"))
 
         grams = grouped.select(*id_cols, F.explode(F.array(
             *[grams_of(k) for k in lengths] or [F.array().cast("array<array<string>>")])).alias("g"))
         grams = grams.select(*id_cols, F.explode("g").alias("words")).where(F.size("words") > 0)
-        counts = (grams.join(lex.drop("k"), "words")
+        return grams.join(lex.drop("k"), "words").drop("words")
+
+    def term_hits(self, df: DataFrame, tokens: str = "tokens",
+                  id_cols: Sequence[str] = ()) -> DataFrame:
+        """``term, n_matches, n_messages`` over all rows, for terms with at least one match.
+
+        Each row contributes one record per distinct matched term, so the final counts are
+        partial aggregations however often a term occurs.
+        """
+        if self.strategy == "broadcast":
+            m = df.select(self.matched_terms_col(F.col(tokens)).alias("m"))
+            per_row = m.select(F.explode(F.array_distinct("m")).alias("term"), "m").select(
+                "term", F.size(F.filter("m", lambda x: x == F.col("term"))).alias("n"))
+        else:
+            per_row = (self._join_matches(df, tokens, id_cols)
+                       .groupBy(*id_cols, "term").agg(F.count(F.lit(1)).alias("n")))
+        return per_row.groupBy("term").agg(F.sum("n").cast("long").alias("n_matches"),
+                                           F.count(F.lit(1)).alias("n_messages"))
+
+    def _join_score(self, df, tokens, out, id_cols):
+        counts = (self._join_matches(df, tokens, id_cols)
                   .groupBy(*id_cols).pivot("class", S.CLASSES).count().na.fill(0))
         score = ((F.col("positive") - F.col("negative"))
                  * F.pow(F.lit(2.0), F.col("increment") - F.col("decrement"))

@@ -41,16 +41,11 @@ def dictionary_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def lexicon_term_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Matches of every lexicon term over all raw tweets, terms without matches included.
 
-    Matches per message come from the model's lookup; each message contributes one row
-    per distinct matched term, pre-aggregated in every task before the shuffle.
+    Matches are counted exactly as scoring counts them, by the model's lookup (or its join
+    plan for oversized dictionaries), and pre-aggregated in every task before the shuffle.
     """
     t = Tables(spark, folder)
-    model = t.model()
-    matches = tokenize(spark, folder).select(model.matched_terms_col(F.col("tokens")).alias("m"))
-    per_msg = matches.select(F.explode(F.array_distinct("m")).alias("term"), "m").select(
-        "term", F.size(F.filter("m", lambda x: x == F.col("term"))).alias("n"))
-    hits = per_msg.groupBy("term").agg(F.sum("n").cast("long").alias("n_matches"),
-                                       F.count(F.lit(1)).alias("n_messages"))
+    hits = t.model().term_hits(tokenize(spark, folder), "tokens", ["partition", "offset"])
     lexicon = D.load_sentiment_lexicon(t.lexicon_lines)
     return (lexicon.join(hits, "term", "left")
             .select("term", "class", F.coalesce("n_matches", F.lit(0)).alias("n_matches"),

@@ -145,3 +145,18 @@ def test_lexicon_loading_rules(spark):
     rejects = {(r["line_no"], r["reason"]) for r in D.line_rejects(lines(spark, []), lex).collect()}
     assert rejects == {(1, "unknown_class"), (2, "field_count"), (5, "field_count"),
                        (6, "field_count"), (7, "empty_field"), (8, "unknown_class")}
+
+
+def test_term_hits_and_text_lookup_agree_across_strategies(spark, models):
+    from rivulet.operators import lookups as L
+    docs = spark.createDataFrame(
+        [(f"d{i}", t) for i, (t, *_) in enumerate(SENTIMENT)] + [("x", "Floods and RESCUED pets, all clear")],
+        "_id string, text string")
+    df = docs.withColumn("tokens", X.tokenize_text(F.col("text")))
+    a = sorted(map(tuple, models["positive"].term_hits(df, "tokens", ["_id"]).collect()))
+    b = sorted(map(tuple, models["join"].term_hits(df, "tokens", ["_id"]).collect()))
+    assert a == b and ("all clear", 1, 1) in a and ("good", 4, 4) in a
+    found = {m: sorted(r["_id"] for r in L.text_terms(docs, ["flooding", "Rescue"], models[m]).collect())
+             for m in ("positive", "join")}
+    # "#flood" is looked up as a whole token, so it is not the lemma "flood"
+    assert found["positive"] == found["join"] == ["d1", "x"]
