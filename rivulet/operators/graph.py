@@ -1,9 +1,12 @@
 """Connected components of the hashtag co-occurrence graph, by iterative label propagation.
 
 Every hashtag starts labelled with itself; each round a hashtag takes the smallest label
-among itself and its neighbours, until no label changes. Each round is one join and one
-aggregation over the edge list, and the labels are checkpointed into the session's
-checkpoint folder so lineage stays short and a lost executor recomputes one round only.
+among itself and its neighbours, and then the label of its label (pointer jumping), until no
+label changes. Labels only ever decrease and always name a hashtag of the same cluster, so
+the result is each cluster's smallest hashtag; the jumping lets labels travel along long
+chains in few rounds. Each round is a few joins and one aggregation over the edge list, and
+the labels are checkpointed into the session's checkpoint folder so lineage stays short and
+a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -37,8 +40,11 @@ def components(docs: DataFrame, checkpoint_every: int = 1) -> DataFrame:
         offered = edges.join(labels.withColumnRenamed("tag", "src"), "src").select(
             F.col("dst").alias("tag"), F.col("label").alias("offer"))
         best = offered.groupBy("tag").agg(F.min("offer").alias("offer"))
-        new_labels = (labels.join(best, "tag", "left")
+        propagated = (labels.join(best, "tag", "left")
                       .select("tag", F.least("label", F.coalesce("offer", "label")).alias("label")))
+        jumped = propagated.join(
+            propagated.select(F.col("tag").alias("label"), F.col("label").alias("via")), "label", "left")
+        new_labels = jumped.select("tag", F.least("label", F.coalesce("via", "label")).alias("label"))
         rounds += 1
         new_labels = new_labels.checkpoint() if rounds % checkpoint_every == 0 else new_labels
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "tag") \

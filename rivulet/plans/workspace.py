@@ -12,15 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when the cluster names none."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    On a cluster it must be named in ``spark.checkpoint.dir`` (a folder every executor can
+    reach); without one this raises. A local session that names none gets a fresh temporary
+    folder, since driver and executors share one machine there.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
         conf = spark.conf.get("spark.checkpoint.dir", None)
         if conf:
-            spark.sparkContext.setCheckpointDir(conf)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+            sc.setCheckpointDir(conf)
+        elif sc.master.startswith("local"):
+            import tempfile
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-checkpoints-"))
+        else:
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

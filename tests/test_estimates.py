@@ -83,3 +83,13 @@ def test_delay_quantiles_rank_error(spark, medium):
             want = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == r[col]]
             assert ranks and min(abs(k - want) for k in ranks) <= slack, (day, col)
+
+
+def test_clusters_of_a_long_chain(spark):
+    from rivulet.operators import graph
+    # A chain t00-t01-...-t39 in one cluster (each document links two neighbours) and a pair.
+    tags = [f"t{i:02d}" for i in range(40)]
+    docs = [([tags[i], tags[i + 1]],) for i in range(39)] + [(["z1", "z2", None],), (["solo"],)]
+    df = spark.createDataFrame(docs, "hashtags array<string>")
+    got = {r["hashtag"]: (r["component"], r["size"]) for r in graph.components(df).collect()}
+    assert got == {**{t: ("t00", 40) for t in tags}, "z1": ("z1", 2), "z2": ("z1", 2), "solo": ("solo", 1)}
