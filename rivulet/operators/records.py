@@ -50,8 +50,14 @@ def decode_records(envelopes: DataFrame, schema: T.StructType,
 
 
 def filter_by_key(envelopes: DataFrame, key: str = schemas.GEO_KEY) -> DataFrame:
-    """Messages whose key, as text, equals ``key`` exactly; values are not read."""
-    return envelopes.where(R.as_text("key") == F.lit(key))
+    """Messages whose key, as text, equals ``key`` exactly; values are not read.
+
+    On binary keys the test compares the UTF-8 bytes, which is the same test and lets the
+    scan push it into the parquet reader (or skip row groups by their statistics).
+    """
+    if isinstance(envelopes.schema["key"].dataType, T.BinaryType):
+        return envelopes.where(F.col("key") == F.lit(bytearray(key.encode("utf-8"))))
+    return envelopes.where(F.col("key") == F.lit(key))
 
 
 def encode_key_value(routed: DataFrame, keep: Sequence[str] = (),
