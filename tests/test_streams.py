@@ -135,3 +135,17 @@ def test_dump_stream_equals_batch(spark, small, scratch):
                                 F.regexp_replace("value", "\r\\z", "").cast("binary").alias("value"))
     want = jobs.processed_messages(msgs, t.model(), ["line_no"])
     assert rows(got, ["line_no", "key", "value"]) == rows(want)
+
+
+def test_windowed_counts_emit_exact_closed_windows(spark, small):
+    streamed = stream_runs.windowed_hashtag_counts_stream(spark, small)
+    rows_out = streamed.collect()
+    keys = [(r["window_start"], r["hashtag"]) for r in rows_out]
+    assert len(keys) == len(set(keys)) and rows_out
+    batch = topic_runs.store_job_rows(spark, small).where("timestamp is not null").select(
+        F.window("timestamp", "10 minutes").alias("w"),
+        F.explode(F.array_distinct(F.filter("hashtags", lambda t: t.isNotNull()))).alias("hashtag"))
+    counts = {(r["s"], r["hashtag"]): r["n"] for r in batch.groupBy(F.col("w.start").alias("s"), "hashtag")
+              .agg(F.count("*").alias("n")).collect()}
+    for r in rows_out:
+        assert counts[(r["window_start"], r["hashtag"])] == r["n_tweets"]
