@@ -85,16 +85,11 @@ def text_terms(docs: DataFrame, terms: Sequence[str], model: SentimentModel,
                id_col: str = "_id") -> DataFrame:
     """Documents whose text holds any lemma of the search terms, case ignored, unranked.
 
-    Search terms go through the same tokenizer and lemma lookup as the documents, in a
-    one-partition job over the handful of terms; their lemmas then become a literal array
-    tested against each document's lemmas. ``id_col`` identifies documents when the model
-    looks lemmas up by joins.
+    Search terms go through the same tokenizer and lemma lookup as the documents; their
+    lemmas then become a literal array tested against each document's lemmas. ``id_col``
+    identifies documents when the model looks lemmas up by joins.
     """
-    spark = docs.sparkSession
-    term_df = spark.createDataFrame(list(enumerate(terms)), "__id int, term string").coalesce(1)
-    term_df = term_df.withColumn("__tokens", tokenize_text(F.col("term")))
-    wanted = model.with_lemmas(term_df, "__tokens", "__lemmas", ["__id"])
-    lemmas = sorted({w for r in wanted.select("__lemmas").collect() for w in (r[0] or [])})
+    lemmas = model.lemmas_of_terms(terms)
     tokens = docs.withColumn("__tokens", tokenize_text(F.col("text")))
     with_lemmas = model.with_lemmas(tokens, "__tokens", "__lemmas", [id_col])
     hit = F.arrays_overlap(F.col("__lemmas"), F.array(*[F.lit(x) for x in lemmas]).cast("array<string>"))
