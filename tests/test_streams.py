@@ -149,3 +149,15 @@ def test_windowed_counts_emit_exact_closed_windows(spark, small):
               .agg(F.count("*").alias("n")).collect()}
     for r in rows_out:
         assert counts[(r["window_start"], r["hashtag"])] == r["n_tweets"]
+
+
+def test_geo_tweet_slice_round_trip_changes_nothing(spark, small):
+    from rivulet.operators.tweets import enrich_tweets, filter_geo
+    from rivulet.plans.enrichment_runs import geo_tweet_slice
+    t = Tables(spark, small)
+    msgs = t.tweet_lines.select("path", "line_no", F.lit(None).cast("binary").alias("key"),
+                                F.col("value").cast("binary").alias("value"))
+    direct = filter_geo(enrich_tweets(msgs, t.model(), ["path", "line_no"]))
+    got = geo_tweet_slice(spark, small)
+    assert got.count() > 0
+    assert rows(got) == rows(direct)
