@@ -20,7 +20,7 @@ from rivulet.sinks.store import read_store, write_store
 from rivulet.sinks.topics import write_topic
 from rivulet.sources.topics import read_topic
 from rivulet.streaming import stateful
-from rivulet.streaming.sinks import latest_per_key, start_batch_log
+from rivulet.streaming.sinks import latest_per_key, read_batch_log, start_batch_log
 
 ID = list(MESSAGE_ID)
 STORE_ROW = schemas.SOURCED_TWEET
@@ -88,7 +88,7 @@ def _processed_stream(spark, folder):
 def _run_log(spark, df, output_mode, keys=None) -> DataFrame:
     log, ckpt = new_folder(spark, "batch-log"), new_folder(spark, "batch-log-checkpoint")
     jobs.run_until_caught_up(start_batch_log(df, log, ckpt, output_mode=output_mode))
-    rows = spark.read.parquet(log)
+    rows = read_batch_log(spark, log)
     return latest_per_key(rows, keys) if keys else rows.drop("batch_id")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,8 +20,7 @@ def _writer(path: str, transform=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         if transform is not None:
             batch = transform(batch)
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}"))
+        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
     return write
 
 
@@ -37,6 +36,11 @@ def start_batch_log(df: DataFrame, path: str, checkpoint: str, *, output_mode: s
     return writer.start()
 
 
+def read_batch_log(spark: SparkSession, path: str) -> DataFrame:
+    """All rows written by :func:`start_batch_log`, with their ``batch_id`` as BIGINT."""
+    return spark.read.parquet(path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))
+
+
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest row of every key in an update-mode batch log: the current result table.
 
