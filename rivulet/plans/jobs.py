@@ -75,11 +75,13 @@ def start_enrich_job(spark: SparkSession, raw_location: str, processed_location:
                      processed_topic: str = schemas.PROCESSED_TOPIC,
                      bootstrap_servers: str | None = None, carry: Sequence[str] = MESSAGE_ID,
                      max_records_per_trigger: int | None = None,
-                     trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+                     trigger: str | None = DEFAULT_TRIGGER,
+                     topic_partitions: int | None = None) -> StreamingQuery:
     """Stage two as a running query, appending on a processing-time trigger.
 
     ``carry`` columns (the source partition and offset) are written beside key and value
-    on a file sink; a Kafka sink gets key and value only.
+    on a file sink; a Kafka sink gets key and value only, spread over ``topic_partitions``
+    partitions when given (see :func:`rivulet.sinks.topics.kafka_message`).
     """
     raw = read_topic(spark, raw_location, topic=raw_topic, bootstrap_servers=bootstrap_servers,
                      streaming=True, max_records_per_trigger=max_records_per_trigger)
@@ -87,7 +89,7 @@ def start_enrich_job(spark: SparkSession, raw_location: str, processed_location:
     return topic_stream_writer(out, processed_location, checkpoint, topic=processed_topic,
                                bootstrap_servers=bootstrap_servers,
                                extra=() if bootstrap_servers else tuple(carry),
-                               trigger=trigger).start()
+                               trigger=trigger, topic_partitions=topic_partitions).start()
 
 
 def enrich_dump_batch(lines: DataFrame, model: SentimentModel) -> DataFrame:

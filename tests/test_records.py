@@ -86,3 +86,13 @@ def test_filter_by_key_is_exact(spark):
     df = spark.createDataFrame([(None if k is None else k.encode(), b"x") for k in keys], "key binary, value binary")
     kept = [r["key"] for r in RC.envelope_cast(RC.filter_by_key(df)).collect()]
     assert kept == ["geo_tweets"]
+
+
+def test_kafka_messages_spread_over_partitions(spark):
+    from rivulet.sinks.topics import kafka_message
+    df = spark.createDataFrame([("geo_tweets", f"v{i}") for i in range(200)], "key string, value string")
+    plain = kafka_message(df, None)
+    assert plain.columns == ["key", "value"]
+    spread = kafka_message(df, 6)
+    parts = {r["partition"] for r in spread.collect()}
+    assert parts <= set(range(6)) and len(parts) == 6
