@@ -76,8 +76,9 @@ def geo_radius(docs: DataFrame, centre_lat: float, centre_lon: float, radius_km:
     box = F.col("lat").between(centre_lat - dlat, centre_lat + dlat)
     if dlon < 180.0 and -180.0 <= centre_lon - dlon and centre_lon + dlon <= 180.0:
         box = box & F.col("lon").between(centre_lon - dlon, centre_lon + dlon)
+    # Rounded to a micrometre: trigonometry may differ in the last bit between engines.
     near = with_lat_lon(docs).where(box).withColumn(
-        "distance_km", G.distance_km(F.col("lat"), F.col("lon"), centre_lat, centre_lon))
+        "distance_km", F.round(G.distance_km(F.col("lat"), F.col("lon"), centre_lat, centre_lon), 9))
     return near.where(F.col("distance_km") <= radius_km).drop("lat", "lon")
 
 

@@ -270,10 +270,10 @@ WHERE {_USABLE} AND geo.coordinates[1] BETWEEN 44.15 AND 44.20 AND geo.coordinat
 
 LOOKUP_GEO_RADIUS_SQL = f"""
 SELECT * FROM (
-  SELECT {_DOC}, 2 * 6371.0 * asin(least(1.0, sqrt(
+  SELECT {_DOC}, round(2 * 6371.0 * asin(least(1.0, sqrt(
       pow(sin(radians(geo.coordinates[1] - 44.1732) / 2), 2)
       + cos(radians(44.1732)) * cos(radians(geo.coordinates[1]))
-        * pow(sin(radians(geo.coordinates[2] - (-97.4419)) / 2), 2)))) AS distance_km
+        * pow(sin(radians(geo.coordinates[2] - (-97.4419)) / 2), 2)))), 9) AS distance_km
   FROM stored_tweets WHERE {_USABLE}) WHERE distance_km <= 2.0
 """
 
