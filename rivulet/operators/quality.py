@@ -57,8 +57,8 @@ def defect_summary(envelopes: DataFrame) -> DataFrame:
 
 def notice_counts(envelopes: DataFrame) -> DataFrame:
     """Deletion and rate-limit notices per kind and UTC day of the message timestamp."""
-    kind = R.notice_kind(R.as_text("value"))
-    return (envelopes.select(kind.alias("kind"), utc_date(F.col("timestamp")).alias("day"))
+    kinds = with_computed(envelopes, ["timestamp"], kind=R.notice_kind(R.as_text("value")))
+    return (kinds.select("kind", utc_date(F.col("timestamp")).alias("day"))
             .where(F.col("kind").isNotNull())
             .groupBy("kind", "day").agg(F.count(F.lit(1)).alias("n_messages")))
 

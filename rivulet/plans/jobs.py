@@ -76,7 +76,8 @@ def start_enrich_job(spark: SparkSession, raw_location: str, processed_location:
                      bootstrap_servers: str | None = None, carry: Sequence[str] = MESSAGE_ID,
                      max_records_per_trigger: int | None = None,
                      trigger: str | None = DEFAULT_TRIGGER,
-                     topic_partitions: int | None = None) -> StreamingQuery:
+                     topic_partitions: int | None = None,
+                     min_partitions: int | None = None) -> StreamingQuery:
     """Stage two as a running query, appending on a processing-time trigger.
 
     ``carry`` columns (the source partition and offset) are written beside key and value
@@ -84,7 +85,8 @@ def start_enrich_job(spark: SparkSession, raw_location: str, processed_location:
     partitions when given (see :func:`rivulet.sinks.topics.kafka_message`).
     """
     raw = read_topic(spark, raw_location, topic=raw_topic, bootstrap_servers=bootstrap_servers,
-                     streaming=True, max_records_per_trigger=max_records_per_trigger)
+                     streaming=True, max_records_per_trigger=max_records_per_trigger,
+                     min_partitions=min_partitions)
     out = processed_messages(raw, model, carry)
     return topic_stream_writer(out, processed_location, checkpoint, topic=processed_topic,
                                bootstrap_servers=bootstrap_servers,

@@ -32,6 +32,7 @@ def read_topic(
     bootstrap_servers: str | None = None,
     streaming: bool = False,
     max_records_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     options: dict | None = None,
 ) -> DataFrame:
     """Subscribe to a topic from its earliest offset.
@@ -41,6 +42,8 @@ def read_topic(
     ``location`` is a folder (or one file) of parquet envelope rows; as a stream it is read
     one file per micro-batch when a record bound is asked for, so files written with at most
     that many rows (see :func:`rivulet.sinks.topics.write_topic`) keep every batch within it.
+    ``min_partitions`` lets the Kafka source split large topic partitions into more tasks,
+    so per-message work uses the whole cluster without a shuffle.
     """
     options = dict(options or {})
     if bootstrap_servers:
@@ -51,6 +54,8 @@ def read_topic(
                   .option("startingOffsets", "earliest"))
         if streaming and max_records_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", int(max_records_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", int(min_partitions))
         for k, v in options.items():
             reader = reader.option(k, v)
         return reader.load()
