@@ -9,7 +9,9 @@ shuffle, one row out per row in, the same on a table and a stream.
 Broadcasting needs a known bound, so :class:`SentimentModel` counts the dictionaries first.
 Above ``max_broadcast_entries`` it switches to a join plan instead (tokens exploded, joined
 to the dictionaries, and regrouped per message), which handles dictionaries of any size in
-batch jobs at the price of shuffles.
+batch jobs at the price of shuffles. Dictionaries of at most ``literal_max_entries`` entries
+are small enough for Spark map literals, whose linear search is then cheap: the whole chain
+stays in the JVM with no Python worker at all.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from rivulet.operators.dictionaries import load_lemma_dictionary, load_sentiment
 #: Largest number of dictionary plus lexicon entries shipped to every executor.
 DEFAULT_MAX_BROADCAST_ENTRIES = 2_000_000
 
+#: Largest number of entries looked up through Spark map literals.
+DEFAULT_LITERAL_MAX_ENTRIES = 200
+
 _CLASS_INDEX = {c: i for i, c in enumerate(S.CLASSES)}
 
 # The lookup helpers travel with the UDFs, so executors need no copy of this package.
@@ -80,6 +85,26 @@ def score_lemmas(lemmas, single, multi, lengths):
     return (pos - neg) * 2.0 ** (inc - dec) * (-1.0) ** rev + 0.0
 
 
+def _one_arg(fn):
+    return lambda x: fn(x)
+
+
+def _lookup_in(term_map: Column):
+    return lambda g: F.try_element_at(term_map, g)
+
+
+def _equals(value: str):
+    return lambda x: x == F.lit(value)
+
+
+def _class_found():
+    return lambda pair: pair.getField("c").isNotNull()
+
+
+def _field(name: str):
+    return lambda pair: pair.getField(name)
+
+
 class SentimentModel:
     """Rule-based sentiment over caller-supplied dictionaries, fitted once per job.
 
@@ -95,6 +120,7 @@ class SentimentModel:
         lexicon: DataFrame,
         tie: str = S.POSITIVE,
         max_broadcast_entries: int = DEFAULT_MAX_BROADCAST_ENTRIES,
+        literal_max_entries: int = DEFAULT_LITERAL_MAX_ENTRIES,
     ):
         self.spark = spark
         self.tie = tie
@@ -110,9 +136,13 @@ class SentimentModel:
             if len(term_rows) <= budget:
                 forms = {r["form"]: r["lemma"] for r in form_rows}
                 terms = {r["term"]: r["class"] for r in term_rows}
-                self._tables = spark.sparkContext.broadcast(_lookup_tables(forms, terms))
-                self.strategy = "broadcast"
-                self._build_udfs()
+                if len(forms) + len(terms) <= literal_max_entries:
+                    self._build_literals(forms, terms)
+                    self.strategy = "literal"
+                else:
+                    self._tables = spark.sparkContext.broadcast(_lookup_tables(forms, terms))
+                    self.strategy = "broadcast"
+                    self._build_udfs()
 
     @classmethod
     def from_lines(cls, spark, lemma_lines: DataFrame, lexicon_lines: DataFrame, **kw):
@@ -158,10 +188,63 @@ class SentimentModel:
         self._score_udf = score_udf
         self._matches_udf = matches_udf
 
-    # -- column API (broadcast strategy) ----------------------------------------------
-
-    def _require_broadcast(self) -> None:
-        if self.strategy != "broadcast":
+    # -- map-literal lookups (tiny dictionaries) ---------------------------------------
+
+    def _build_literals(self, forms: dict, terms: dict) -> None:
+        self._forms = forms
+
+        def literal_map(d: dict) -> Column:
+            if not d:
+                return F.create_map().cast("map<string,string>")
+            return F.create_map(*[F.lit(x) for kv in sorted(d.items()) for x in kv])
+
+        by_length: dict[int, dict] = {}
+        for term, cls in terms.items():
+            by_length.setdefault(len(term.split(" ")), {})[term] = cls
+        self._form_map = literal_map(forms)
+        # One map per term length: a key of k words has k - 1 spaces, so a lemma that holds
+        # a space can never make k joined lemmas look like a term of another length.
+        self._term_maps = {k: literal_map(d) for k, d in sorted(by_length.items())}
+
+    def _literal_lemmas(self, tokens: Column) -> Column:
+        return F.transform(X.lower_all(tokens),
+                           lambda t: F.coalesce(F.try_element_at(self._form_map, t), t))
+
+    def _literal_grams(self, lemmas: Column) -> list[tuple[Column, Column]]:
+        """Per term length: (joined gram at every start, class of that gram or null)."""
+        out = []
+        for k, term_map in self._term_maps.items():
+            def gram(i, k=k):
+                return F.concat_ws(" ", F.slice(lemmas, i, k))
+
+            starts = F.when(F.size(lemmas) >= k, F.sequence(F.lit(1), F.size(lemmas) - k + 1)) \
+                .otherwise(F.array().cast("array<int>"))
+            grams = F.transform(starts, _one_arg(gram))
+            classes = F.transform(grams, _lookup_in(term_map))
+            out.append((grams, classes))
+        return out
+
+    def _literal_score(self, tokens: Column) -> Column:
+        counts = {c: F.lit(0) for c in S.CLASSES}
+        for _, classes in self._literal_grams(self._literal_lemmas(tokens)):
+            for c in S.CLASSES:
+                counts[c] = counts[c] + F.size(F.filter(classes, _equals(c)))
+        score = ((counts["positive"] - counts["negative"])
+                 * F.pow(F.lit(2.0), counts["increment"] - counts["decrement"])
+                 * F.pow(F.lit(-1.0), counts["revert"]) + F.lit(0.0))
+        return F.when(F.size(tokens) > 0, score)
+
+    def _literal_matches(self, tokens: Column) -> Column:
+        parts = [F.filter(F.arrays_zip(grams.alias("g"), classes.alias("c")), _class_found())
+                 for grams, classes in self._literal_grams(self._literal_lemmas(tokens))]
+        matched = (F.transform(F.flatten(F.array(*parts)), _field("g")) if parts
+                   else F.array().cast("array<string>"))
+        return F.when(tokens.isNotNull(), matched)
+
+    # -- column API (literal or broadcast strategy) ------------------------------------
+
+    def _require_lookup(self) -> None:
+        if self.strategy == "join":
             raise ValueError(
                 "dictionaries exceed the broadcast bound; use the DataFrame methods with "
                 "id_cols, which join instead"
@@ -169,17 +252,23 @@ class SentimentModel:
 
     def lemmas_col(self, tokens: Column) -> Column:
         """Lemma of every token: the lower-cased token looked up as a form, else itself."""
-        self._require_broadcast()
+        self._require_lookup()
+        if self.strategy == "literal":
+            return self._literal_lemmas(tokens)
         return self._lemmatize_udf(X.lower_all(tokens))
 
     def score_col(self, tokens: Column) -> Column:
         """Lexicon score of a token list; null when there are no tokens."""
-        self._require_broadcast()
+        self._require_lookup()
+        if self.strategy == "literal":
+            return self._literal_score(tokens)
         return self._score_udf(X.lower_all(tokens))
 
     def matched_terms_col(self, tokens: Column) -> Column:
         """Every lexicon match of a token list, as the matched term, repeats kept."""
-        self._require_broadcast()
+        self._require_lookup()
+        if self.strategy == "literal":
+            return self._literal_matches(tokens)
         return self._matches_udf(X.lower_all(tokens))
 
     def lemmas_of_terms(self, terms: Sequence[str]) -> list[str]:
@@ -190,8 +279,8 @@ class SentimentModel:
         """
         df = self.spark.createDataFrame(list(enumerate(terms)), "__id int, term string").coalesce(1)
         df = df.withColumn("__tokens", X.tokenize_text(F.col("term")))
-        if self.strategy == "broadcast":
-            forms = self._tables.value[0]
+        if self.strategy != "join":
+            forms = self._forms if self.strategy == "literal" else self._tables.value[0]
             rows = df.select(X.lower_all(F.col("__tokens"))).collect()
             return sorted({forms.get(w, w) for r in rows for w in (r[0] or [])})
         rows = self._join_lemmas(df, "__tokens", "__lemmas", ["__id"]).select("__lemmas").collect()
@@ -201,13 +290,13 @@ class SentimentModel:
 
     def with_lemmas(self, df: DataFrame, tokens: str = "tokens", out: str = "lemmas",
                     id_cols: Sequence[str] = ()) -> DataFrame:
-        if self.strategy == "broadcast":
+        if self.strategy != "join":
             return df.withColumn(out, self.lemmas_col(F.col(tokens)))
         return self._join_lemmas(df, tokens, out, id_cols)
 
     def with_score(self, df: DataFrame, tokens: str = "tokens", out: str = "score",
                    id_cols: Sequence[str] = ()) -> DataFrame:
-        if self.strategy == "broadcast":
+        if self.strategy != "join":
             return df.withColumn(out, self.score_col(F.col(tokens)))
         return self._join_score(df, tokens, out, id_cols)
 
@@ -270,7 +359,7 @@ class SentimentModel:
         Each row contributes one record per distinct matched term, so the final counts are
         partial aggregations however often a term occurs.
         """
-        if self.strategy == "broadcast":
+        if self.strategy != "join":
             m = df.select(self.matched_terms_col(F.col(tokens)).alias("m"))
             per_row = m.select(F.explode(F.array_distinct("m")).alias("term"), "m").select(
                 "term", F.size(F.filter("m", lambda x: x == F.col("term"))).alias("n"))
