@@ -47,3 +47,14 @@ def test_lookups_are_scans_without_shuffle(spark, small):
     for found in (L.hashtag(docs, "RiverAlert"), L.exact_geo(docs, "Point", (44.1732, -97.4419)),
                   L.geo_box(docs, 44.15, 44.20, -97.46, -97.42)):
         assert "Exchange" not in plan(found)
+
+
+def test_hot_key_reports_aggregate_before_the_shuffle(spark, small):
+    from rivulet.plans import topic_runs
+    for run in (store_runs.hashtag_counts, store_runs.hashtag_counts_folded, store_runs.geo_grid_counts,
+                store_runs.top_geo_points, store_runs.store_reconciliation, store_runs.sentiment_by_hashtag,
+                topic_runs.dedupe_raw_records, topic_runs.tweets_per_author, topic_runs.ingest_delay_quantiles):
+        text = plan(run(spark, small))
+        first_exchange = text.rfind("Exchange hashpartitioning")
+        assert first_exchange > 0, run.__name__
+        assert "partial_" in text[first_exchange:], run.__name__
