@@ -102,7 +102,7 @@ def read_offset_range(
 
 def offset_ranges_to_midpoint(envelopes: DataFrame) -> DataFrame:
     """Per partition: smallest offset and the integer mean of smallest and largest, rounded down."""
+    lo, hi = F.min("offset"), F.max("offset")
+    # Integer arithmetic: exact for any offset, and min + max cannot overflow.
     return envelopes.groupBy("partition").agg(
-        F.min("offset").alias("start"),
-        F.floor((F.min("offset") + F.max("offset")) / 2).cast("long").alias("end"),
-    )
+        lo.alias("start"), (lo + F.shiftright(hi - lo, 1)).alias("end"))
