@@ -161,3 +161,41 @@ def test_geo_tweet_slice_round_trip_changes_nothing(spark, small):
     got = geo_tweet_slice(spark, small)
     assert got.count() > 0
     assert rows(got) == rows(direct)
+
+
+def _two_arrivals(small, scratch, table):
+    data = pq.read_table(f"{small}/{table}.parquet")
+    cut = pc.less(data["offset"], 40)
+    topic = fresh(scratch, "topic")
+    write_topic_files(data.filter(cut), topic, 10_000, 0)
+    return topic, lambda: write_topic_files(data.filter(pc.invert(cut)), topic, 10_000, 1,
+                                            base_time=1_800_000_000.0)
+
+
+def test_store_job_restart_adds_no_duplicates(spark, small, scratch):
+    topic, second = _two_arrivals(small, scratch, "processed_records")
+    store, ckpt = fresh(scratch, "store"), fresh(scratch, "ckpt")
+    jobs.run_until_caught_up(jobs.start_store_job(spark, topic, store, ckpt))
+    second()
+    jobs.run_until_caught_up(jobs.start_store_job(spark, topic, store, ckpt))
+    got = stream_runs.read_store(spark, store, stream_runs.STORE_ROW)
+    want = topic_runs.store_job_rows(spark, small)
+    assert rows(got, want.columns) == rows(want)
+
+
+def test_running_totals_survive_restart(spark, small, scratch):
+    topic, second = _two_arrivals(small, scratch, "processed_records")
+    log, ckpt = fresh(scratch, "log"), fresh(scratch, "ckpt")
+
+    def run():
+        src = stream_runs.read_topic(spark, topic, streaming=True)
+        totals = stateful.hashtag_totals(jobs.store_rows(src))
+        jobs.run_until_caught_up(start_batch_log(totals, log, ckpt, output_mode="update"))
+
+    run()
+    second()
+    run()
+    from rivulet.streaming.sinks import read_batch_log
+    got = latest_per_key(read_batch_log(spark, log), ["hashtag"])
+    want = stateful.hashtag_totals(topic_runs.store_job_rows(spark, small))
+    assert rows(got) == rows(want)
