@@ -27,7 +27,8 @@ def spread(df: DataFrame) -> DataFrame:
 class Tables:
     """Access to the tweet tables of one folder.
 
-    ``spread_small`` fans undersized scans out over all cores (see :func:`spread`).
+    ``spread_small`` fans undersized scans of the topic and dump tables, whose rows are
+    parsed and tokenized, out over all cores (see :func:`spread`).
     """
 
     def __init__(self, spark: SparkSession, folder: str, spread_small: bool = True):
@@ -53,7 +54,9 @@ class Tables:
 
     @property
     def stored_tweets(self) -> DataFrame:
-        return self.read("stored_tweets")
+        # Stored tweets are typed columns: reports over them are light, and a fan-out
+        # shuffle would cost more than it saves. Text lookups spread them explicitly.
+        return self.read("stored_tweets", spread_small=False)
 
     @property
     def tweet_lines(self) -> DataFrame:
