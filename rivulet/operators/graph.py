@@ -41,15 +41,17 @@ def components(docs: DataFrame, checkpoint_every: int = 1) -> DataFrame:
             F.col("dst").alias("tag"), F.col("label").alias("offer"))
         best = offered.groupBy("tag").agg(F.min("offer").alias("offer"))
         propagated = (labels.join(best, "tag", "left")
-                      .select("tag", F.least("label", F.coalesce("offer", "label")).alias("label")))
+                      .select("tag", F.col("label").alias("old"),
+                              F.least("label", F.coalesce("offer", "label")).alias("label")))
         jumped = propagated.join(
             propagated.select(F.col("tag").alias("label"), F.col("label").alias("via")), "label", "left")
-        new_labels = jumped.select("tag", F.least("label", F.coalesce("via", "label")).alias("label"))
+        new_label = F.least("label", F.coalesce("via", "label"))
+        new_labels = jumped.select("tag", new_label.alias("label"), (new_label != F.col("old")).alias("changed"))
         rounds += 1
-        new_labels = new_labels.checkpoint() if rounds % checkpoint_every == 0 else new_labels
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "tag") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels
+        if rounds % checkpoint_every == 0:
+            new_labels = new_labels.checkpoint()
+        changed = new_labels.where("changed").limit(1).count()
+        labels = new_labels.drop("changed")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
