@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import geo as G
+from rivulet.functions.timeutil import utc_date
 from rivulet.operators.lookups import with_lat_lon
 
 
@@ -33,3 +34,15 @@ def top_points(docs: DataFrame, k: int = 10) -> DataFrame:
     w = Window.orderBy(*order)
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select(
         "rank", "lat", "lon", "n_tweets")
+
+
+def daily_hotspots(docs: DataFrame, k: int = 5, cells_per_degree: int = 100) -> DataFrame:
+    """The ``k`` grid cells with most documents on each UTC day, ties by cell."""
+    cells = with_lat_lon(docs).where(F.col("timestamp").isNotNull()).select(
+        utc_date(F.col("timestamp")).alias("day"),
+        F.floor(F.col("lat") * cells_per_degree).cast("long").alias("cell_lat"),
+        F.floor(F.col("lon") * cells_per_degree).cast("long").alias("cell_lon"))
+    counts = cells.groupBy("day", "cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("n_tweets"))
+    w = Window.partitionBy("day").orderBy(F.col("n_tweets").desc(), "cell_lat", "cell_lon")
+    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+            .select("day", "rank", "cell_lat", "cell_lon", "n_tweets"))

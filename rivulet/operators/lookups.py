@@ -6,6 +6,7 @@ the ``event_date`` partition predicate, so only the dates in range are read.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -69,7 +70,6 @@ def geo_radius(docs: DataFrame, centre_lat: float, centre_lon: float, radius_km:
     A bounding box around the circle is tested first, so most rows are dropped by cheap
     comparisons before the great-circle distance is computed.
     """
-    import math
     dlat = math.degrees(radius_km / G.EARTH_RADIUS_KM) * 1.01
     cos_lat = math.cos(math.radians(min(89.0, abs(centre_lat) + dlat)))
     dlon = 180.0 if cos_lat <= 0 else min(180.0, dlat / cos_lat)

@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet import schemas
+from rivulet.functions import records as R
 from rivulet.functions import sentiment as S
 from rivulet.functions import text as X
 from rivulet.functions.times import parse_created_at as created_instant
+from rivulet.functions.timeutil import utc_date
 from rivulet.operators import records as RC
 from rivulet.operators import tweets as TW
-from rivulet.operators.records import MESSAGE_ID
+from rivulet.operators.records import MESSAGE_ID, with_computed
 from rivulet.plans.jobs import processed_messages, store_rows
 from rivulet.plans.sql_common import RAW_DECODED_CTE, TEXT_CHAIN_CTE
 from rivulet.plans.tables import Tables
+from rivulet.sources.topics import offset_ranges_to_midpoint, read_offset_range
 
 ID = list(MESSAGE_ID)
 
@@ -91,7 +94,6 @@ def reprocess_offset_range(spark: SparkSession, folder: str) -> DataFrame:
     The range per partition runs from its smallest offset up to, not including, the
     integer mean of its smallest and largest offsets.
     """
-    from rivulet.sources.topics import offset_ranges_to_midpoint, read_offset_range
     t = Tables(spark, folder)
     bounds = offset_ranges_to_midpoint(t.raw_records.select("partition", "offset")).collect()
     ranges = {r["partition"]: (r["start"], r["end"]) for r in bounds}
@@ -102,7 +104,6 @@ def reprocess_offset_range(spark: SparkSession, folder: str) -> DataFrame:
 def daily_geo_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of tweet time: messages, how many carry a location, and the mean
     sentiment of geo and non-geo tweets, to see whether located tweets differ in mood."""
-    from rivulet.functions.timeutil import utc_date
     enriched = enrich_tweets(spark, folder).where(F.col("timestamp").isNotNull())
     geo = F.col("geo").isNotNull()
     return enriched.groupBy(utc_date(F.col("timestamp")).alias("day")).agg(
@@ -112,6 +113,22 @@ def daily_geo_share(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.when(~geo, F.col("sentimentScore"))).alias("mean_sentiment_non_geo"))
 
 
+def author_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author account of raw tweets: messages, negative ones and mean sentiment.
+
+    The author id is parsed beside the enrichment and carried through it, so the report is
+    one pass over the topic and one aggregation (partial, so a heavy poster is pre-counted).
+    """
+    t = Tables(spark, folder)
+    raw = with_computed(t.raw_records, ID + ["key", "value"],
+                        user_id=R.decode_identity(R.as_text("value")).getField("user").getField("id"))
+    enriched = TW.enrich_tweets(raw.where(F.col("user_id").isNotNull()), t.model(), ID + ["user_id"])
+    return enriched.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count(F.when(F.col("sentimentScore") == -1, 1)).alias("n_negative"),
+        F.avg("sentimentScore").alias("mean_sentiment"))
+
+
 def mention_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts mentioned in raw tweets (lower-cased @tokens): occurrences and messages."""
     mentions = tokenize(spark, folder).select(
@@ -310,3 +327,11 @@ MENTION_COUNTS_SQL = TEXT_SQL_HEAD + """
 SELECT lower(token) AS mention, count(*) AS n_mentions, count(DISTINCT ("partition", "offset")) AS n_messages
 FROM pos WHERE starts_with(lower(token), '@') GROUP BY 1
 """
+
+AUTHOR_SENTIMENT_SQL = TEXT_SQL_HEAD + f""",
+per_msg AS (SELECT d.user_id, {_INT} AS sentimentScore
+            FROM dec d JOIN scored s USING ("partition", "offset") WHERE d.user_id IS NOT NULL)
+SELECT user_id, count(*) AS n_messages, count(*) FILTER (sentimentScore = -1) AS n_negative,
+       avg(sentimentScore) AS mean_sentiment
+FROM per_msg GROUP BY user_id
+"""

@@ -16,6 +16,7 @@ from rivulet.operators import store_ops as SO
 from rivulet.plans.tables import Tables, spread
 from rivulet.plans.sql_common import LEMMA_PAIRS_CTE, PROCESSED_DECODED_CTE, TEXT_TOKENS_CTE
 from rivulet.plans.topic_runs import store_job_rows
+from rivulet.plans.workspace import checkpoint_root
 
 #: Parameters of the standard searches: the busiest day, the town's alert tag and its
 #: most common point.
@@ -74,7 +75,6 @@ def hashtag_lifespan(spark: SparkSession, folder: str) -> DataFrame:
 
 def hashtag_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of hashtags linked through tweets carrying them together."""
-    from rivulet.plans.workspace import checkpoint_root
     checkpoint_root(spark)
     return graph.components(_docs(spark, folder))
 
@@ -111,6 +111,11 @@ def geo_grid_counts(spark: SparkSession, folder: str) -> DataFrame:
     return GR.grid_counts(_docs(spark, folder))
 
 
+def geo_hotspots_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The five busiest 0.01-degree cells of stored tweets on each UTC day."""
+    return GR.daily_hotspots(_docs(spark, folder), 5)
+
+
 def top_geo_points(spark: SparkSession, folder: str) -> DataFrame:
     """The ten exact locations with most stored tweets."""
     return GR.top_points(_docs(spark, folder), 10)
@@ -302,3 +307,12 @@ SELECT hashtag, min("timestamp") AS first_seen, max("timestamp") AS last_seen, c
        count(DISTINCT {_HOUR}) AS active_hours
 FROM t GROUP BY hashtag
 """
+
+GEO_HOTSPOTS_DAILY_SQL = f"""
+WITH c AS (SELECT {_DAY} AS day, CAST(floor(geo.coordinates[1] * 100) AS BIGINT) AS cell_lat,
+                  CAST(floor(geo.coordinates[2] * 100) AS BIGINT) AS cell_lon, count(*) AS n_tweets
+           FROM stored_tweets WHERE {_USABLE} AND "timestamp" IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_tweets DESC, cell_lat, cell_lon) AS rank
+      FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, cell_lat, cell_lon, n_tweets FROM r WHERE rank <= 5
+"""

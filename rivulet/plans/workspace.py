@@ -6,6 +6,7 @@ read from the session. Each run takes a new, uniquely named sub-folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if conf:
             sc.setCheckpointDir(conf)
         elif sc.master.startswith("local"):
-            import tempfile
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-checkpoints-"))
         else:
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
