@@ -29,8 +29,10 @@ from rivulet.functions import sentiment as S
 from rivulet.functions import text as X
 from rivulet.operators.dictionaries import load_lemma_dictionary, load_sentiment_lexicon
 
-#: Largest number of dictionary plus lexicon entries shipped to every executor.
-DEFAULT_MAX_BROADCAST_ENTRIES = 2_000_000
+#: Largest number of dictionary plus lexicon entries shipped to every executor. Each Python
+#: worker holds its own copy as dicts (roughly 100 bytes an entry), so this bound keeps the
+#: copies at tens of megabytes per worker; larger dictionaries take the join plan.
+DEFAULT_MAX_BROADCAST_ENTRIES = 500_000
 
 #: Largest number of entries looked up through Spark map literals.
 DEFAULT_LITERAL_MAX_ENTRIES = 200
