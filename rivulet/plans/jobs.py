@@ -25,7 +25,7 @@ from rivulet.operators.records import MESSAGE_ID, decode_records, encode_key_val
 from rivulet.operators.text_model import SentimentModel
 from rivulet.operators.tweets import enrich_tweets, route_key
 from rivulet.sinks.store import store_stream_writer, with_event_date, write_store
-from rivulet.sinks.topics import DEFAULT_TRIGGER, topic_stream_writer, write_topic
+from rivulet.sinks.topics import DEFAULT_TRIGGER, as_message, topic_stream_writer, write_topic
 from rivulet.sources.files import number_lines, read_text_lines
 from rivulet.sources.topics import read_topic
 from rivulet.streaming.sinks import start_batch_log
@@ -88,6 +88,11 @@ def start_enrich_job(spark: SparkSession, raw_location: str, processed_location:
     raw = read_topic(spark, raw_location, topic=raw_topic, bootstrap_servers=bootstrap_servers,
                      streaming=True, max_records_per_trigger=max_records_per_trigger,
                      min_partitions=min_partitions)
+    if model.strategy == "join":
+        return _start_enrich_by_batches(raw, processed_location, checkpoint, model,
+                                        processed_topic=processed_topic,
+                                        bootstrap_servers=bootstrap_servers, carry=carry,
+                                        trigger=trigger, topic_partitions=topic_partitions)
     out = processed_messages(raw, model, carry)
     return topic_stream_writer(out, processed_location, checkpoint, topic=processed_topic,
                                bootstrap_servers=bootstrap_servers,
@@ -118,6 +123,33 @@ def start_dump_enrich_job(spark: SparkSession, dump_folder: str, processed_locat
                            transform=lambda batch: enrich_dump_batch(batch, model))
 
 
+def _start_enrich_by_batches(raw: DataFrame, processed_location: str, checkpoint: str,
+                             model: SentimentModel, *, processed_topic: str,
+                             bootstrap_servers: str | None, carry: Sequence[str],
+                             trigger: str | None, topic_partitions: int | None) -> StreamingQuery:
+    """Stage two for dictionaries too large to broadcast.
+
+    The join plan regroups tokens per message, which a stateless stream cannot do, so each
+    micro-batch is enriched as a batch DataFrame. On a file-backed topic every batch is
+    written to its own folder (a replayed batch replaces its output); Kafka is at least once.
+    """
+    keep = tuple(carry) or ("partition", "offset")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = processed_messages(batch, model, keep)
+        if bootstrap_servers:
+            write_topic(out, processed_location, topic=processed_topic,
+                        bootstrap_servers=bootstrap_servers, topic_partitions=topic_partitions)
+        else:
+            as_message(out, tuple(carry)).write.mode("overwrite").parquet(
+                f"{processed_location}/batch_id={batch_id}")
+
+    writer = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 # -- stage three ------------------------------------------------------------------------
 
 def store_rows(envelopes: DataFrame, keep: Sequence[str] = MESSAGE_ID) -> DataFrame:

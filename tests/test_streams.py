@@ -199,3 +199,18 @@ def test_running_totals_survive_restart(spark, small, scratch):
     got = latest_per_key(read_batch_log(spark, log), ["hashtag"])
     want = stateful.hashtag_totals(topic_runs.store_job_rows(spark, small))
     assert rows(got) == rows(want)
+
+
+def test_enrich_stream_with_join_plan_equals_batch(spark, small, scratch):
+    from rivulet.operators import dictionaries as D
+    from rivulet.operators.text_model import SentimentModel
+    t = Tables(spark, small)
+    lem, lex = D.load_lemma_dictionary(t.lemma_lines), D.load_sentiment_lexicon(t.lexicon_lines)
+    joined = SentimentModel(spark, lem, lex, max_broadcast_entries=0)
+    assert joined.strategy == "join"
+    raw = pq.read_table(f"{small}/raw_records.parquet")
+    topic, out, ckpt = fresh(scratch, "topic"), fresh(scratch, "out"), fresh(scratch, "ckpt")
+    write_topic_files(raw, topic, 100)
+    jobs.run_until_caught_up(jobs.start_enrich_job(spark, topic, out, ckpt, joined))
+    got = stream_runs.read_processed_sink(spark, out)
+    assert rows(got) == rows(encode_key_value(spark, small))
