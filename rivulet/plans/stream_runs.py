@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet import schemas
+from rivulet.operators.quality import notice_counts
 from rivulet.operators.records import MESSAGE_ID, envelope_cast
 from rivulet.operators.tweets import enrich_tweets, route_key
 from rivulet.plans import jobs
@@ -97,6 +98,11 @@ def stream_dedupe_raw_values(spark: SparkSession, folder: str) -> DataFrame:
     return _run_log(spark, stateful.dedupe_values(_raw_stream(spark, folder)), "append")
 
 
+def stream_notice_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts of deletion and rate-limit notices per kind and UTC day on the raw stream."""
+    return _run_log(spark, notice_counts(_raw_stream(spark, folder)), "update", ["kind", "day"])
+
+
 def stream_hashtag_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-hashtag totals of stored geo tweets, as the store stream leaves them."""
     rows = jobs.store_rows(_processed_stream(spark, folder))
