@@ -109,3 +109,49 @@ def test_encode_decode_round_trip_and_routing(spark, batch):
     non_geo_ids = {r["id"] for r in TW.filter_non_geo(df).collect()}
     assert geo_ids.isdisjoint(non_geo_ids) and geo_ids | non_geo_ids == set(keys)
     assert all((keys[i] == "geo_tweets") == (i in geo_ids) for i in keys)
+
+
+MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
+DAYS = ["MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN"]
+SHAPE = regex.compile(r"([A-Za-z]{3}) ([A-Za-z]{3}) ([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) "
+                      r"([+-])([0-9]{2})([0-9]{2}) ([0-9]{4})")
+
+
+def python_created(text):
+    m = SHAPE.fullmatch(text)
+    if not m:
+        return None
+    wd, mon, d, hh, mi, ss, sign, oh, om, y = m.groups()
+    if mon.upper() not in MONTHS or int(oh) > 18 or int(om) > 59 or (int(oh) == 18 and int(om) > 0):
+        return None
+    try:
+        local = dt.datetime(int(y), MONTHS.index(mon.upper()) + 1, int(d), int(hh), int(mi), int(ss))
+    except ValueError:
+        return None
+    if DAYS[local.weekday()] != wd.upper():
+        return None
+    offset = dt.timedelta(hours=int(oh), minutes=int(om))
+    return local - offset if sign == "+" else local + offset
+
+
+def created_text(draw):
+    day = draw(st.dates(dt.date(1950, 1, 1), dt.date(2090, 12, 31)))
+    wd = DAYS[day.weekday()] if draw(st.booleans()) else draw(st.sampled_from(DAYS))
+    month = MONTHS[day.month - 1]
+    dom = day.day if draw(st.integers(0, 9)) else draw(st.integers(0, 35))
+    case = draw(st.sampled_from([str.title, str.lower, str.upper]))
+    dom_text = str(dom) if draw(st.booleans()) else f"{dom:02d}"
+    time_text = f"{draw(st.integers(0, 25)):02d}:{draw(st.integers(0, 61)):02d}:{draw(st.integers(0, 59)):02d}"
+    offset = f"{draw(st.sampled_from('+-'))}{draw(st.integers(0, 19)):02d}{draw(st.sampled_from([0, 30, 45, 75])):02d}"
+    text = f"{case(wd)} {case(month)} {dom_text} {time_text} {offset} {day.year}"
+    return text + draw(st.sampled_from(["", "", "", " ", "x", "\n"]))
+
+
+@SETTINGS
+@given(st.lists(st.composite(created_text)(), min_size=60, max_size=60))
+def test_created_at_matches_independent_parser(spark, batch):
+    from rivulet.functions.times import parse_created_at
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "id int, c string")
+    got = {r["id"]: r["t"] for r in df.select("id", parse_created_at(F.col("c")).alias("t")).collect()}
+    for i, text in enumerate(batch):
+        assert got[i] == python_created(text), repr(text)
