@@ -155,3 +155,68 @@ def test_created_at_matches_independent_parser(spark, batch):
     got = {r["id"]: r["t"] for r in df.select("id", parse_created_at(F.col("c")).alias("t")).collect()}
     for i, text in enumerate(batch):
         assert got[i] == python_created(text), repr(text)
+
+
+LEMMA_PIECES = ["flood", "Wash", "ÉTÉ", "a b", " ", "  ", "\t", "->", " -> ", "\r", "#", "x", ""]
+LEXICON_PIECES = ["good", "All  Clear", " bad ", ",", ";", "positive", "NEGATIVE", " revert",
+                  "increment", "decrement", "odd", "\t", "\r", ""]
+CLASS_NAMES = {"positive", "negative", "increment", "decrement", "revert"}
+EDGE = " \t\r\n"
+
+
+def python_lemmas(lines):
+    pairs, rejects = {}, {}
+    for no, line in lines:
+        if "->" not in line:
+            rejects[no] = "no_arrow"
+            continue
+        left, right = line.split("->", 1)
+        lemma = left.strip(EDGE).lower()
+        forms = [f.strip(EDGE).lower() for f in right.split("\t")]
+        forms = [f for f in forms if f]
+        if not lemma:
+            rejects[no] = "empty_lemma"
+        elif not forms:
+            rejects[no] = "no_forms"
+        else:
+            for f in forms:
+                pairs[f] = min(pairs.get(f, lemma), lemma)
+    return pairs, rejects
+
+
+def python_lexicon(lines):
+    terms, rejects = {}, {}
+    for no, line in lines:
+        fields = line.split(",")
+        if len(fields) != 2:
+            rejects[no] = "field_count"
+            continue
+        term = regex.sub(r"[ \t\n\x0B\f\r]+", " ", fields[0].strip(EDGE).lower())
+        cls = fields[1].strip(EDGE).lower()
+        if not term or not cls:
+            rejects[no] = "empty_field"
+        elif cls not in CLASS_NAMES:
+            rejects[no] = "unknown_class"
+        else:
+            terms[term] = min(terms.get(term, cls), cls)
+    return terms, rejects
+
+
+def line_lists(pieces):
+    return st.lists(st.lists(st.sampled_from(pieces), max_size=7).map("".join), min_size=40, max_size=40)
+
+
+@SETTINGS
+@given(line_lists(LEMMA_PIECES), line_lists(LEXICON_PIECES))
+def test_dictionary_loading_matches_independent_rules(spark, lemma_values, lexicon_values):
+    lemma_lines = [(i + 1, v) for i, v in enumerate(lemma_values)]
+    lexicon_lines = [(i + 1, v) for i, v in enumerate(lexicon_values)]
+    lem_df = spark.createDataFrame(lemma_lines, "line_no long, value string")
+    lex_df = spark.createDataFrame(lexicon_lines, "line_no long, value string")
+    want_pairs, want_lemma_rejects = python_lemmas(lemma_lines)
+    want_terms, want_lexicon_rejects = python_lexicon(lexicon_lines)
+    assert {r["form"]: r["lemma"] for r in D.load_lemma_dictionary(lem_df).collect()} == want_pairs
+    assert {r["term"]: r["class"] for r in D.load_sentiment_lexicon(lex_df).collect()} == want_terms
+    rejects = D.line_rejects(lem_df, lex_df).collect()
+    assert {r["line_no"]: r["reason"] for r in rejects if r["file"] == "lemma"} == want_lemma_rejects
+    assert {r["line_no"]: r["reason"] for r in rejects if r["file"] == "lexicon"} == want_lexicon_rejects
