@@ -1,12 +1,13 @@
-"""Connected components of the hashtag co-occurrence graph, by iterative label propagation.
-
-Every hashtag starts labelled with itself; each round a hashtag takes the smallest label
-among itself and its neighbours, and then the label of its label (pointer jumping), until no
-label changes. Labels only ever decrease and always name a hashtag of the same cluster, so
-the result is each cluster's smallest hashtag; the jumping lets labels travel along long
-chains in few rounds. Each round is a few joins and one aggregation over the edge list, and
-the labels are checkpointed into the session's checkpoint folder so lineage stays short and
-a lost executor recomputes one round only.
+"""Connected components of a graph given as a table of edges, by iterative label propagation.
+
+Every node starts with the smallest id among itself and its neighbours; each round it takes the
+smallest label among its neighbours', and then the label of its label (pointer jumping), until no
+label changes. Labels only ever decrease and always name a node of the same component, so the
+result is each component's smallest node; the jumping lets labels travel along long chains in few
+rounds. Minima are taken within tasks before the shuffle. Both joins are between tables that the
+join itself shuffles, so that the adaptive planner can split the rows of a hot node, or of the
+label that one giant component shares, over several tasks. Labels are checkpointed each round:
+lineage stays short, and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -17,43 +18,42 @@ from pyspark.sql import functions as F
 from rivulet.operators.hashtags import distinct_tags
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node in the two columns of ``edges``: the smallest node it is linked to.
+
+    The ids may be of any type with an order. Edges need one direction only; repeated edges and
+    edges to oneself do no harm; an edge with a null end is ignored.
+    """
+    one, other = edges.columns
+    plain = edges.select(F.col(one).alias("src"), F.col(other).alias("dst")).dropna()
+    both = plain.unionByName(plain.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
+    labels = (both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("least"))
+              .select("node", F.least("node", "least").alias("label")).checkpoint())
+    while True:
+        offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+            F.min("label").alias("offer"))
+        spread = labels.join(offered, "node").select(
+            "node", F.col("label").alias("old"), F.least("label", "offer").alias("label"))
+        further = labels.select(F.col("node").alias("label"), F.col("label").alias("via"))
+        labels = spread.join(further, "label").select(
+            "node", F.least("label", "via").alias("label"), (F.least("label", "via") != F.col("old")).alias("changed")).checkpoint()
+        if labels.where("changed").isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+        labels = labels.drop("changed")
+
+
 def tag_edges(docs: DataFrame) -> DataFrame:
-    """Undirected edges linking every hashtag of a document to the document's smallest one.
+    """Edges linking every hashtag of a document to the document's smallest one.
 
     A star per document connects the same hashtags as all its pairs, with one edge per
-    hashtag instead of one per pair.
+    hashtag instead of one per pair. A lone hashtag is linked to itself.
     """
-    tags = F.array_sort(distinct_tags())
-    star = docs.select(tags.alias("tags")).where(F.size("tags") >= 2).select(
-        F.col("tags")[0].alias("hub"), F.explode(F.slice("tags", 2, 1 << 30)).alias("tag"))
-    one_way = star.select(F.col("tag").alias("src"), F.col("hub").alias("dst")).distinct()
-    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    tags = docs.select(F.array_sort(distinct_tags()).alias("tags"))
+    return tags.select(F.explode("tags").alias("tag"), F.col("tags")[0].alias("hub")).distinct()
 
 
-def components(docs: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def components(docs: DataFrame) -> DataFrame:
     """``hashtag, component, size``: component is the smallest hashtag of the cluster."""
-    nodes = docs.select(F.explode(distinct_tags()).alias("tag")).distinct()
-    edges = tag_edges(docs).checkpoint()
-    labels = nodes.select("tag", F.col("tag").alias("label")).checkpoint()
-    rounds = 0
-    while True:
-        offered = edges.join(labels.withColumnRenamed("tag", "src"), "src").select(
-            F.col("dst").alias("tag"), F.col("label").alias("offer"))
-        best = offered.groupBy("tag").agg(F.min("offer").alias("offer"))
-        propagated = (labels.join(best, "tag", "left")
-                      .select("tag", F.col("label").alias("old"),
-                              F.least("label", F.coalesce("offer", "label")).alias("label")))
-        jumped = propagated.join(
-            propagated.select(F.col("tag").alias("label"), F.col("label").alias("via")), "label", "left")
-        new_label = F.least("label", F.coalesce("via", "label"))
-        new_labels = jumped.select("tag", new_label.alias("label"), (new_label != F.col("old")).alias("changed"))
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        changed = new_labels.where("changed").limit(1).count()
-        labels = new_labels.drop("changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("tag").alias("hashtag"), F.col("label").alias("component"), "size")
+    labels = connected_components(tag_edges(docs))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("hashtag"), "component", "size")
