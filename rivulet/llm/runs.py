@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import (byte_bpe, chat_format, exact_dedup, near_dedup, packing, pseudonyms,
-                         quality, unigram_counts, vector_search)
+from rivulet.llm import (byte_bpe, chat_format, exact_dedup, near_dedup, packing, passages,
+                         pseudonyms, quality, unigram_counts, vector_search)
 
 GOOD_QUALITY = 0.7
 
@@ -88,6 +88,11 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents have in common with an earlier one."""
+    return passages.repeated_passages(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
 def pseudonym_key() -> str:
     """The key in ``PSEUDONYM_KEY``; without one, a key that is public and protects nothing."""
     return os.environ.get("PSEUDONYM_KEY", "public")
