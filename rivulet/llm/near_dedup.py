@@ -137,17 +137,17 @@ def shared_counts(labelled: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def links_within(texts: list[str], side: np.ndarray, least: float = SIMILARITY) -> list[tuple[int, int]]:
     """Links among texts, enough to connect all that are connected by similar pairs.
 
-    ``side``: 0 or 1 for texts of two blocks, between which alone pairs count; 0 for all if there is one block.
+    ``side``: 0 or 1 for texts of two blocks, 0 for all if there is one. Of two blocks, each of which is
+    also given alone, only links between them are returned, and those only that connect more.
     """
     hashes, counts = words.word_hashes(texts)
     plain, sizes = words.shingles(hashes, counts)
     shared = shared_counts(words.occurrence_labelled(plain, sizes), sizes)
     union = sizes[:, None] + sizes[None, :] - shared
     likeness = np.triu(np.divide(shared, union, out=np.zeros_like(shared), where=union > 0), 1)
-    if side.any():
-        likeness[side[:, None] == side[None, :]] = 0
     one, other = np.nonzero(likeness >= least - 1e-6)
-    order = np.argsort(-likeness[one, other], kind="stable")
+    between = side[one] != side[other]
+    order = np.lexsort((-likeness[one, other], between))
     ends = np.cumsum(sizes)
     root = list(range(len(texts)))
 
@@ -161,7 +161,8 @@ def links_within(texts: list[str], side: np.ndarray, least: float = SIMILARITY)
         a, b = find(i), find(j)
         if a != b and similar(plain[ends[i] - sizes[i]: ends[i]], plain[ends[j] - sizes[j]: ends[j]], least):
             root[b] = a
-            links.append((i, j))
+            if side[i] != side[j] or not side.any():
+                links.append((i, j))
     return links
 
 
