@@ -170,7 +170,10 @@ def candidate_groups(sketched: DataFrame) -> DataFrame:
     """``doc_id, n_words, component`` of the texts that are connected by shared sketches."""
     buckets = sketched.select("doc_id", F.explode("sketches").alias("bucket"))
     hubs = buckets.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = buckets.join(hubs.select("bucket", "hub"), "bucket").where("doc_id != hub").select("doc_id", "hub").distinct()
+    # One edge per text, to the smallest hub of its sketches, and one per pair of hubs that occur together:
+    # the texts of a large group have their hubs in common.
+    of_text = buckets.join(hubs.select("bucket", "hub"), "bucket").groupBy("doc_id").agg(F.collect_set("hub").alias("hubs"))
+    stars = of_text.select(F.explode(F.array_union("hubs", F.array("doc_id"))).alias("doc_id"), F.array_min("hubs").alias("hub")).distinct()
     return sketched.select("doc_id", "n_words").join(
         connected_components(stars).withColumnRenamed("node", "doc_id"), "doc_id")
 
