@@ -12,12 +12,17 @@ def as_text(c) -> Column:
 
 
 def decode(value: Column, schema: T.StructType) -> Column:
-    """Parse a JSON text with a fixed schema.
+    """Parse a text that is exactly one JSON object with a fixed schema.
 
-    Never fails: malformed text gives a struct of nulls, and a field of the wrong type
-    is null while its siblings survive. Field names match case-sensitively.
+    Never fails: any other text gives a struct of nulls, and a field of the wrong type
+    is null while its siblings survive. Field names match case-sensitively. The parser stops
+    at the end of the first value, so the text is parsed as the only element of an array,
+    which text behind the object, or a second one, would break.
     """
-    return F.from_json(value, schema, {"mode": "PERMISSIVE"})
+    only = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema),
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    nothing = F.from_json(F.lit("{}"), schema)
+    return F.when(value.isNotNull(), F.coalesce(F.when(F.size(only) == 1, only[0]), nothing))
 
 
 def decode_raw(value: Column) -> Column:

@@ -83,7 +83,8 @@ def approx_daily_tags(docs: DataFrame, lg_config_k: int = 14) -> DataFrame:
         utc_date(F.col("timestamp")).alias("day"), "hashtags")
     n_docs = dated.groupBy("day").agg(F.count(F.lit(1)).alias("n_tweets"))
     sketch = (dated.select("day", F.explode(distinct_tags()).alias("hashtag"))
-              .groupBy("day").agg(F.hll_sketch_estimate(
+              # The sketch skips empty strings, but an empty hashtag counts.
+              .withColumn("hashtag", F.concat(F.lit("#"), "hashtag")).groupBy("day").agg(F.hll_sketch_estimate(
                   F.hll_sketch_agg("hashtag", lg_config_k)).alias("n_hashtags")))
     return (n_docs.join(sketch, "day", "left")
             .select("day", "n_tweets", F.coalesce("n_hashtags", F.lit(0)).cast("long").alias("n_hashtags")))

@@ -71,8 +71,10 @@ def geo_radius(docs: DataFrame, centre_lat: float, centre_lon: float, radius_km:
     comparisons before the great-circle distance is computed.
     """
     dlat = math.degrees(radius_km / G.EARTH_RADIUS_KM) * 1.01
-    cos_lat = math.cos(math.radians(min(89.0, abs(centre_lat) + dlat)))
-    dlon = 180.0 if cos_lat <= 0 else min(180.0, dlat / cos_lat)
+    # A circle that reaches a pole holds every longitude.
+    reach = abs(centre_lat) + dlat
+    dlon = 180.0 if reach >= 90.0 else min(180.0, 1.01 * math.degrees(math.asin(
+        min(1.0, math.sin(math.radians(dlat)) / math.cos(math.radians(centre_lat))))))
     box = F.col("lat").between(centre_lat - dlat, centre_lat + dlat)
     if dlon < 180.0 and -180.0 <= centre_lon - dlon and centre_lon + dlon <= 180.0:
         box = box & F.col("lon").between(centre_lon - dlon, centre_lon + dlon)

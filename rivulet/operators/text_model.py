@@ -6,12 +6,10 @@ would dominate the job. The model therefore ships both dictionaries to the execu
 as a broadcast of plain Python dicts, and looks tokens up in Arrow-batched pandas UDFs: no
 shuffle, one row out per row in, the same on a table and a stream.
 
-Broadcasting needs a known bound, so :class:`SentimentModel` counts the dictionaries first.
-Above ``max_broadcast_entries`` it switches to a join plan instead (tokens exploded, joined
-to the dictionaries, and regrouped per message), which handles dictionaries of any size in
-batch jobs at the price of shuffles. Dictionaries of at most ``literal_max_entries`` entries
-are small enough for Spark map literals, whose linear search is then cheap: the whole chain
-stays in the JVM with no Python worker at all.
+Broadcasting needs a known bound, so dictionaries of more than ``max_broadcast_entries``
+entries raise an error. The caller may then choose ``lookup="join"``: tokens are exploded,
+joined to the dictionaries, and regrouped per message, which handles dictionaries of any size
+in batches at the price of shuffles.
 """
 
 from __future__ import annotations
@@ -31,11 +29,11 @@ from rivulet.operators.dictionaries import load_lemma_dictionary, load_sentiment
 
 #: Largest number of dictionary plus lexicon entries shipped to every executor. Each Python
 #: worker holds its own copy as dicts (roughly 100 bytes an entry), so this bound keeps the
-#: copies at tens of megabytes per worker; larger dictionaries take the join plan.
+#: copies at tens of megabytes per worker.
 DEFAULT_MAX_BROADCAST_ENTRIES = 500_000
 
-#: Largest number of entries looked up through Spark map literals.
-DEFAULT_LITERAL_MAX_ENTRIES = 200
+#: Doublings or halvings that count; counts of words times this still fit a double.
+MAX_EXPONENT = 900
 
 _CLASS_INDEX = {c: i for i, c in enumerate(S.CLASSES)}
 
@@ -77,14 +75,17 @@ def _match_classes(lemmas, single, multi, lengths):
 
 
 def score_lemmas(lemmas, single, multi, lengths):
-    """``(positive - negative) * 2^(increment - decrement) * (-1)^revert``; None without lemmas."""
+    """``(positive - negative) * 2^(increment - decrement) * (-1)^revert``; None without lemmas.
+
+    The exponent is held within what a double can carry, so the sign survives in any text.
+    """
     if lemmas is None or len(lemmas) == 0:
         return None
     counts = [0, 0, 0, 0, 0]
     for _, _, c in _match_classes(lemmas, single, multi, lengths):
         counts[c] += 1
     pos, neg, inc, dec, rev = counts
-    return (pos - neg) * 2.0 ** (inc - dec) * (-1.0) ** rev + 0.0
+    return (pos - neg) * 2.0 ** max(-MAX_EXPONENT, min(MAX_EXPONENT, inc - dec)) * (-1.0) ** rev + 0.0
 
 
 def _one_arg(fn):
@@ -122,29 +123,24 @@ class SentimentModel:
         lexicon: DataFrame,
         tie: str = S.POSITIVE,
         max_broadcast_entries: int = DEFAULT_MAX_BROADCAST_ENTRIES,
-        literal_max_entries: int = DEFAULT_LITERAL_MAX_ENTRIES,
+        lookup: str = "broadcast",
     ):
         self.spark = spark
         self.tie = tie
         self.lemma_table = lemmas
         self.lexicon_table = lexicon
-        self.strategy = "join"
-        # One bounded action per dictionary: at most max_broadcast_entries + 1 rows ever
-        # reach the driver, and only when both fit is anything broadcast.
-        form_rows = lemmas.select("form", "lemma").limit(max_broadcast_entries + 1).collect()
-        if len(form_rows) <= max_broadcast_entries:
-            budget = max_broadcast_entries - len(form_rows)
-            term_rows = lexicon.select("term", "class").limit(budget + 1).collect()
-            if len(term_rows) <= budget:
-                forms = {r["form"]: r["lemma"] for r in form_rows}
-                terms = {r["term"]: r["class"] for r in term_rows}
-                if len(forms) + len(terms) <= literal_max_entries:
-                    self._build_literals(forms, terms)
-                    self.strategy = "literal"
-                else:
-                    self._tables = spark.sparkContext.broadcast(_lookup_tables(forms, terms))
-                    self.strategy = "broadcast"
-                    self._build_udfs()
+        self.strategy = lookup
+        if lookup == "join":
+            return
+        # One bounded action per dictionary: at most max_broadcast_entries + 1 rows of each
+        # ever reach the driver.
+        forms = {r["form"]: r["lemma"] for r in lemmas.select("form", "lemma").limit(max_broadcast_entries + 1).collect()}
+        terms = {r["term"]: r["class"] for r in lexicon.select("term", "class").limit(max_broadcast_entries + 1).collect()}
+        if len(forms) + len(terms) > max_broadcast_entries:
+            raise ValueError(f"the dictionaries have more than {max_broadcast_entries} entries; "
+                             "raise max_broadcast_entries or pass lookup='join'")
+        self._tables = spark.sparkContext.broadcast(_lookup_tables(forms, terms))
+        self._build_udfs()
 
     @classmethod
     def from_lines(cls, spark, lemma_lines: DataFrame, lexicon_lines: DataFrame, **kw):
@@ -190,87 +186,27 @@ class SentimentModel:
         self._score_udf = score_udf
         self._matches_udf = matches_udf
 
-    # -- map-literal lookups (tiny dictionaries) ---------------------------------------
-
-    def _build_literals(self, forms: dict, terms: dict) -> None:
-        self._forms = forms
-
-        def literal_map(d: dict) -> Column:
-            if not d:
-                return F.create_map().cast("map<string,string>")
-            return F.create_map(*[F.lit(x) for kv in sorted(d.items()) for x in kv])
-
-        by_length: dict[int, dict] = {}
-        for term, cls in terms.items():
-            by_length.setdefault(len(term.split(" ")), {})[term] = cls
-        self._form_map = literal_map(forms)
-        # One map per term length: a key of k words has k - 1 spaces, so a lemma that holds
-        # a space can never make k joined lemmas look like a term of another length.
-        self._term_maps = {k: literal_map(d) for k, d in sorted(by_length.items())}
-
-    def _literal_lemmas(self, tokens: Column) -> Column:
-        return F.transform(X.lower_all(tokens),
-                           lambda t: F.coalesce(F.try_element_at(self._form_map, t), t))
-
-    def _literal_grams(self, lemmas: Column) -> list[tuple[Column, Column]]:
-        """Per term length: (joined gram at every start, class of that gram or null)."""
-        out = []
-        for k, term_map in self._term_maps.items():
-            def gram(i, k=k):
-                return F.concat_ws(" ", F.slice(lemmas, i, k))
-
-            starts = F.when(F.size(lemmas) >= k, F.sequence(F.lit(1), F.size(lemmas) - k + 1)) \
-                .otherwise(F.array().cast("array<int>"))
-            grams = F.transform(starts, _one_arg(gram))
-            classes = F.transform(grams, _lookup_in(term_map))
-            out.append((grams, classes))
-        return out
-
-    def _literal_score(self, tokens: Column) -> Column:
-        counts = {c: F.lit(0) for c in S.CLASSES}
-        for _, classes in self._literal_grams(self._literal_lemmas(tokens)):
-            for c in S.CLASSES:
-                counts[c] = counts[c] + F.size(F.filter(classes, _equals(c)))
-        score = ((counts["positive"] - counts["negative"])
-                 * F.pow(F.lit(2.0), counts["increment"] - counts["decrement"])
-                 * F.pow(F.lit(-1.0), counts["revert"]) + F.lit(0.0))
-        return F.when(F.size(tokens) > 0, score)
-
-    def _literal_matches(self, tokens: Column) -> Column:
-        parts = [F.filter(F.arrays_zip(grams.alias("g"), classes.alias("c")), _class_found())
-                 for grams, classes in self._literal_grams(self._literal_lemmas(tokens))]
-        matched = (F.transform(F.flatten(F.array(*parts)), _field("g")) if parts
-                   else F.array().cast("array<string>"))
-        return F.when(tokens.isNotNull(), matched)
-
-    # -- column API (literal or broadcast strategy) ------------------------------------
+    # -- column API (broadcast lookups) ------------------------------------
 
     def _require_lookup(self) -> None:
         if self.strategy == "join":
             raise ValueError(
-                "dictionaries exceed the broadcast bound; use the DataFrame methods with "
-                "id_cols, which join instead"
+                "this model joins its dictionaries; use the DataFrame methods with id_cols"
             )
 
     def lemmas_col(self, tokens: Column) -> Column:
         """Lemma of every token: the lower-cased token looked up as a form, else itself."""
         self._require_lookup()
-        if self.strategy == "literal":
-            return self._literal_lemmas(tokens)
         return self._lemmatize_udf(X.lower_all(tokens))
 
     def score_col(self, tokens: Column) -> Column:
         """Lexicon score of a token list; null when there are no tokens."""
         self._require_lookup()
-        if self.strategy == "literal":
-            return self._literal_score(tokens)
         return self._score_udf(X.lower_all(tokens))
 
     def matched_terms_col(self, tokens: Column) -> Column:
         """Every lexicon match of a token list, as the matched term, repeats kept."""
         self._require_lookup()
-        if self.strategy == "literal":
-            return self._literal_matches(tokens)
         return self._matches_udf(X.lower_all(tokens))
 
     def lemmas_of_terms(self, terms: Sequence[str]) -> list[str]:
@@ -282,7 +218,7 @@ class SentimentModel:
         df = self.spark.createDataFrame(list(enumerate(terms)), "__id int, term string").coalesce(1)
         df = df.withColumn("__tokens", X.tokenize_text(F.col("term")))
         if self.strategy != "join":
-            forms = self._forms if self.strategy == "literal" else self._tables.value[0]
+            forms = self._tables.value[0]
             rows = df.select(X.lower_all(F.col("__tokens"))).collect()
             return sorted({forms.get(w, w) for r in rows for w in (r[0] or [])})
         rows = self._join_lemmas(df, "__tokens", "__lemmas", ["__id"]).select("__lemmas").collect()
@@ -375,7 +311,7 @@ class SentimentModel:
         counts = (self._join_matches(df, tokens, id_cols)
                   .groupBy(*id_cols).pivot("class", S.CLASSES).count().na.fill(0))
         score = ((F.col("positive") - F.col("negative"))
-                 * F.pow(F.lit(2.0), F.col("increment") - F.col("decrement"))
+                 * F.pow(F.lit(2.0), F.greatest(F.lit(-MAX_EXPONENT), F.least(F.lit(MAX_EXPONENT), F.col("increment") - F.col("decrement"))))
                  * F.pow(F.lit(-1.0), F.col("revert")) + F.lit(0.0))
         counts = counts.select(*id_cols, score.alias("__s"))
         joined = df.join(counts, list(id_cols), "left")

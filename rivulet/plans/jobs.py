@@ -83,12 +83,14 @@ def start_enrich_job(spark: SparkSession, raw_location: str, processed_location:
 
     ``carry`` columns (the source partition and offset) are written beside key and value
     on a file sink; a Kafka sink gets key and value only, spread over ``topic_partitions``
-    partitions when given (see :func:`rivulet.sinks.topics.kafka_message`).
+    partitions when given (see :func:`rivulet.sinks.topics.kafka_message`). A file-backed
+    topic is written batch by batch whatever the model's lookups, so a restart may bring a
+    larger dictionary, or another way to look it up, and readers still see every message.
     """
     raw = read_topic(spark, raw_location, topic=raw_topic, bootstrap_servers=bootstrap_servers,
                      streaming=True, max_records_per_trigger=max_records_per_trigger,
                      min_partitions=min_partitions)
-    if model.strategy == "join":
+    if model.strategy == "join" or not bootstrap_servers:
         return _start_enrich_by_batches(raw, processed_location, checkpoint, model,
                                         processed_topic=processed_topic,
                                         bootstrap_servers=bootstrap_servers, carry=carry,
@@ -96,7 +98,6 @@ def start_enrich_job(spark: SparkSession, raw_location: str, processed_location:
     out = processed_messages(raw, model, carry)
     return topic_stream_writer(out, processed_location, checkpoint, topic=processed_topic,
                                bootstrap_servers=bootstrap_servers,
-                               extra=() if bootstrap_servers else tuple(carry),
                                trigger=trigger, topic_partitions=topic_partitions).start()
 
 
@@ -127,10 +128,10 @@ def _start_enrich_by_batches(raw: DataFrame, processed_location: str, checkpoint
                              model: SentimentModel, *, processed_topic: str,
                              bootstrap_servers: str | None, carry: Sequence[str],
                              trigger: str | None, topic_partitions: int | None) -> StreamingQuery:
-    """Stage two for dictionaries too large to broadcast.
+    """Stage two with each micro-batch enriched and written as a batch DataFrame.
 
-    The join plan regroups tokens per message, which a stateless stream cannot do, so each
-    micro-batch is enriched as a batch DataFrame. On a file-backed topic every batch is
+    Joined dictionaries need that: they regroup tokens per message, which a stateless stream
+    cannot do. On a file-backed topic every batch is
     written to its own folder (a replayed batch replaces its output); Kafka is at least once.
     """
     keep = tuple(carry) or ("partition", "offset")

@@ -13,7 +13,7 @@ from rivulet.operators import graph
 from rivulet.operators import hashtags as H
 from rivulet.operators import lookups as L
 from rivulet.operators import store_ops as SO
-from rivulet.plans.tables import Tables, spread
+from rivulet.plans.tables import Tables
 from rivulet.plans.sql_common import LEMMA_PAIRS_CTE, PROCESSED_DECODED_CTE, TEXT_TOKENS_CTE
 from rivulet.plans.topic_runs import store_job_rows
 from rivulet.plans.workspace import checkpoint_root
@@ -154,7 +154,7 @@ def lookup_geo_radius(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_text(spark: SparkSession, folder: str) -> DataFrame:
     """Stored tweets mentioning a flood or a rescue in any inflection."""
     t = Tables(spark, folder)
-    docs = spread(t.stored_tweets) if t.spread_small else t.stored_tweets
+    docs = t.stored_tweets
     return L.text_terms(docs, SEARCH_TERMS, t.model())
 
 

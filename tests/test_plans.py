@@ -10,7 +10,7 @@ def plan(df):
 
 
 def test_enrichment_has_no_exchange(spark, small):
-    t = Tables(spark, small, spread_small=False)
+    t = Tables(spark, small)
     text = plan(jobs.processed_messages(t.raw_records, t.model()))
     assert "Exchange" not in text
     assert "ArrowEvalPython" in text
@@ -18,20 +18,18 @@ def test_enrichment_has_no_exchange(spark, small):
 
 
 def test_route_key_scans_once_where_union_scans_twice(spark, small):
-    t = Tables(spark, small, spread_small=False)
+    t = Tables(spark, small)
     enriched = enrich_tweets(t.raw_records, t.model(), ["partition", "offset"])
     assert plan(route_key(enriched)).count("FileScan parquet") == 1
     assert plan(union_routes(enriched)).count("FileScan parquet") == 2
 
 
-def test_small_scans_fan_out_only_when_undersized(spark, small):
-    spread = plan(Tables(spark, small).raw_records)
-    assert "RoundRobinPartitioning" in spread
-    assert "Exchange" not in plan(Tables(spark, small, spread_small=False).raw_records)
+def test_scans_of_topics_are_not_shuffled(spark, small):
+    assert "Exchange" not in plan(Tables(spark, small).raw_records)
 
 
 def test_geo_filter_runs_before_sentiment_udf(spark, small):
-    t = Tables(spark, small, spread_small=False)
+    t = Tables(spark, small)
     text = plan(enrich_tweets(t.raw_records, t.model(), ["partition", "offset"]).where("geo is not null"))
     assert text.index("ArrowEvalPython") < text.index("Filter")
 
@@ -43,7 +41,7 @@ def test_hashtag_report_reads_only_hashtags(spark, small):
 
 def test_lookups_are_scans_without_shuffle(spark, small):
     from rivulet.operators import lookups as L
-    docs = Tables(spark, small, spread_small=False).stored_tweets
+    docs = Tables(spark, small).stored_tweets
     for found in (L.hashtag(docs, "RiverAlert"), L.exact_geo(docs, "Point", (44.1732, -97.4419)),
                   L.geo_box(docs, 44.15, 44.20, -97.46, -97.42)):
         assert "Exchange" not in plan(found)

@@ -76,8 +76,8 @@ def test_scores_match_brute_force_in_both_strategies(spark, batch):
     lex = D.load_sentiment_lexicon(lines([f"{k},{v}" for k, v in LEXICON.items()]))
     df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(batch)], "id int, text string") \
         .withColumn("tokens", X.tokenize_text(F.col("text")))
-    for limit, literal in ((1_000, 0), (1_000, 200), (0, 0)):
-        model = SentimentModel(spark, lem, lex, max_broadcast_entries=limit, literal_max_entries=literal)
+    for lookup in ("broadcast", "join"):
+        model = SentimentModel(spark, lem, lex, lookup=lookup)
         got = {r["id"]: r["score"] for r in model.with_score(df, id_cols=["id"]).collect()}
         for i, words in enumerate(batch):
             assert got[i] == brute_force_score(words), (model.strategy, words)

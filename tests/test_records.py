@@ -96,3 +96,14 @@ def test_kafka_messages_spread_over_partitions(spark):
     spread = kafka_message(df, 6)
     parts = {r["partition"] for r in spread.collect()}
     assert parts <= set(range(6)) and len(parts) == 6
+
+
+def test_only_one_whole_object_decodes(spark):
+    """Made-up values that aren't exactly one JSON object."""
+    from rivulet.functions.records import decode_raw
+
+    good = ['{"text":"a"}', ' {"text":"a"}\r', '{"text":"a","x":[1]}']
+    bad = ['{"text":"a"} trailing', '{"text":"a"}{"text":"b"}', '{"text":"a"},{"text":"b"}', "{'text':'a'}", "", "not json", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "i int, v string")
+    got = [r["t"] for r in df.select("i", decode_raw(F.col("v")).getField("text").alias("t")).orderBy("i").collect()]
+    assert got == ["a"] * len(good) + [None] * len(bad)

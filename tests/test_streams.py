@@ -206,8 +206,7 @@ def test_enrich_stream_with_join_plan_equals_batch(spark, small, scratch):
     from rivulet.operators.text_model import SentimentModel
     t = Tables(spark, small)
     lem, lex = D.load_lemma_dictionary(t.lemma_lines), D.load_sentiment_lexicon(t.lexicon_lines)
-    joined = SentimentModel(spark, lem, lex, max_broadcast_entries=0)
-    assert joined.strategy == "join"
+    joined = SentimentModel(spark, lem, lex, lookup="join")
     raw = pq.read_table(f"{small}/raw_records.parquet")
     topic, out, ckpt = fresh(scratch, "topic"), fresh(scratch, "out"), fresh(scratch, "ckpt")
     write_topic_files(raw, topic, 100)

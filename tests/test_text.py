@@ -53,10 +53,9 @@ def models(spark):
     lem = D.load_lemma_dictionary(lines(spark, LEMMA_LINES))
     lex = D.load_sentiment_lexicon(lines(spark, LEXICON_LINES))
     return {
-        "positive": SentimentModel(spark, lem, lex, tie="positive", literal_max_entries=0),
-        "neutral": SentimentModel(spark, lem, lex, tie="neutral", literal_max_entries=0),
-        "literal": SentimentModel(spark, lem, lex, tie="positive"),
-        "join": SentimentModel(spark, lem, lex, tie="positive", max_broadcast_entries=0),
+        "positive": SentimentModel(spark, lem, lex, tie="positive"),
+        "neutral": SentimentModel(spark, lem, lex, tie="neutral"),
+        "join": SentimentModel(spark, lem, lex, tie="positive", lookup="join"),
     }
 
 
@@ -93,8 +92,7 @@ def test_tokenize(spark, text, expected):
 
 def test_scores_and_labels(spark, models):
     df = texts(spark).withColumn("tokens", X.tokenize_text(F.col("text")))
-    assert [models[m].strategy for m in ("positive", "literal", "join")] == ["broadcast", "literal", "join"]
-    for name in ("positive", "literal", "join"):
+    for name in ("positive", "join"):
         got = {r["id"]: r["score"] for r in models[name].with_score(df, id_cols=["id"]).collect()}
         assert [got[i] for i in range(len(SENTIMENT))] == [s for _, s, _, _ in SENTIMENT], name
 
@@ -109,8 +107,7 @@ def test_join_strategy_matches_broadcast(spark, models):
     df = texts(spark).withColumn("tokens", X.tokenize_text(F.col("text")))
     a = {r["id"]: r["lemmas"] for r in models["positive"].with_lemmas(df).collect()}
     b = {r["id"]: r["lemmas"] for r in models["join"].with_lemmas(df, id_cols=["id"]).collect()}
-    c = {r["id"]: r["lemmas"] for r in models["literal"].with_lemmas(df).collect()}
-    assert a == b == c
+    assert a == b
     assert a[1] == ["roads", "flood"]
     s1 = {r["id"]: r["sentimentScore"] for r in models["join"].with_sentiment(texts(spark), id_cols=["id"]).collect()}
     assert [s1[i] for i in range(len(SENTIMENT))] == [row[2] for row in SENTIMENT]
@@ -120,10 +117,8 @@ def test_overlapping_multiword_matches(spark):
     lem = D.load_lemma_dictionary(lines(spark, ["go -> went"]))
     lex = D.load_sentiment_lexicon(lines(spark, ["a b,positive", "b c,positive", "b,negative"]))
     df = spark.createDataFrame([("A b c b",)], "text string").withColumn("tokens", X.tokenize_text(F.col("text")))
-    for literal in (0, 200):
-        model = SentimentModel(spark, lem, lex, literal_max_entries=literal)
-        # a b, b c and b twice: 2 positive, 2 negative
-        assert model.with_score(df).first()["score"] == 0.0
+    # a b, b c and b twice: 2 positive, 2 negative
+    assert SentimentModel(spark, lem, lex).with_score(df).first()["score"] == 0.0
 
 
 def test_dictionary_loading_rules(spark):
@@ -159,16 +154,25 @@ def test_term_hits_and_text_lookup_agree_across_strategies(spark, models):
     df = docs.withColumn("tokens", X.tokenize_text(F.col("text")))
     a = sorted(map(tuple, models["positive"].term_hits(df, "tokens", ["_id"]).collect()))
     b = sorted(map(tuple, models["join"].term_hits(df, "tokens", ["_id"]).collect()))
-    c = sorted(map(tuple, models["literal"].term_hits(df, "tokens", ["_id"]).collect()))
-    assert a == b == c and ("all clear", 1, 1) in a and ("good", 4, 4) in a
+    assert a == b and ("all clear", 1, 1) in a and ("good", 4, 4) in a
     found = {m: sorted(r["_id"] for r in L.text_terms(docs, ["flooding", "Rescue"], models[m]).collect())
-             for m in ("positive", "literal", "join")}
+             for m in ("positive", "join")}
     # "#flood" is looked up as a whole token, so it is not the lemma "flood"
-    assert found["positive"] == found["literal"] == found["join"] == ["d1", "x"]
+    assert found["positive"] == found["join"] == ["d1", "x"]
 
 
-def test_literal_strategy_stays_in_the_jvm(spark, models):
-    plan = models["literal"].with_sentiment(texts(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "EvalPython" not in plan
-    plan = models["positive"].with_sentiment(texts(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "ArrowEvalPython" in plan
+def test_oversized_dictionaries_are_refused_unless_joined(spark):
+    lem, lex = D.load_lemma_dictionary(lines(spark, LEMMA_LINES)), D.load_sentiment_lexicon(lines(spark, LEXICON_LINES))
+    with pytest.raises(ValueError, match="lookup='join'"):
+        SentimentModel(spark, lem, lex, max_broadcast_entries=3)
+
+
+def test_extreme_texts_keep_their_sign(spark):
+    lem = D.load_lemma_dictionary(lines(spark, ["go -> went"]))
+    lex = D.load_sentiment_lexicon(lines(spark, ["good,positive", "bad,negative", "very,increment", "hardly,decrement"]))
+    docs = spark.createDataFrame([
+        (0, "bad " + "very " * 2000), (1, "bad " + "hardly " * 2000), (2, "good " + "hardly " * 2000), (3, "good bad " + "very " * 2000),
+    ], "id long, text string")
+    for lookup in ("broadcast", "join"):
+        scored = SentimentModel(spark, lem, lex, lookup=lookup).with_sentiment(docs, id_cols=["id"])
+        assert [r["sentimentScore"] for r in scored.orderBy("id").collect()] == [-1, -1, 1, 1], lookup
