@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.pretokens import SPLIT_PATTERN, KeptWords, once_per_worker, read_ranks
 
-MAX_KEPT_PAIRS = 1_000_000
+# Both bound the memory of a Python worker, to some ten megabytes each.
+MAX_KEPT_PAIRS = 200_000
+MAX_KEPT_WORDS = 250_000
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int], below: int | None = None) -> list[bytes]:
@@ -132,7 +134,8 @@ def kept_ids(ranks: dict[bytes, int]) -> KeptWords:
 
     encoder, pieces_of = BytePairEncoder(ranks), regex.compile(SPLIT_PATTERN).findall
     return KeptWords(lambda part: array(
-        "I", [i for piece in pieces_of(part) for i in encoder.encode(piece.encode())]).tobytes())
+        "I", [i for piece in pieces_of(part) for i in encoder.encode(piece.encode())]).tobytes(),
+        MAX_KEPT_WORDS)
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
