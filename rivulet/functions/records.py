@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from rivulet import schemas
 
+
 def as_text(c) -> Column:
     """Decode binary message bytes as UTF-8 text; null stays null."""
     return F.col(c).cast("string") if isinstance(c, str) else c.cast("string")
@@ -40,6 +41,11 @@ def decode_identity(value: Column) -> Column:
     return decode(value, schemas.TWEET_IDENTITY)
 
 
+def decode_deletion(value: Column) -> Column:
+    """Parse a message's own tweet ``id``, and the id at ``delete.status.id`` of a deletion notice."""
+    return decode(value, schemas.DELETION)
+
+
 def top_level_keys(value: Column) -> Column:
     """Keys of a text that is one JSON object (white space around it allowed), else null."""
     return F.json_object_keys(value)

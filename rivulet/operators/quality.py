@@ -48,6 +48,16 @@ def quarantine(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bad, clean
 
 
+def without_deleted(envelopes: DataFrame) -> DataFrame:
+    """Messages but for every copy of a tweet that a deletion notice names, earlier or later.
+
+    Ids compare as exact 64-bit integers; a message without an integer id always stays.
+    """
+    ids = with_computed(envelopes, __ids=R.decode_deletion(R.as_text("value")))
+    deleted = ids.select(F.col("__ids.delete.status.id").alias("__deleted")).dropna().distinct()
+    return ids.join(deleted, F.col("__ids.id") == F.col("__deleted"), "left_anti").select(*envelopes.columns)
+
+
 def defect_summary(envelopes: DataFrame) -> DataFrame:
     """Messages per quarantine reason, 'ok' for clean ones; sums to all messages."""
     tagged = with_quarantine_reason(envelopes)

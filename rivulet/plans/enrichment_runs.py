@@ -21,7 +21,6 @@ from rivulet.operators.records import MESSAGE_ID, with_computed
 from rivulet.plans.jobs import processed_messages, store_rows
 from rivulet.plans.sql_common import RAW_DECODED_CTE, TEXT_CHAIN_CTE
 from rivulet.plans.tables import Tables
-from rivulet.sources.topics import offset_ranges_to_midpoint, read_offset_range
 
 ID = list(MESSAGE_ID)
 
@@ -88,19 +87,6 @@ def encode_key_value(spark: SparkSession, folder: str) -> DataFrame:
     return processed_messages(t.raw_records, t.model(), ID)
 
 
-def reprocess_offset_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Processed records for the first half of each raw partition's offsets, in batch.
-
-    The range per partition runs from its smallest offset up to, not including, the
-    integer mean of its smallest and largest offsets.
-    """
-    t = Tables(spark, folder)
-    bounds = offset_ranges_to_midpoint(t.raw_records.select("partition", "offset")).collect()
-    ranges = {r["partition"]: (r["start"], r["end"]) for r in bounds}
-    raw = read_offset_range(spark, t.path("raw_records"), ranges)
-    return processed_messages(raw, t.model(), ID)
-
-
 def daily_geo_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of tweet time: messages, how many carry a location, and the mean
     sentiment of geo and non-geo tweets, to see whether located tweets differ in mood."""

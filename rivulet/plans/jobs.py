@@ -21,17 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet import schemas
+from rivulet.operators.quality import quarantine, without_deleted
 from rivulet.operators.records import MESSAGE_ID, decode_records, encode_key_value, filter_by_key
 from rivulet.operators.text_model import SentimentModel
-from rivulet.operators.tweets import enrich_tweets, route_key
-from rivulet.sinks.store import store_stream_writer, with_event_date, write_store
-from rivulet.sinks.topics import DEFAULT_TRIGGER, as_message, topic_stream_writer, write_topic
+from rivulet.operators.tweets import enrich_tweets, filter_geo, route_key
+from rivulet.plans.store_maintenance import replace_all
+from rivulet.sinks.store import with_event_date, write_batch_once
+from rivulet.sinks.topics import DEFAULT_TRIGGER, start_topic_writer, write_topic
 from rivulet.sources.files import number_lines, read_text_lines
-from rivulet.sources.topics import read_topic
-from rivulet.streaming.sinks import start_batch_log
-
-STORE_COLUMNS = [*MESSAGE_ID, *schemas.PROCESSED_COLUMNS, "event_date"]
-
+from rivulet.sources.topics import read_offset_range, read_topic
+from rivulet.streaming.sinks import in_small_batches, start_batch_log
 
 # -- stage one --------------------------------------------------------------------------
 
@@ -48,19 +47,17 @@ def publish_lines(lines: DataFrame, location: str, **sink) -> None:
 
 def start_publish_job(spark: SparkSession, dump_folder: str, location: str, checkpoint: str, *,
                       max_records_per_batch: int | None = None,
-                      max_files_per_trigger: int | None = 1, trigger: str | None = DEFAULT_TRIGGER,
-                      **sink) -> StreamingQuery:
+                      trigger: str | None = DEFAULT_TRIGGER, **sink) -> StreamingQuery:
     """Stream new dump files into the raw topic; the checkpoint skips files already sent.
 
-    Every line is published unchanged with a null key. ``max_records_per_batch`` bounds
-    the messages a consumer receives per micro-batch: a file-backed topic is written in
-    files of at most that many messages, and a Kafka consumer sets the same bound as
-    ``maxOffsetsPerTrigger``. The last, smaller batch delivers the remainder.
+    Every line is published unchanged with a null key. With ``max_records_per_batch`` no
+    micro-batch sends more than that many, and the last, smaller one sends the remainder; files
+    that land after the start are then sent at the next start.
     """
-    opts = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
-    lines = read_text_lines(spark, dump_folder, streaming=True, options=opts)
-    return topic_stream_writer(lines_as_messages(lines), location, checkpoint, trigger=trigger,
-                               max_records_per_file=max_records_per_batch, **sink).start()
+    lines = read_text_lines(spark, dump_folder, streaming=True)
+    if max_records_per_batch:
+        lines = in_small_batches(lines, max_records_per_batch, f"{checkpoint}/spool", ["path", "block"])
+    return start_topic_writer(lines_as_messages(lines), location, checkpoint, trigger=trigger, **sink)
 
 
 # -- stage two --------------------------------------------------------------------------
@@ -79,26 +76,39 @@ def start_enrich_job(spark: SparkSession, raw_location: str, processed_location:
                      trigger: str | None = DEFAULT_TRIGGER,
                      topic_partitions: int | None = None,
                      min_partitions: int | None = None) -> StreamingQuery:
-    """Stage two as a running query, appending on a processing-time trigger.
+    """Stage two as a running query on a processing-time trigger.
 
-    ``carry`` columns (the source partition and offset) are written beside key and value
-    on a file sink; a Kafka sink gets key and value only, spread over ``topic_partitions``
-    partitions when given (see :func:`rivulet.sinks.topics.kafka_message`). A file-backed
-    topic is written batch by batch whatever the model's lookups, so a restart may bring a
+    ``carry`` columns (the source partition and offset) are written beside the messages of a
+    file-backed topic; a Kafka topic gets key and value only, spread over ``topic_partitions``
+    partitions when given (see :func:`rivulet.sinks.topics.kafka_message`). A restart may bring a
     larger dictionary, or another way to look it up, and readers still see every message.
     """
     raw = read_topic(spark, raw_location, topic=raw_topic, bootstrap_servers=bootstrap_servers,
                      streaming=True, max_records_per_trigger=max_records_per_trigger,
-                     min_partitions=min_partitions)
-    if model.strategy == "join" or not bootstrap_servers:
-        return _start_enrich_by_batches(raw, processed_location, checkpoint, model,
-                                        processed_topic=processed_topic,
-                                        bootstrap_servers=bootstrap_servers, carry=carry,
-                                        trigger=trigger, topic_partitions=topic_partitions)
-    out = processed_messages(raw, model, carry)
-    return topic_stream_writer(out, processed_location, checkpoint, topic=processed_topic,
-                               bootstrap_servers=bootstrap_servers,
-                               trigger=trigger, topic_partitions=topic_partitions).start()
+                     spool=f"{checkpoint}/spool", min_partitions=min_partitions)
+    # Joined dictionaries regroup tokens per message, so they need the message's id.
+    keep = tuple(carry) or MESSAGE_ID
+    return start_topic_writer(raw, processed_location, checkpoint, trigger=trigger,
+                              transform=lambda batch: processed_messages(batch, model, keep),
+                              topic=processed_topic, bootstrap_servers=bootstrap_servers, extra=tuple(carry),
+                              topic_partitions=topic_partitions)
+
+
+def reprocess_range(spark: SparkSession, raw_location: str, ranges: dict[int, tuple[int, int]],
+                    processed_location: str, model: SentimentModel, *, raw_topic: str = schemas.RAW_TOPIC,
+                    processed_topic: str = schemas.PROCESSED_TOPIC, bootstrap_servers: str | None = None) -> None:
+    """Enrich the messages in an offset range per partition again and publish them."""
+    raw = read_offset_range(spark, raw_location, ranges, topic=raw_topic, bootstrap_servers=bootstrap_servers)
+    write_topic(processed_messages(raw, model), processed_location, topic=processed_topic,
+                bootstrap_servers=bootstrap_servers, extra=MESSAGE_ID)
+
+
+def enrich_clean(envelopes: DataFrame, quarantine_path: str, processed_location: str, model: SentimentModel,
+                 **sink) -> None:
+    """Append unusable messages, with the reason, to a table; enrich and publish the others."""
+    bad, clean = quarantine(envelopes)
+    bad.write.mode("append").parquet(quarantine_path)
+    write_topic(processed_messages(clean, model), processed_location, extra=MESSAGE_ID, **sink)
 
 
 def enrich_dump_batch(lines: DataFrame, model: SentimentModel) -> DataFrame:
@@ -124,33 +134,6 @@ def start_dump_enrich_job(spark: SparkSession, dump_folder: str, processed_locat
                            transform=lambda batch: enrich_dump_batch(batch, model))
 
 
-def _start_enrich_by_batches(raw: DataFrame, processed_location: str, checkpoint: str,
-                             model: SentimentModel, *, processed_topic: str,
-                             bootstrap_servers: str | None, carry: Sequence[str],
-                             trigger: str | None, topic_partitions: int | None) -> StreamingQuery:
-    """Stage two with each micro-batch enriched and written as a batch DataFrame.
-
-    Joined dictionaries need that: they regroup tokens per message, which a stateless stream
-    cannot do. On a file-backed topic every batch is
-    written to its own folder (a replayed batch replaces its output); Kafka is at least once.
-    """
-    keep = tuple(carry) or ("partition", "offset")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = processed_messages(batch, model, keep)
-        if bootstrap_servers:
-            write_topic(out, processed_location, topic=processed_topic,
-                        bootstrap_servers=bootstrap_servers, topic_partitions=topic_partitions)
-        else:
-            as_message(out, tuple(carry)).write.mode("overwrite").parquet(
-                f"{processed_location}/batch_id={batch_id}")
-
-    writer = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
 # -- stage three ------------------------------------------------------------------------
 
 def store_rows(envelopes: DataFrame, keep: Sequence[str] = MESSAGE_ID) -> DataFrame:
@@ -163,32 +146,41 @@ def start_store_job(spark: SparkSession, processed_location: str, store_path: st
                     checkpoint: str, *, processed_topic: str = schemas.PROCESSED_TOPIC,
                     bootstrap_servers: str | None = None, keep: Sequence[str] = MESSAGE_ID,
                     max_records_per_trigger: int | None = None,
-                    trigger: str | None = DEFAULT_TRIGGER, store_format: str = "parquet",
+                    trigger: str | None = DEFAULT_TRIGGER, store_format: str | None = None,
                     store_options: dict | None = None) -> StreamingQuery:
     """Stage three as a running query appending to the store, partitioned by UTC date.
 
-    The file sink records every committed batch in its log, so a restart from the
-    checkpoint adds no duplicate rows. ``store_format`` and ``store_options`` send the rows
-    to another sink, such as a document-store connector, instead.
+    Every batch is added once, also when a restart from the checkpoint repeats it.
+    ``store_format`` and ``store_options`` send the rows to another streaming sink instead, such as a
+    document-store connector: the five tweet columns, after those in ``keep``.
     """
     src = read_topic(spark, processed_location, topic=processed_topic,
                      bootstrap_servers=bootstrap_servers, streaming=True,
-                     max_records_per_trigger=max_records_per_trigger)
-    return store_stream_writer(store_rows(src, keep), store_path, checkpoint, trigger=trigger,
-                               fmt=store_format, options=store_options).start()
+                     max_records_per_trigger=max_records_per_trigger, spool=f"{checkpoint}/spool")
+    rows = store_rows(src, keep)
+    if store_format:
+        writer = rows.drop("event_date").writeStream.format(store_format).options(**store_options or {})
+    else:
+        # The stream's batches count from zero per checkpoint, which therefore names them.
+        writer = rows.writeStream.foreachBatch(
+            lambda batch, batch_id: write_batch_once(batch, store_path, f"{checkpoint}#{batch_id}"))
+    writer = writer.outputMode("append").option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=trigger) if trigger else writer).start()
 
 
 def backfill_store(spark: SparkSession, processed_location: str, store_path: str, *,
                    processed_topic: str = schemas.PROCESSED_TOPIC,
                    bootstrap_servers: str | None = None) -> None:
-    """Rebuild the store from the whole processed topic in one batch run.
-
-    Only the ``event_date`` partitions written are replaced, so a rerun leaves the same rows
-    and other dates untouched.
-    """
+    """Rebuild the store from the whole processed topic in one batch run, in place of what it held."""
     src = read_topic(spark, processed_location, topic=processed_topic,
                      bootstrap_servers=bootstrap_servers)
-    write_store(store_rows(src), store_path, mode="overwrite")
+    replace_all(spark, store_path, store_rows(src), schemas.SOURCED_TWEET)
+
+
+def store_without_deleted(spark: SparkSession, raw: DataFrame, store_path: str, model: SentimentModel) -> None:
+    """Rebuild the store from raw messages without the tweets that deletion notices name."""
+    tweets = enrich_tweets(without_deleted(raw), model, MESSAGE_ID)
+    replace_all(spark, store_path, filter_geo(tweets), schemas.SOURCED_TWEET)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

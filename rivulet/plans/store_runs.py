@@ -111,6 +111,11 @@ def geo_grid_counts(spark: SparkSession, folder: str) -> DataFrame:
     return GR.grid_counts(_docs(spark, folder))
 
 
+def tweet_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and when stored tweets pile up, joined across neighbouring cells and hours."""
+    return GR.incidents(_docs(spark, folder))
+
+
 def geo_hotspots_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The five busiest 0.01-degree cells of stored tweets on each UTC day."""
     return GR.daily_hotspots(_docs(spark, folder), 5)

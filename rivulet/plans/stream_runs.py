@@ -19,7 +19,7 @@ from rivulet.plans.tables import Tables
 from rivulet.plans.workspace import new_folder
 from rivulet.sinks.store import read_store, write_store
 from rivulet.sinks.topics import write_topic
-from rivulet.sources.topics import read_topic
+from rivulet.sources.topics import offset_ranges_to_midpoint, read_topic
 from rivulet.streaming import stateful
 from rivulet.streaming.sinks import latest_per_key, read_batch_log, start_batch_log
 
@@ -29,8 +29,8 @@ STORE_ROW = schemas.SOURCED_TWEET
 
 def read_processed_sink(spark: SparkSession, location: str) -> DataFrame:
     """Messages a file-backed processed topic holds, with their carried source ids."""
-    return spark.read.parquet(location).select(
-        *ID, F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    return spark.read.option("recursiveFileLookup", "true").parquet(location).select(
+        *[F.col(f"source_{c}").alias(c) for c in ID], F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def enrich_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +56,33 @@ def backfill_store_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     return read_store(spark, store, STORE_ROW)
 
 
+def purge_deleted_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """The store rebuilt from the raw topic without the tweets that deletion notices name."""
+    t, store = Tables(spark, folder), new_folder(spark, "store")
+    jobs.store_without_deleted(spark, t.raw_records, store, t.model())
+    return read_store(spark, store, STORE_ROW).drop("event_date")
+
+
+def quarantine_raw_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw messages that are not usable tweets, as the table they are set aside in holds them."""
+    t, aside = Tables(spark, folder), new_folder(spark, "quarantine")
+    jobs.enrich_clean(t.raw_records, aside, new_folder(spark, "processed-topic"), t.model())
+    return spark.read.parquet(aside)
+
+
+def reprocess_offset_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The processed topic after the first half of each raw partition's offsets was enriched again.
+
+    The range per partition runs from its smallest offset up to, not including, the
+    integer mean of its smallest and largest offsets.
+    """
+    t, out = Tables(spark, folder), new_folder(spark, "processed-topic")
+    bounds = offset_ranges_to_midpoint(t.raw_records.select("partition", "offset")).collect()
+    ranges = {r["partition"]: (r["start"], r["end"]) for r in bounds}
+    jobs.reprocess_range(spark, t.path("raw_records"), ranges, out, t.model())
+    return read_processed_sink(spark, out)
+
+
 def document_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Stored tweets appended to a store partitioned by UTC date, read back."""
     store = new_folder(spark, "store")
@@ -66,7 +93,7 @@ def document_sink(spark: SparkSession, folder: str) -> DataFrame:
 def raw_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Dump lines written to a raw topic as keyless messages, read back."""
     topic = new_folder(spark, "raw-topic")
-    jobs.publish_lines(Tables(spark, folder).tweet_lines, topic)
+    jobs.publish_lines(Tables(spark, folder).tweet_lines, topic, topic=schemas.RAW_TOPIC)
     return read_topic(spark, topic).select("key", "value")
 
 
@@ -74,7 +101,7 @@ def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Processed messages with a value, written to a target topic as text, read back."""
     msgs = envelope_cast(Tables(spark, folder).processed_records).where(F.col("value").isNotNull())
     topic = new_folder(spark, "processed-topic")
-    write_topic(msgs, topic)
+    write_topic(msgs, topic, topic=schemas.PROCESSED_TOPIC)
     return read_topic(spark, topic).select("key", "value")
 
 

@@ -72,12 +72,6 @@ def topic_source(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- raw topic quality -------------------------------------------------------------------
 
-def quarantine_raw_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw messages that are not usable tweets, with the first reason found."""
-    bad, _ = Q.quarantine(Tables(spark, folder).raw_records)
-    return bad
-
-
 def raw_record_defects(spark: SparkSession, folder: str) -> DataFrame:
     """Raw messages per quarantine reason, and 'ok' for clean ones."""
     return Q.defect_summary(Tables(spark, folder).raw_records)

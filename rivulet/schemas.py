@@ -80,6 +80,12 @@ TWEET_IDENTITY = T.StructType(
     ]
 )
 
+#: A message's tweet id, and the id of the tweet that it asks to delete.
+_ID = T.StructField("id", T.LongType())
+DELETION = T.StructType(
+    [_ID, T.StructField("delete", T.StructType([T.StructField("status", T.StructType([_ID]))]))]
+)
+
 #: Route keys of the processed topic.
 GEO_KEY = "geo_tweets"
 NON_GEO_KEY = "non_geo_tweets"

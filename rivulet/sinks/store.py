@@ -1,18 +1,34 @@
-"""The tweet store: typed tweet rows as parquet partitioned by the UTC date of ``timestamp``.
+"""The tweet store: typed tweet rows as parquet, partitioned by the UTC date of ``timestamp``.
 
 Nested values stay nested: ``geo`` is a struct and ``hashtags`` an array, with null and
-empty kept distinct. Rows without a timestamp land in the null ``event_date`` partition.
+empty kept distinct. Rows without a timestamp have a null ``event_date``.
+
+A store folder holds two parquet tables. ``tweets`` has the rows, each write in a ``part`` of
+its own. ``changes`` has one small file per write, added once the rows are complete: it names the
+new part, and the dates of older parts that it replaces. Readers see parts that ``changes`` names
+and leave out what was replaced, so a write shows at once and whole or not at all, a failed one
+never shows, and appends that run during a rewrite are kept. Files are never deleted: a reader
+that started earlier can finish. Copy a store with :func:`read_store` and :func:`write_store` to
+drop what was replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.timeutil import utc_date
 
 PARTITION_COLUMN = "event_date"
+PART_COLUMN = "part"
+
+#: A new part (``replaced`` null), or a part that it replaces for one date. ``batch`` names the
+#: stream batch that wrote it.
+CHANGE = "part string, batch string, event_date date, replaced string"
 
 
 def with_event_date(df: DataFrame, timestamp: str = "timestamp") -> DataFrame:
@@ -20,49 +36,53 @@ def with_event_date(df: DataFrame, timestamp: str = "timestamp") -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, utc_date(F.col(timestamp)))
 
 
-def store_schema(row_schema: T.StructType) -> T.StructType:
-    return T.StructType(list(row_schema.fields) + [T.StructField(PARTITION_COLUMN, T.DateType())])
+def read_or_empty(spark: SparkSession, path: str, schema, **options) -> DataFrame:
+    """Parquet files under ``path``, or no rows when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def write_store(df: DataFrame, path: str, *, mode: str = "append") -> None:
-    """Append (or with ``mode='overwrite'``, replace only the dates written) to the store."""
-    if PARTITION_COLUMN not in df.columns:
-        df = with_event_date(df)
-    writer = df.write.partitionBy(PARTITION_COLUMN)
-    if mode == "overwrite":
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode(mode)
-    writer.parquet(path)
+def read_parts(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:
+    """The store's rows with ``event_date`` and the ``part`` that holds them."""
+    changes = read_or_empty(spark, f"{path}/changes", CHANGE)
+    complete = changes.where("replaced is null").select(PART_COLUMN)
+    gone = changes.where("replaced is not null").select(F.col(PARTITION_COLUMN).alias("__date"), "replaced")
+    schema = T.StructType([*row_schema.fields, T.StructField(PARTITION_COLUMN, T.DateType()),
+                           T.StructField(PART_COLUMN, T.StringType())])
+    rows = read_or_empty(spark, f"{path}/tweets", schema).join(complete, PART_COLUMN, "left_semi")
+    replaced = (F.col(PART_COLUMN) == F.col("replaced")) & F.col(PARTITION_COLUMN).eqNullSafe(F.col("__date"))
+    return rows.join(gone, replaced, "left_anti").select(*schema.fieldNames())
 
 
 def read_store(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:
-    """Read the store with a fixed schema; ``event_date`` comes from the folder names."""
-    return spark.read.schema(store_schema(row_schema)).parquet(path)
+    """Read the store with a fixed schema; a filter on ``event_date`` skips other dates."""
+    return read_parts(spark, path, row_schema).drop(PART_COLUMN)
 
 
-def store_stream_writer(df: DataFrame, path: str, checkpoint: str, *,
-                        trigger: str | None = "5 seconds", fmt: str = "parquet",
-                        options: dict | None = None):
-    """Append-mode streaming writer into the store.
+def write_store(df: DataFrame, path: str, *, replaced: DataFrame | None = None, batch: str | None = None) -> None:
+    """Add rows to the store, in place of the ``event_date, part`` pairs in ``replaced``.
 
-    With the default parquet format the store is partitioned by ``event_date``. Another
-    format, such as a document-store connector installed on the cluster, receives the rows
-    with nested values intact and ``options`` (connection settings supplied by the caller);
-    ``path`` is then ignored.
+    Rows are gathered by date, and a busy date is split over several tasks, so that each date
+    gets few files of a good size. ``replaced`` must not change while the rows are written.
     """
-    if PARTITION_COLUMN not in df.columns:
-        df = with_event_date(df)
-    writer = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
-    if fmt == "parquet":
-        writer = writer.option("path", path).partitionBy(PARTITION_COLUMN)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    if trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer
-
-
-def date_predicate(start: Column, end: Column) -> Column:
-    """Partition predicate for ``start <= timestamp < end``, so scans skip other dates."""
-    return (F.col(PARTITION_COLUMN) >= utc_date(start)) & (F.col(PARTITION_COLUMN) <= utc_date(end))
+    part = uuid.uuid4().hex
+    df = df if PARTITION_COLUMN in df.columns else with_event_date(df)
+    (df.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN)
+     .parquet(f"{path}/tweets/{PART_COLUMN}={part}"))
+    change = df.sparkSession.createDataFrame([(part, batch, None, None)], CHANGE)
+    if replaced is not None:
+        change = change.unionByName(replaced.select(
+            F.lit(part).alias("part"), F.lit(batch).cast("string").alias("batch"), PARTITION_COLUMN,
+            F.col(PART_COLUMN).alias("replaced")))
+    # One file, so that the whole change shows at once.
+    change.coalesce(1).write.mode("append").parquet(f"{path}/changes")
+
+
+def write_batch_once(df: DataFrame, path: str, batch: str) -> None:
+    """Add the rows of a stream's batch, unless a run before a restart has already done so."""
+    if read_or_empty(df.sparkSession, f"{path}/changes", CHANGE).where(F.col("batch") == batch).isEmpty():
+        write_store(df, path, batch=batch)

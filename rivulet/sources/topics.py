@@ -7,21 +7,18 @@ timestampType`` from the earliest offset, as a table or as a stream.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet import schemas
+from rivulet.streaming.sinks import in_small_batches
 
 
-def _parquet_reader(reader, location: str):
-    """Point a reader at a folder, or at one file through its folder and a name filter."""
-    base = location.rstrip("/")
-    if base.endswith(".parquet") and not base.startswith(("s3", "gs", "abfs", "hdfs")) \
-            and os.path.isfile(base):
-        return reader.option("pathGlobFilter", os.path.basename(base)), os.path.dirname(base)
-    return reader, base
+def as_glob(path: str) -> str:
+    """A pattern that only ``path`` matches: file streams take a single file by pattern only."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_topic(
@@ -32,6 +29,7 @@ def read_topic(
     bootstrap_servers: str | None = None,
     streaming: bool = False,
     max_records_per_trigger: int | None = None,
+    spool: str | None = None,
     min_partitions: int | None = None,
     options: dict | None = None,
 ) -> DataFrame:
@@ -39,9 +37,9 @@ def read_topic(
 
     With ``bootstrap_servers`` this is Spark's Kafka source subscribed to ``topic``; the
     records per micro-batch are bounded by ``maxOffsetsPerTrigger``. Without it,
-    ``location`` is a folder (or one file) of parquet envelope rows; as a stream it is read
-    one file per micro-batch when a record bound is asked for, so files written with at most
-    that many rows (see :func:`rivulet.sinks.topics.write_topic`) keep every batch within it.
+    ``location`` is a folder (or one file) of parquet envelope rows. A bound on the records of
+    its micro-batches needs a ``spool`` folder, see
+    :func:`rivulet.streaming.sinks.in_small_batches`.
     ``min_partitions`` lets the Kafka source split large topic partitions into more tasks,
     so per-message work uses the whole cluster without a shuffle.
     """
@@ -59,16 +57,14 @@ def read_topic(
         for k, v in options.items():
             reader = reader.option(k, v)
         return reader.load()
-    if streaming:
-        reader = spark.readStream.schema(schemas.ENVELOPE)
-        if max_records_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", 1)
-    else:
-        reader = spark.read.schema(schemas.ENVELOPE)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    reader, path = _parquet_reader(reader, location)
-    return reader.parquet(path).select(*schemas.ENVELOPE.fieldNames())
+    reader = (spark.readStream if streaming else spark.read).schema(schemas.ENVELOPE)
+    reader = reader.option("recursiveFileLookup", "true").options(**options)
+    messages = reader.parquet(as_glob(location) if streaming else location).select(*schemas.ENVELOPE.fieldNames())
+    if streaming and max_records_per_trigger:
+        if not spool:
+            raise ValueError("a file-backed topic needs a spool folder to bound the records of a micro-batch")
+        return in_small_batches(messages, max_records_per_trigger, spool, ["partition", "offset"])
+    return messages
 
 
 def read_offset_range(

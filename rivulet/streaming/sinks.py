@@ -36,6 +36,24 @@ def start_batch_log(df: DataFrame, path: str, checkpoint: str, *, output_mode: s
     return writer.start()
 
 
+def in_small_batches(stream: DataFrame, max_records: int, spool: str, order: Sequence[str]) -> DataFrame:
+    """``stream`` again, in micro-batches of at most ``max_records`` rows whatever its files' sizes.
+
+    All that is there now is first cut into files of that many rows under ``spool``, which are then
+    read one per micro-batch; input that comes later is cut at the next start. Rows that agree in
+    the first column of ``order`` are delivered in that order.
+    """
+    def cut(batch: DataFrame, batch_id: int) -> None:
+        lane = batch.withColumn("lane", F.xxhash64(order[0]))
+        (lane.repartition("lane").sortWithinPartitions("lane", *order).write.partitionBy("lane")
+         .option("maxRecordsPerFile", max_records).mode("overwrite").parquet(f"{spool}/rows/{BATCH_COLUMN}={batch_id}"))
+
+    (stream.writeStream.foreachBatch(cut).option("checkpointLocation", f"{spool}/progress")
+     .trigger(availableNow=True).start().awaitTermination())
+    return (stream.sparkSession.readStream.schema(stream.schema).option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", 1).parquet(f"{spool}/rows"))
+
+
 def read_batch_log(spark: SparkSession, path: str) -> DataFrame:
     """All rows written by :func:`start_batch_log`, with their ``batch_id`` as BIGINT."""
     return spark.read.parquet(path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long"))

@@ -1,5 +1,6 @@
 """The tweet store: sink round trip, backfill, merges, upserts, compaction and pruning."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,7 +12,8 @@ from rivulet.plans import store_maintenance as SM
 from rivulet.plans import store_runs, stream_runs, topic_runs
 from rivulet.plans.tables import Tables
 from rivulet.operators import lookups as L
-from rivulet.sinks.store import read_store, write_store
+from rivulet.operators.geo_reports import incidents
+from rivulet.sinks.store import read_parts, read_store, write_batch_once, write_store
 from tests.helpers import fresh
 
 ROW = schemas.SOURCED_TWEET
@@ -55,7 +57,7 @@ def test_merge_by_source_replaces_and_inserts(spark, small, scratch):
     store = fresh(scratch, "store")
     all_rows = topic_runs.store_job_rows(spark, small)
     first = all_rows.where("offset % 2 = 0").withColumn("text", F.lit("stale"))
-    write_store(first, store, mode="append")
+    write_store(first, store)
     SM.merge_by_source(spark, store, all_rows, ROW)
     SM.merge_by_source(spark, store, all_rows, ROW)
     assert rows(read_store(spark, store, ROW)) == rows(all_rows)
@@ -64,7 +66,7 @@ def test_merge_by_source_replaces_and_inserts(spark, small, scratch):
 def test_upsert_by_content_adds_only_new_content(spark, small, scratch):
     t = Tables(spark, small)
     store = fresh(scratch, "store")
-    write_store(t.stored_tweets, store, mode="append")
+    write_store(t.stored_tweets, store)
     incoming = topic_runs.store_job_rows(spark, small)
     SM.upsert_by_content(spark, store, incoming, schemas.STORED_TWEET)
     after = read_store(spark, store, schemas.STORED_TWEET).drop("event_date")
@@ -80,22 +82,30 @@ def test_upsert_by_content_adds_only_new_content(spark, small, scratch):
     assert added.select("_id").distinct().count() == added.count()
 
 
+def write_in_parts(docs, store, n=4):
+    for part in docs.randomSplit([1.0] * n, seed=1):
+        write_store(part, store)
+
+
+def latest_files(spark, store):
+    """Number of files per date folder of the newest part."""
+    part = spark.read.parquet(f"{store}/changes").where("replaced is not null").first()["part"]
+    root = f"{store}/tweets/part={part}"
+    return {d: len(files_under(f"{root}/{d}")) for d in os.listdir(root) if d.startswith("event_date=")}
+
+
 def test_compaction_keeps_rows_and_reduces_files(spark, small, scratch):
     store = fresh(scratch, "store")
-    docs = Tables(spark, small).stored_tweets
-    from rivulet.sinks.store import with_event_date
-    with_event_date(docs).repartition(16).write.mode("append").option("maxRecordsPerFile", 3) \
-        .partitionBy("event_date").parquet(store)
-    before = len(files_under(store))
+    write_in_parts(Tables(spark, small).stored_tweets, store)
     want = rows(read_store(spark, store, schemas.STORED_TWEET))
     SM.compact(spark, store, schemas.STORED_TWEET)
     assert rows(read_store(spark, store, schemas.STORED_TWEET)) == want
-    assert len(files_under(store)) < before
+    assert set(latest_files(spark, store).values()) == {1}
 
 
 def test_time_lookup_prunes_date_partitions(spark, small, scratch):
     store = fresh(scratch, "store")
-    write_store(Tables(spark, small).stored_tweets, store, mode="append")
+    write_store(Tables(spark, small).stored_tweets, store)
     docs = read_store(spark, store, schemas.STORED_TWEET)
     found = L.time_range(docs, store_runs.BUSY_DAY_START, store_runs.BUSY_DAY_END)
     plan = found._jdf.queryExecution().executedPlan().toString()
@@ -106,16 +116,99 @@ def test_time_lookup_prunes_date_partitions(spark, small, scratch):
 
 def test_compaction_of_chosen_dates_leaves_others(spark, small, scratch):
     store = fresh(scratch, "store")
-    docs = Tables(spark, small).stored_tweets
-    from rivulet.sinks.store import with_event_date
-    with_event_date(docs).repartition(8).write.mode("append").option("maxRecordsPerFile", 2) \
-        .partitionBy("event_date").parquet(store)
-    chosen = "event_date=2025-09-03"
-    others = {d: len(files_under(os.path.join(store, d))) for d in os.listdir(store)
-              if d.startswith("event_date=") and d != chosen}
+    write_in_parts(Tables(spark, small).stored_tweets, store)
     want = rows(read_store(spark, store, schemas.STORED_TWEET))
-    import datetime as dt
     SM.compact(spark, store, schemas.STORED_TWEET, dates=[dt.date(2025, 9, 3)], include_null_date=False)
     assert rows(read_store(spark, store, schemas.STORED_TWEET)) == want
-    assert len(files_under(os.path.join(store, chosen))) == 1
-    assert {d: len(files_under(os.path.join(store, d))) for d in others} == others
+    assert latest_files(spark, store) == {"event_date=2025-09-03": 1}
+
+
+def sourced(spark, *tweets):
+    """Stored rows made up for the test: ``(partition, offset, text, day of September or None)``."""
+    return spark.createDataFrame(
+        [(p, o, text, day and dt.datetime(2025, 9, day, 12), None, None, 0) for p, o, text, day in tweets], ROW)
+
+
+def texts(spark, store):
+    return {(r["partition"], r["offset"]): (r["text"], r["event_date"] and r["event_date"].day)
+            for r in read_store(spark, store, ROW).collect()}
+
+
+def test_merge_keeps_undated_rows_and_moves_rows_between_dates(spark, scratch):
+    store = fresh(scratch, "store")
+    write_store(sourced(spark, (0, 1, "undated", None), (0, 2, "old", 3), (0, 3, "stays", 4)), store)
+    SM.merge_by_source(spark, store, sourced(spark, (0, 2, "moved", 5), (0, 4, "new and undated", None)), ROW)
+    assert read_store(spark, store, ROW).count() == 4
+    assert texts(spark, store) == {(0, 1): ("undated", None), (0, 2): ("moved", 5), (0, 3): ("stays", 4),
+                                   (0, 4): ("new and undated", None)}
+
+
+def test_rows_appended_during_a_rewrite_stay_and_repeated_batches_add_nothing(spark, scratch):
+    store = fresh(scratch, "store")
+    write_batch_once(sourced(spark, (0, 1, "a", 3)), store, "stream#0")
+    seen = read_parts(spark, store, ROW)
+    write_batch_once(sourced(spark, (0, 2, "b", 3)), store, "stream#1")
+    write_store(seen.drop("part"), store, replaced=seen.select("event_date", "part").distinct())
+    write_batch_once(sourced(spark, (0, 1, "a", 3)), store, "stream#0")
+    assert read_store(spark, store, ROW).count() == 2
+    assert texts(spark, store) == {(0, 1): ("a", 3), (0, 2): ("b", 3)}
+
+
+def test_a_streamed_store_survives_every_maintenance_job(spark, small, scratch):
+    store, ckpt = fresh(scratch, "store"), fresh(scratch, "ckpt")
+    location = Tables(spark, small).path("processed_records")
+    want = rows(topic_runs.store_job_rows(spark, small))
+
+    def stored():
+        return rows(read_store(spark, store, ROW))
+
+    jobs.run_until_caught_up(jobs.start_store_job(spark, location, store, ckpt))
+    assert stored() == want
+    SM.compact(spark, store, ROW)
+    assert stored() == want
+    SM.merge_by_source(spark, store, topic_runs.store_job_rows(spark, small).where("offset > 20"), ROW)
+    assert stored() == want
+    jobs.backfill_store(spark, location, store)
+    assert stored() == want
+    jobs.run_until_caught_up(jobs.start_store_job(spark, location, store, ckpt))
+    assert stored() == want
+
+
+def test_new_scores_change_nothing_else(spark, small, scratch):
+    t, store = Tables(spark, small), fresh(scratch, "store")
+    write_store(t.stored_tweets.withColumn("sentimentScore", F.lit(None).cast("int")), store)
+    SM.rescore(spark, store, t.model())
+    got = read_store(spark, store, schemas.STORED_TWEET)
+    others = ["_id", "text", "timestamp", "geo", "hashtags"]
+    assert rows(got, others) == rows(t.stored_tweets, others)
+    assert got.where("sentimentScore is null").isEmpty()
+    want = t.model().with_sentiment(t.stored_tweets.select("_id", "text"), "text", "s")
+    assert rows(got, ["_id", "sentimentScore"]) == [
+        r.replace("s=", "sentimentScore=") for r in rows(want, ["_id", "s"])]
+
+
+def test_deleted_tweets_leave_the_store(spark, small, scratch):
+    # Messages made up for the test: a tweet sent twice, its deletion, and others that stay.
+    geo = '"geo":{"type":"Point","coordinates":[1.5,2.5]}'
+    values = ['{"id":9007199254740993,"text":"gone",%s}' % geo, '{"delete":{"status":{"id":9007199254740993}}}',
+              '{"id":9007199254740993,"text":"gone",%s}' % geo, '{"id":9007199254740992,"text":"stays",%s}' % geo,
+              '{"text":"no id",%s}' % geo, None, "junk"]
+    raw = spark.createDataFrame([(None, v and v.encode(), "raw", 0, i, None, 0) for i, v in enumerate(values)],
+                                schemas.ENVELOPE)
+    store = fresh(scratch, "store")
+    write_store(sourced(spark, (7, 7, "gone", 3)), store)
+    jobs.store_without_deleted(spark, raw, store, Tables(spark, small).model())
+    assert texts(spark, store) == {(0, 3): ("stays", None), (0, 4): ("no id", None)}
+
+
+def test_incidents_join_neighbouring_cells_and_hours(spark):
+    # Places and times made up for the test: (hour, latitude, longitude, tweets, score).
+    spots = [(1, 10.005, 20.005, 3, 1), (2, 10.015, 20.015, 4, -1), (3, 10.025, 20.005, 3, None),
+             (5, 10.025, 20.005, 3, 0), (1, 10.035, 20.005, 2, 1), (1, -5.005, 20.005, 5, None)]
+    docs = spark.createDataFrame(
+        [(f"{i}-{k}", "", dt.datetime(2025, 9, 3, hour, 30), ("Point", [lat, lon]), None, score)
+         for i, (hour, lat, lon, n, score) in enumerate(spots) for k in range(n)], schemas.STORED_TWEET)
+    got = {(r["start_hour"].hour, r["cell_lat"], r["cell_lon"]):
+           (r["end_hour"].hour, r["n_cells"], r["n_tweets"], r["mean_sentiment"]) for r in incidents(docs).collect()}
+    assert got == {(1, 1000, 2000): (3, 3, 10, -1 / 7), (5, 1002, 2000): (5, 1, 3, 0.0),
+                   (1, -501, 2000): (1, 1, 5, None)}

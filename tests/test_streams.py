@@ -1,7 +1,5 @@
 """Streaming stages: stream equals batch, bounded micro-batches, restarts and state."""
 
-import os
-
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -42,11 +40,11 @@ def test_store_stream_equals_batch(spark, small):
 def test_bounded_micro_batches(spark, small, scratch):
     raw = pq.read_table(f"{small}/raw_records.parquet").slice(0, 25)
     topic, log, ckpt = fresh(scratch, "topic"), fresh(scratch, "log"), fresh(scratch, "ckpt")
-    assert write_topic_files(raw, topic, 10) == 3
+    assert write_topic_files(raw, topic, 25) == 1
     start_bounded_ingest(spark, topic, log, ckpt, 10).awaitTermination()
     got = spark.read.parquet(log)
     sizes = {r["batch_id"]: r["n"] for r in got.groupBy("batch_id").agg(F.count("*").alias("n")).collect()}
-    assert sorted(sizes) == [0, 1, 2] and sorted(sizes.values()) == [5, 10, 10]
+    assert sorted(sizes) == list(range(len(sizes))) and max(sizes.values()) <= 10
     assert got.count() == 25 and got.select("partition", "offset").distinct().count() == 25
     last = {}
     for r in got.orderBy("batch_id").collect():
@@ -118,9 +116,10 @@ def test_publish_job_sends_each_line_once(spark, scratch):
     assert sorted((r["key"], bytes(r["value"])) for r in got.collect()) == sorted(
         [(None, b'{"text":"x"}'), (None, b""), (None, b"not json"), (None, b'{"text":"x"}'),
          (None, b'{"text":"y"}')])
-    per_file = [pq.read_metadata(os.path.join(root, f)).num_rows
-                for root, _, files in os.walk(topic) for f in files if f.endswith(".parquet")]
-    assert max(per_file) <= 3
+    # Each batch has its own range of offsets.
+    sizes = got.groupBy(F.shiftright("offset", 33)).count().collect()
+    assert len(sizes) >= 3 and max(r["count"] for r in sizes) <= 3
+    assert got.select("topic", "partition", "offset", "timestamp").dropna().distinct().count() == 5
 
 
 def test_dump_stream_equals_batch(spark, small, scratch):
