@@ -12,18 +12,46 @@ def as_text(c) -> Column:
     return F.col(c).cast("string") if isinstance(c, str) else c.cast("string")
 
 
+def _field(name: str, kind: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind)])
+
+
+def _holds_text(value: Column, name: str, found: Column) -> Column:
+    """Whether field ``name``, read as the text ``found``, is no array or object.
+
+    Only a text that looks like one is parsed again.
+    """
+    nested = [F.from_json(value, _field(name, kind))[name].isNotNull()
+              for kind in (T.ArrayType(T.StringType()), T.MapType(T.StringType(), T.StringType()))]
+    return ~(found.rlike(r"^[\[{]") & (nested[0] | nested[1]))
+
+
 def decode(value: Column, schema: T.StructType) -> Column:
     """Parse a text that is exactly one JSON object with a fixed schema.
 
     Never fails: any other text gives a struct of nulls, and a field of the wrong type
-    is null while its siblings survive. Field names match case-sensitively. The parser stops
-    at the end of the first value, so the text is parsed as the only element of an array,
+    is null while its siblings survive. Field names match case-sensitively. A number counts as
+    a text, an array or object doesn't; an instant must be a text that begins with a date. The parser
+    stops at the end of the first value, so the text is parsed as the only element of an array,
     which text behind the object, or a second one, would break.
     """
-    only = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(schema),
-                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    nothing = F.from_json(F.lit("{}"), schema)
-    return F.when(value.isNotNull(), F.coalesce(F.when(F.size(only) == 1, only[0]), nothing))
+    instants = {f.name for f in schema if isinstance(f.dataType, T.TimestampType)}
+    texts = {f.name for f in schema if isinstance(f.dataType, T.StringType)}
+    read_as = T.StructType([T.StructField(f.name, T.StringType() if f.name in instants else f.dataType) for f in schema])
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(read_as),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+    def checked(found: Column, name: str) -> Column:
+        if name in instants:
+            return F.when(found.rlike(r"^\d{4}-\d"), found.try_cast("timestamp"))
+        return F.when(_holds_text(value, name, found), found) if name in texts else found
+
+    def only_object(elements: Column) -> Column:
+        one = F.when(F.size(elements) == 1, elements[0])
+        return F.struct(*[checked(one[f.name], f.name).alias(f.name) for f in schema])
+
+    # A lambda's argument is computed once, however often its body names it.
+    return F.when(value.isNotNull(), F.transform(F.array(parsed), only_object)[0])
 
 
 def decode_raw(value: Column) -> Column:

@@ -9,8 +9,8 @@ RAW_DECODED_CTE = r"""
 raw AS (SELECT "partition", "offset", "timestamp", value, decode(value) AS v FROM raw_records),
 obj AS (SELECT *, CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END AS is_obj FROM raw),
 dec AS (SELECT *,
-  CASE WHEN is_obj THEN json_extract_string(v, '$.text') END AS text,
-  CASE WHEN is_obj THEN json_extract_string(v, '$.created_at') END AS created_at,
+  CASE WHEN is_obj AND json_type(v, '$.text') NOT IN ('ARRAY', 'OBJECT') THEN json_extract_string(v, '$.text') END AS text,
+  CASE WHEN is_obj AND json_type(v, '$.created_at') NOT IN ('ARRAY', 'OBJECT') THEN json_extract_string(v, '$.created_at') END AS created_at,
   CASE WHEN is_obj AND json_type(v, '$.geo') = 'OBJECT' THEN {'type': json_extract_string(v, '$.geo.type'),
        'coordinates': TRY_CAST(json_extract(v, '$.geo.coordinates') AS DOUBLE[])} END AS geo,
   CASE WHEN is_obj AND json_type(v, '$.entities') = 'OBJECT' AND json_type(v, '$.entities.hashtags') = 'ARRAY'
@@ -48,7 +48,7 @@ PROCESSED_DECODED_CTE = r"""
 pr AS (SELECT "partition", "offset", decode("key") AS k, decode(value) AS v FROM processed_records),
 pobj AS (SELECT *, CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END AS is_obj FROM pr),
 pdec AS (SELECT *,
-  CASE WHEN is_obj AND json_type(v, '$.text') <> 'NULL' THEN json_extract_string(v, '$.text') END AS text,
+  CASE WHEN is_obj AND json_type(v, '$.text') NOT IN ('NULL', 'ARRAY', 'OBJECT') THEN json_extract_string(v, '$.text') END AS text,
   CASE WHEN is_obj AND json_type(v, '$.timestamp') = 'VARCHAR'
        THEN TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMPTZ) END AS ts,
   CASE WHEN is_obj THEN coalesce(json_type(v, '$.geo') = 'OBJECT', false) ELSE false END AS has_geo,

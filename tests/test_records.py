@@ -107,3 +107,25 @@ def test_only_one_whole_object_decodes(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "i int, v string")
     got = [r["t"] for r in df.select("i", decode_raw(F.col("v")).getField("text").alias("t")).orderBy("i").collect()]
     assert got == ["a"] * len(good) + [None] * len(bad)
+
+
+def test_fields_of_the_wrong_type_are_null(spark):
+    """Made-up values with one field of another JSON type than the schema's."""
+    from rivulet.functions.records import decode_processed, decode_raw
+
+    texts = {'["a"]': None, '{"a":1}': None, "[]": None, "{}": None, '"[a]"': "[a]", '"{}"': "{}", "42": "42", "true": "true", "null": None}
+    df = spark.createDataFrame([(i, '{"text":%s,"created_at":"c"}' % v) for i, v in enumerate(texts)], "i int, v string")
+    got = df.select("i", decode_raw(F.col("v")).alias("t")).orderBy("i").collect()
+    assert [r["t"]["text"] for r in got] == list(texts.values()) and {r["t"]["created_at"] for r in got} == {"c"}
+
+    instant = dt.datetime(2025, 9, 3, 14, 22, 5)
+    stamps = {'"2025-09-03T14:22:05.000Z"': instant, '"2025-09-03T16:22:05+02:00"': instant, "1378": None, "1.5e9": None,
+              '"soon"': None, '"2025-13-01T00:00:00Z"': None, '["2025-09-03"]': None}
+    df = spark.createDataFrame([(i, '{"timestamp":%s,"sentimentScore":1}' % v) for i, v in enumerate(stamps)], "i int, v string")
+    got = df.select("i", decode_processed(F.col("v")).alias("t")).orderBy("i").collect()
+    assert [r["t"]["timestamp"] for r in got] == list(stamps.values()) and {r["t"]["sentimentScore"] for r in got} == {1}
+
+    points = ['{"geo":{"type":"Point","coordinates":["NaN",1.0]}}', '{"geo":{"type":"Point","coordinates":["Infinity",1.0]}}']
+    df = spark.createDataFrame([(v,) for v in points], "v string")
+    for row in df.select(decode_raw(F.col("v")).alias("t")).collect():
+        assert row["t"]["geo"]["type"] == "Point" and not row["t"]["geo"]["coordinates"]
