@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions import geo as G
-from rivulet.functions.text import tokenize_text
+from rivulet.functions.text import lower_all, tokenize_text
 from rivulet.functions.timeutil import utc_date
-from rivulet.operators.text_model import SentimentModel
 from rivulet.sinks.store import PARTITION_COLUMN
 
 
@@ -84,16 +83,25 @@ def geo_radius(docs: DataFrame, centre_lat: float, centre_lon: float, radius_km:
     return near.where(F.col("distance_km") <= radius_km).drop("lat", "lon")
 
 
-def text_terms(docs: DataFrame, terms: Sequence[str], model: SentimentModel,
-               id_col: str = "_id") -> DataFrame:
+def words_meaning(terms: Sequence[str], forms: DataFrame) -> list[str]:
+    """Every lower-cased word whose lemma is that of a word in ``terms``, by ``(form, lemma)`` rows.
+
+    A word that is not listed as a form is its own lemma.
+    """
+    given = forms.sparkSession.createDataFrame([(t,) for t in terms], "term string")
+    words = {w for r in given.select(lower_all(tokenize_text(F.col("term")))).collect() for w in r[0] or []}
+    known = dict(forms.select("form", "lemma").where(F.col("form").isin(*words)).collect())
+    lemmas = {known.get(w, w) for w in words}
+    related = dict(forms.select("form", "lemma").where(
+        F.col("lemma").isin(*lemmas) | F.col("form").isin(*lemmas)).collect())
+    return sorted({w for w, lemma in related.items() if lemma in lemmas} | (lemmas - related.keys()))
+
+
+def text_terms(docs: DataFrame, terms: Sequence[str], forms: DataFrame) -> DataFrame:
     """Documents whose text holds any lemma of the search terms, case ignored, unranked.
 
-    Search terms go through the same tokenizer and lemma lookup as the documents; their
-    lemmas then become a literal array tested against each document's lemmas. ``id_col``
-    identifies documents when the model looks lemmas up by joins.
+    The few search terms are turned into all words that share their lemmas, so that documents
+    need no lemma lookup: their tokens are compared with those words.
     """
-    lemmas = model.lemmas_of_terms(terms)
-    tokens = docs.withColumn("__tokens", tokenize_text(F.col("text")))
-    with_lemmas = model.with_lemmas(tokens, "__tokens", "__lemmas", [id_col])
-    hit = F.arrays_overlap(F.col("__lemmas"), F.array(*[F.lit(x) for x in lemmas]).cast("array<string>"))
-    return with_lemmas.where(F.coalesce(hit, F.lit(False))).drop("__tokens", "__lemmas")
+    words = F.array(*map(F.lit, words_meaning(terms, forms))).cast("array<string>")
+    return docs.where(F.arrays_overlap(lower_all(tokenize_text(F.col("text"))), words))

@@ -209,21 +209,6 @@ class SentimentModel:
         self._require_lookup()
         return self._matches_udf(X.lower_all(tokens))
 
-    def lemmas_of_terms(self, terms: Sequence[str]) -> list[str]:
-        """Distinct lemmas of a few search terms, tokenized and lower-cased as texts are.
-
-        Tokenizing runs in a small JVM-only job; with the broadcast strategy the lookup uses
-        the dictionary already held here, otherwise the join plan.
-        """
-        df = self.spark.createDataFrame(list(enumerate(terms)), "__id int, term string").coalesce(1)
-        df = df.withColumn("__tokens", X.tokenize_text(F.col("term")))
-        if self.strategy != "join":
-            forms = self._tables.value[0]
-            rows = df.select(X.lower_all(F.col("__tokens"))).collect()
-            return sorted({forms.get(w, w) for r in rows for w in (r[0] or [])})
-        rows = self._join_lemmas(df, "__tokens", "__lemmas", ["__id"]).select("__lemmas").collect()
-        return sorted({w for r in rows for w in (r[0] or [])})
-
     # -- DataFrame API (either strategy) ----------------------------------------------
 
     def with_lemmas(self, df: DataFrame, tokens: str = "tokens", out: str = "lemmas",

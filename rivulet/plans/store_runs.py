@@ -13,6 +13,7 @@ from rivulet.operators import graph
 from rivulet.operators import hashtags as H
 from rivulet.operators import lookups as L
 from rivulet.operators import store_ops as SO
+from rivulet.operators.dictionaries import load_lemma_dictionary
 from rivulet.plans.tables import Tables
 from rivulet.plans.sql_common import LEMMA_PAIRS_CTE, PROCESSED_DECODED_CTE, TEXT_TOKENS_CTE
 from rivulet.plans.topic_runs import store_job_rows
@@ -159,8 +160,7 @@ def lookup_geo_radius(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_text(spark: SparkSession, folder: str) -> DataFrame:
     """Stored tweets mentioning a flood or a rescue in any inflection."""
     t = Tables(spark, folder)
-    docs = t.stored_tweets
-    return L.text_terms(docs, SEARCH_TERMS, t.model())
+    return L.text_terms(t.stored_tweets, SEARCH_TERMS, load_lemma_dictionary(t.lemma_lines))
 
 
 # -- the same results stated in SQL (DuckDB dialect, tables as views by name) ------------

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import text as X
 from rivulet.operators import dictionaries as D
+from rivulet.operators import lookups as L
 from rivulet.operators.text_model import SentimentModel
 
 LEMMA_LINES = [
@@ -146,8 +147,7 @@ def test_lexicon_loading_rules(spark):
                        (6, "field_count"), (7, "empty_field"), (8, "unknown_class")}
 
 
-def test_term_hits_and_text_lookup_agree_across_strategies(spark, models):
-    from rivulet.operators import lookups as L
+def test_term_hits_agree_across_strategies(spark, models):
     docs = spark.createDataFrame(
         [(f"d{i}", t) for i, (t, *_) in enumerate(SENTIMENT)] + [("x", "Floods and RESCUED pets, all clear")],
         "_id string, text string")
@@ -155,10 +155,22 @@ def test_term_hits_and_text_lookup_agree_across_strategies(spark, models):
     a = sorted(map(tuple, models["positive"].term_hits(df, "tokens", ["_id"]).collect()))
     b = sorted(map(tuple, models["join"].term_hits(df, "tokens", ["_id"]).collect()))
     assert a == b and ("all clear", 1, 1) in a and ("good", 4, 4) in a
-    found = {m: sorted(r["_id"] for r in L.text_terms(docs, ["flooding", "Rescue"], models[m]).collect())
-             for m in ("positive", "join")}
+
+
+def test_text_lookup_compares_lemmas(spark):
+    forms = spark.createDataFrame([("flooding", "flood"), ("floods", "flood"), ("left", "leave"), ("leave", "permit")],
+                                  "form string, lemma string")
+    texts = ["FLOODS here", "a flood", "flooding", "#flood", "left", "leave", "permit it", "", None, "floodgate", "help"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "_id int, text string")
+
+    def found(*terms):
+        return sorted(r["_id"] for r in L.text_terms(docs, terms, forms).collect())
+
     # "#flood" is looked up as a whole token, so it is not the lemma "flood"
-    assert found["positive"] == found["join"] == ["d1", "x"]
+    assert found("Flood") == found("floods") == [0, 1, 2]
+    # "leave" is a form of "permit", so only "left" has the lemma "leave"
+    assert found("left") == [4] and found("leave") == [5, 6]
+    assert found("Help left") == [4, 10] and found("absent") == found("") == found() == []
 
 
 def test_oversized_dictionaries_are_refused_unless_joined(spark):
