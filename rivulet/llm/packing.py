@@ -27,6 +27,7 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 PIECES_ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                           ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                           ("sequence_id", pa.int64()), ("offset", pa.int64())])
+MAX_KEPT_WORDS = 200_000  # workers outlive the job, so the words stay in memory beside later jobs
 MAX_OPEN_WINDOWS = 1024
 
 
@@ -140,7 +141,7 @@ def kept_ids(ranks: dict[bytes, int]) -> KeptWords:
 
     encode = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                special_tokens={}).encode_ordinary
-    return KeptWords(lambda part: array("I", encode(part)).tobytes())
+    return KeptWords(lambda part: array("I", encode(part)).tobytes(), MAX_KEPT_WORDS)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
