@@ -88,8 +88,6 @@ def occurrence_labelled(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     order = np.lexsort((hashes, text))
     same = np.zeros(len(hashes), bool)
     same[1:] = (hashes[order][1:] == hashes[order][:-1]) & (text[order][1:] == text[order][:-1])
-    if not same.any():
-        return hashes
     place = np.arange(len(hashes))
     first = np.maximum.accumulate(np.where(same, 0, place))
     labelled = np.empty_like(hashes)
