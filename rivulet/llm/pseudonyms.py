@@ -31,7 +31,10 @@ NUMBERS = re.compile(
     r"|(?P<address>(?<![\d.])(?:0|[1-9]\d{0,2})(?:\.(?:0|[1-9]\d{0,2})){3}(?!\d|\.\d))"
     r"|(?P<day>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])|(?<![\d./])\d\d?(?P<mark>[./])\d\d?(?P=mark)\d{4}(?![\d/]))"
     r"|(?P<social>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))"
-    r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))")
+    r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,36}(?!\d))")
+# Digits of a whole phone number, by country code, where all or nearly all numbers have the same length.
+PHONE_DIGITS = {"1": 11, "7": 11, "31": 11, "33": 11, "34": 11, "41": 11, "44": 12, "45": 10, "47": 10, "48": 11, "61": 11, "91": 12}
+CARD_DIGITS = re.compile(r"(?P<d16>4|5[1-5]|2[2-7]|35|6011|65)|(?P<d15>3[47])|(?P<d14>3[0689])")
 
 
 def permute(value: int, size: int, key: bytes, kind: str, accept: Callable[[int], bool] = lambda v: True) -> int:
@@ -92,9 +95,13 @@ def in_places(text: str, digits: str) -> str:
     return "".join(next(new) if c.isdigit() else c for c in text)
 
 
+def valid_card(digits: str) -> bool:
+    return 13 <= len(digits) <= 19 and luhn_sum(digits) % 10 == 0 and len(set(digits)) > 1
+
+
 def card(text: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", text)
-    if luhn_sum(digits) % 10 or len(set(digits)) == 1:
+    if not valid_card(digits):
         return text
     body = permute_characters(digits[:-1], key, "card")
     return in_places(text, body + str(-luhn_sum(body + "0") % 10))
@@ -196,6 +203,50 @@ def secret(text: str, key: bytes) -> str:
     return permute_characters(text, key, "secret", (HEX,) if set(text) <= set(HEX) else (LETTERS, CAPITALS, DIGITS))
 
 
+def card_ends(text: str) -> list[int]:
+    """Where a card number that begins ``text`` ends; none if one that begins later has a better claim to its digits.
+
+    A card may stand among other numbers, such as its security code. Of several valid readings, one as
+    long as its issuer's cards are goes first, then the longest. Only a number that stands alone may
+    have groups of one or two digits.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", text)]
+    usual, other = [], []
+    for i, (start, _) in enumerate(groups):
+        for n, (_, end) in enumerate(groups[i:], i):
+            digits = re.sub(r"\D", "", text[start:end])
+            if len(digits) > 19:
+                break
+            alone = i == 0 and n == len(groups) - 1
+            if valid_card(digits) and (alone or all(b - a > 2 for a, b in groups[i: n + 1])):
+                issuer = CARD_DIGITS.match(digits)
+                (usual if issuer and issuer.lastgroup == f"d{len(digits)}" else other).append((start, end))
+    first = [end for start, end in usual if start == 0]
+    longest = max((end for start, end in other if start == 0), default=0)
+    return first or [longest] * (longest > 0 and all(start >= longest for start, _ in usual))
+
+
+def phone_ends(text: str) -> list[int]:
+    """Where the phone number that begins ``text`` ends: a short number may follow it.
+
+    Where the country's numbers vary in length, one to three digits after a space are another
+    number if at least ten digits, the last four of them in one group, came before.
+    """
+    ends = [m.end() for m in re.finditer(r"\d+", text)]
+    digits = re.sub(r"\D", "", text)
+    size = next((PHONE_DIGITS[digits[:n]] for n in (1, 2) if digits[:n] in PHONE_DIGITS), 0) if text[0] == "+" else 0
+    whole = [end for end in ends if sum(c.isdigit() for c in text[:end]) == size]
+    if not whole and text[0] == "+" and (tail := re.search(r"(?<=\d{4}) \d{1,3}$", text)) and len(re.sub(r"\D", "", text[:tail.start()])) >= 10:
+        return [tail.start()]
+    return whole or [len(text)]
+
+
+def iban_ends(text: str) -> list[int]:
+    """Where an account number that begins ``text`` may end, the longest first: a short word may follow it."""
+    return [m.end() for m in re.finditer(r"[A-Z\d]+", text)][::-1]
+
+
+ENDS = {"card": card_ends, "phone": phone_ends, "iban": iban_ends}
 KINDS = {f.__name__: f for f in (card, phone, address, social, iban, day, email, secret)}
 
 
@@ -205,6 +256,23 @@ def pseudonym(kind: str, text: str, key: bytes) -> str:
     return KINDS[kind](text, key)
 
 
+def replace_numbers(text: str, key: bytes) -> tuple[str, int]:
+    """``text`` with pseudonyms for what ``NUMBERS`` finds, and how many; what isn't valid may contain or precede what is."""
+    out, done, at, found = [], 0, 0, 0
+    while match := NUMBERS.search(text, at):
+        kind = next(k for k, v in match.groupdict().items() if v is not None and k != "mark")
+        start, at = match.start(), match.start() + 1
+        for end in ENDS[kind](match[0]) if kind in ENDS else [len(match[0])]:
+            value = match[0][:end]
+            new = pseudonym(kind, value, key)
+            if new != value:
+                out += text[done:start], new
+                done = at = start + end
+                found += 1
+                break
+    return "".join(out) + text[done:], found
+
+
 def replace_private(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with all pseudonyms in place, and how many values were replaced."""
     found = 0
@@ -223,7 +291,8 @@ def replace_private(text: str, key: bytes) -> tuple[str, int]:
     if "@" in text:
         text = EMAIL.sub(replace, text)
     if re.search(r"\d", text):
-        text = NUMBERS.sub(replace, text)
+        text, numbers = replace_numbers(text, key)
+        found += numbers
     return text, found
 
 
