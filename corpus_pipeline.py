@@ -22,20 +22,32 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.where(likely_good("text") >= runs.GOOD_QUALITY)
 
 
-def stay_once(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """``docs`` without the ids of which ``judged`` (``doc_id, kept``) keeps no row."""
-    dropped = judged.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept and doc_id is not null")
-    return without_ids(docs, dropped.select("doc_id").checkpoint()).select(*docs.columns)
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key`` in the order of ``doc_id``, written so that it stays the same.
+
+    Ids may repeat or be missing, such as when a file was loaded twice. The text's hash spreads the
+    rows of one id over several tasks.
+    """
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return materialize(ordered.withColumn("row_key", F.monotonically_increasing_id()), docs.sparkSession, "keyed")
+
+
+def stay_once(keyed: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` that ``judged`` (``doc_id``, which holds the row's key, and ``kept``) keeps."""
+    dropped = judged.where("not kept").select(F.col("doc_id").alias("row_key")).checkpoint()
+    return without_ids(keyed, dropped, "row_key").drop("row_key")
 
 
 def exact_copies_dropped(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that is equal but for white space."""
-    return stay_once(docs, exact_dedup.duplicate_groups(docs))
+    keyed = with_row_key(docs)
+    return stay_once(keyed, exact_dedup.duplicate_groups(keyed, "row_key")).select(*docs.columns)
 
 
 def near_copies_dropped(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
-    return stay_once(docs, near_dedup.near_duplicates(docs))
+    keyed = with_row_key(docs)
+    return stay_once(keyed, near_dedup.near_duplicates(keyed, "row_key")).select(*docs.columns)
 
 
 def private_data_replaced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
