@@ -3,7 +3,8 @@
 A text is the sequence of its five-word shingles, each labelled with how often it came before. A
 sketch keeps the few shingles that one hash function ranks lowest, in the order in which they
 stand in the text, so two texts share it only if they hold the same shingles in the same order.
-Texts that share one of several sketches are candidates. Candidates are compared with all others
+Texts that share one of several sketches are candidates; so are texts of few shingles that are equal
+but for one on either side. Candidates are compared with all others
 of their connected group, in blocks of bounded size: those that share enough shingles are aligned,
 and linked if the aligned shingles are a large enough part of all. A class of near duplicates is a
 connected component of these links.
@@ -27,6 +28,7 @@ from rivulet.llm.unigram_counts import slices
 from rivulet.operators.graph import connected_components
 
 SKETCHES, KEPT = 16, 4
+FEW_SHINGLES = range(4, 12)  # fewer are similar only if equal
 SLICE_CHARS = 1_500_000
 BLOCK_TEXTS, BLOCK_WORDS = 128, 500_000
 SIMILARITY = 0.8
@@ -56,6 +58,12 @@ def order_sketches(labelled: np.ndarray, counts: np.ndarray, sketches: int = SKE
     return out
 
 
+def all_but_one(labelled: np.ndarray) -> np.ndarray:
+    """Hashes of a text's set of shingles, whole and with each one left out."""
+    total = labelled.sum(dtype=np.uint64)
+    return words.mix(np.append(total - labelled, total))
+
+
 def sketch_texts(docs: DataFrame, sketches: int = SKETCHES, kept: int = KEPT) -> DataFrame:
     """``doc_id, content, n_words, sketches`` for each row of ``doc_id, text``; content is equal for the same words."""
 
@@ -65,11 +73,15 @@ def sketch_texts(docs: DataFrame, sketches: int = SKETCHES, kept: int = KEPT) ->
             for texts in slices([text or "" for text in batch[1].to_pylist()], SLICE_CHARS):
                 hashes, counts = words.word_hashes(texts)
                 shingles, sizes = words.shingles(hashes, counts)
-                found = iter(order_sketches(words.occurrence_labelled(shingles, sizes), sizes, sketches, kept).view(np.int64))
+                labelled, shingle_ends = words.occurrence_labelled(shingles, sizes), np.cumsum(sizes)
+                found = iter(order_sketches(labelled, sizes, sketches, kept).view(np.int64))
                 ends = np.cumsum(counts)
                 contents = [blake2b(hashes[end - n: end].tobytes(), digest_size=16).digest()
                             for n, end in zip(counts, ends, strict=True)]
                 rows = [next(found) if size else [] for size in sizes]
+                for i in np.flatnonzero(np.isin(sizes, FEW_SHINGLES)):
+                    end = shingle_ends[i]
+                    rows[i] = np.append(rows[i], all_but_one(labelled[end - sizes[i]: end]).view(np.int64))
                 yield pa.record_batch([batch[0].slice(at, len(texts)), pa.array(contents, pa.binary()), pa.array(counts, pa.int64()),
                                        pa.array(rows, pa.list_(pa.int64()))], ["doc_id", "content", "n_words", "sketches"])
                 at += len(texts)
