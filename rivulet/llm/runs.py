@@ -8,12 +8,13 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import (byte_bpe, chat_format, exact_dedup, near_dedup, packing, passages,
-                         pseudonyms, quality, unigram_counts, vector_search)
+                         pseudonyms, quality, simhash, unigram_counts, vector_search, whitening)
 
 GOOD_QUALITY = 0.7
 
@@ -130,3 +131,33 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet").where(vector_search.usable(F.col("embedding")))
     vectors = rows.select("vec_id", steps.alias("vector"))
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the first document that it is linked to by close ones."""
+    return simhash.similar_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def whitened_components(embeddings: DataFrame) -> DataFrame:
+    """``vec_id, component, n, deviation, whitened, explained, identity_error``: a row per vector and component.
+
+    ``embedding`` holds whole numbers. Components are numbered from 1; ``explained`` is their part of the
+    whole variance, null if there is none. ``deviation`` is n² times the vector's squared distance from the
+    mean, exact; null if it doesn't fit a long. ``identity_error`` tells how far the covariance of the result
+    is from the identity. Vectors that are null or hold null or non-finite numbers take no part.
+    """
+    vectors = embeddings.where(vector_search.usable(F.col("embedding"))).select(
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+    model = whitening.fit(vectors)
+    found = whitening.whiten(vectors, model).checkpoint()
+    kept = model.values[: whitening.COMPONENTS]
+    spread = whitening.covariance(found.select(F.col("whitened").alias("vector")), len(kept))[2]
+    error = float(np.abs(spread - np.eye(len(kept))).max(initial=0))
+    explained = F.array(*(F.lit(float(value / model.trace) if model.trace > 0 else None).cast("double") for value in kept))
+    away = F.zip_with("vector", F.array(*(F.lit(float(total)) for total in model.sums)),
+                      lambda x, total: (F.coalesce(x, F.lit(0.0)) * model.n - total).cast("decimal(19,0)"))
+    deviation = F.aggregate(away, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    return found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened", F.get(explained, "place").alias("explained"),
+        F.lit(error).alias("identity_error"))
