@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable
 from datetime import date
 from functools import lru_cache
-from hashlib import blake2b
+from hashlib import blake2b, shake_256
 from math import prod
 
 import pandas as pd
@@ -23,7 +23,7 @@ ROUNDS = 8
 LETTERS, CAPITALS, DIGITS, HEX = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "0123456789abcdef"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
-EMAIL = re.compile(r"(?P<email>[\w.%+-]+@(?:[\w-]+\.)+[^\W\d_]{2,})")
+MAIL_DOMAIN = re.compile(r"(?:[\w-]+\.)+[^\W\d_]{2,}")
 SECRET = re.compile(r"""(?i)\b(?:token|secret|password|passwd|api[_-]?key)\b["']?\s*[=:]\s*["']?(?P<secret>[\w+/.-]{8,})""")
 NUMBERS = re.compile(
     r"(?P<phone>\+\d[\d ().-]{6,18}\d(?!\d)|(?<![\w.-])\(?\d{3}\)?[ -]\d{3}-\d{4}(?![\w-]))"
@@ -38,7 +38,7 @@ CARD_DIGITS = re.compile(r"(?P<d16>4|5[1-5]|2[2-7]|35|6011|65)|(?P<d15>3[47])|(?
 
 
 def permute(value: int, size: int, key: bytes, kind: str, accept: Callable[[int], bool] = lambda v: True) -> int:
-    """Another accepted number below ``size``, by a permutation of the accepted ones without fixed points.
+    """Another accepted number below ``size`` (at most 2^1000), by a permutation of the accepted ones without fixed points.
 
     A Feistel network permutes the numbers of ``2 * half`` bits; results outside the range are
     permuted again. The value is taken to its permuted place, one step on, and back: so all
@@ -48,9 +48,7 @@ def permute(value: int, size: int, key: bytes, kind: str, accept: Callable[[int]
     mask = (1 << half) - 1
 
     def mix(side: int, n: int) -> int:
-        said = f"{kind} {size} {n} {side}".encode()
-        wide = b"".join(blake2b(said + b" %d" % part, key=key, digest_size=64).digest() for part in range(half // 512 + 1))
-        return int.from_bytes(wide) & mask
+        return int.from_bytes(blake2b(f"{kind} {size} {n} {side}".encode(), key=key, digest_size=64).digest()) & mask
 
     def feistel(x: int, rounds: range) -> int:
         while True:
@@ -68,20 +66,31 @@ def permute(value: int, size: int, key: bytes, kind: str, accept: Callable[[int]
 
 
 def permute_characters(text: str, key: bytes, kind: str, alphabets: tuple[str, ...] = (LETTERS, CAPITALS, DIGITS)) -> str:
-    """``text`` with each character replaced by one of its own alphabet; others stay."""
-    places = [next((a for a in alphabets if c in a), "") for c in text]
-    value, size = 0, 1
-    for c, alphabet in zip(text, places, strict=True):
-        if alphabet:
-            value, size = value * len(alphabet) + alphabet.index(c), size * len(alphabet)
-    if size < 2:
+    """``text`` with each character replaced by one of its own alphabet; others stay.
+
+    A Feistel network on the two halves of the characters, each moved within its alphabet by a stream that depends
+    on the other half: the time grows with the length. One step on at the permuted place, and back, as in ``permute``.
+    """
+    held = [(i, alphabet) for i, c in enumerate(text) for alphabet in alphabets if c in alphabet]
+    if not held:
         return text
-    value = permute(value, size, key, kind)
+    middle = len(held) // 2
+    sizes = [[len(alphabet) for _, alphabet in part] for part in (held[:middle], held[middle:])]
+    sides = [bytes(alphabet.index(text[i]) for i, alphabet in part) for part in (held[:middle], held[middle:])]
+    said = key + f"{kind} ".encode() + bytes(sizes[0]) + b" " + bytes(sizes[1])
+
+    def turn(rounds: range, sign: int) -> None:
+        for n in rounds:
+            one = n % 2
+            stream = memoryview(shake_256(said + bytes([n]) + sides[1 - one]).digest(2 * len(sides[one]))).cast("H")
+            sides[one] = bytes((value + sign * move) % size for value, move, size in zip(sides[one], stream, sizes[one], strict=True))
+
+    turn(range(ROUNDS), 1)
+    sides[1] = bytes([(sides[1][0] + 1) % sizes[1][0]]) + sides[1][1:]
+    turn(range(ROUNDS - 1, -1, -1), -1)
     out = list(text)
-    for i in range(len(text) - 1, -1, -1):
-        if places[i]:
-            value, k = divmod(value, len(places[i]))
-            out[i] = places[i][k]
+    for (i, alphabet), value in zip(held, sides[0] + sides[1], strict=True):
+        out[i] = alphabet[value]
     return "".join(out)
 
 
@@ -211,14 +220,19 @@ def card_ends(text: str) -> list[int]:
     have groups of one or two digits.
     """
     groups = [m.span() for m in re.finditer(r"\d+", text)]
+    fits = sum(end - start for start, end in groups) <= 19
     usual, other = [], []
     for i, (start, _) in enumerate(groups):
-        for n, (_, end) in enumerate(groups[i:], i):
-            digits = re.sub(r"\D", "", text[start:end])
-            if len(digits) > 19:
+        if i and not usual and not other:
+            return []
+        digits, whole = "", True
+        for n, (begin, end) in enumerate(groups[i:], i):
+            digits += text[begin:end]
+            whole &= end - begin > 2
+            if len(digits) > 19 or not whole and not (fits and i == 0):
                 break
             alone = i == 0 and n == len(groups) - 1
-            if valid_card(digits) and (alone or all(b - a > 2 for a, b in groups[i: n + 1])):
+            if (whole or alone) and valid_card(digits):
                 issuer = CARD_DIGITS.match(digits)
                 (usual if issuer and issuer.lastgroup == f"d{len(digits)}" else other).append((start, end))
     first = [end for start, end in usual if start == 0]
@@ -251,11 +265,15 @@ KINDS = {f.__name__: f for f in (card, phone, address, social, iban, day, email,
 
 
 @lru_cache(100_000)
-def pseudonym(kind: str, text: str, key: bytes) -> str:
-    """What stands for ``text`` of this kind; ``text`` itself if it isn't valid."""
+def kept_pseudonym(kind: str, text: str, key: bytes) -> str:
     return KINDS[kind](text, key)
 
 
+def pseudonym(kind: str, text: str, key: bytes) -> str:
+    """What stands for ``text`` of this kind; ``text`` itself if it isn't valid. Long ones aren't kept for the next time."""
+    return (kept_pseudonym if len(text) <= 200 else kept_pseudonym.__wrapped__)(kind, text, key)
+
+
 def replace_numbers(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with pseudonyms for what ``NUMBERS`` finds, and how many; what isn't valid may contain or precede what is."""
     out, done, at, found = [], 0, 0, 0
@@ -273,6 +291,23 @@ def replace_numbers(text: str, key: bytes) -> tuple[str, int]:
     return "".join(out) + text[done:], found
 
 
+def replace_emails(text: str, key: bytes) -> tuple[str, int]:
+    """``text`` with pseudonyms for e-mail names, and how many. Names are read from the ``@`` to the left."""
+    out, done, found = [], 0, 0
+    at = text.find("@")
+    while at >= 0:
+        start, domain = at, MAIL_DOMAIN.match(text, at + 1)
+        while domain and start > done and (text[start - 1].isalnum() or text[start - 1] in "_.%+-"):
+            start -= 1
+        if start < at:
+            value = text[start: domain.end()]
+            new = pseudonym("email", value, key)
+            out += text[done:start], new
+            done, found = domain.end(), found + (new != value)
+        at = text.find("@", max(at + 1, done))
+    return "".join(out) + text[done:], found
+
+
 def replace_private(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with all pseudonyms in place, and how many values were replaced."""
     found = 0
@@ -289,7 +324,8 @@ def replace_private(text: str, key: bytes) -> tuple[str, int]:
     if "=" in text or ":" in text:
         text = SECRET.sub(replace, text)
     if "@" in text:
-        text = EMAIL.sub(replace, text)
+        text, names = replace_emails(text, key)
+        found += names
     if re.search(r"\d", text):
         text, numbers = replace_numbers(text, key)
         found += numbers
@@ -311,7 +347,7 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", count_col
         return pd.DataFrame([(None, 0) if text is None else replace_private(text, secret_key) for text in texts],
                             columns=["text", "found"])
 
-    names = [f"`{c}`" for c in docs.columns]
-    marked = docs.select(*names, replaced(F.col(text_column)).alias("_replaced"))
-    counted = [] if count_column is None else [F.col("_replaced.found").alias(count_column)]
-    return marked.select(*(F.col("_replaced.text").alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns), *counted)
+    new = "_".join([*docs.columns, "replaced"])  # no column has this name
+    marked = docs.select(*(F.col(f"`{c}`") for c in docs.columns), replaced(F.col(f"`{text_column}`")).alias(new))
+    counted = [] if count_column is None else [F.col(f"`{new}`.found").alias(count_column)]
+    return marked.select(*(F.col(f"`{new}`.text").alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns), *counted)

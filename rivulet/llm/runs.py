@@ -6,6 +6,7 @@ Vocabularies are read from the folder in ``TOKENIZER_DIR`` unless another is giv
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 
 import numpy as np
@@ -95,7 +96,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonym_key() -> str:
-    """The key in ``PSEUDONYM_KEY``; without one, a key that is public and protects nothing."""
+    """The key in ``PSEUDONYM_KEY``; without one, a key that is public and protects nothing, with a warning."""
+    if "PSEUDONYM_KEY" not in os.environ:
+        logging.getLogger(__name__).warning("PSEUDONYM_KEY is not set: anyone can undo these pseudonyms")
     return os.environ.get("PSEUDONYM_KEY", "public")
 
 
