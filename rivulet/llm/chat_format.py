@@ -78,9 +78,10 @@ def format_turns(turns: list[tuple[str, str]], tokenizer, learn_role: str = "ass
         at += len(head) + len(body) + len(END)
     rendered = "".join(parts)
     encoded = tokenizer.encode(rendered, add_special_tokens=False)
-    starts = [start for start, _ in encoded.offsets]
+    offsets = encoded.offsets  # a new list each time it is read
+    starts = [start for start, _ in offsets]
     loss = [(bisect_left(starts, start), bisect_left(starts, end)) for start, end in spans]
-    covered = [(encoded.offsets[first][0], encoded.offsets[past - 1][1]) for first, past in loss]
+    covered = [(offsets[first][0], offsets[past - 1][1]) for first, past in loss]
     return Formatted(rendered, encoded.ids, loss, covered)
 
 
