@@ -1,8 +1,7 @@
 """A quality classifier on subword embeddings: hashed word and character n-gram vectors.
 
 A text is the average of the vectors of its words and of all runs of three and four bytes, white
-space and punctuation included; a word that repeats the one before it has one more vector, the same
-for all words. A softmax over the average gives the class. Vectors and output
+space and punctuation included. A softmax over the average gives the class. Vectors and output
 weights are learned together by stochastic gradient descent. For two classes the score depends
 only on each vector's projection on the difference of the output weights, so scoring needs one
 number per vector, and whole texts are scored at the speed of a table lookup.
@@ -28,7 +27,6 @@ EPOCHS = 6
 MAX_EXAMPLES = 2_000
 SLICE_CHARS = 1_000_000
 GRAMS = (3, 4)
-AGAIN = 0  # bucket of the vector for a repeated word
 
 
 class Model(NamedTuple):
@@ -42,9 +40,6 @@ def features(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets of the features of every text, and their number in each text, for one kind after another."""
     hashes, n_words = words.word_hashes(texts)
     yield (hashes >> np.uint64(20)).astype(np.int64) % BUCKETS, n_words
-    text = np.repeat(np.arange(len(texts)), n_words)
-    again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1]))
-    yield np.full(len(again), AGAIN), np.bincount(text[again], minlength=len(texts))
     encoded = [text.encode("utf-8", "replace") for text in texts]
     gap = max(GRAMS) - 1
     data = np.frombuffer(bytes(gap).join(encoded) + bytes(gap), np.uint8).astype(np.uint32)
