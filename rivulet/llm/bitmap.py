@@ -29,11 +29,12 @@ def mark_known(rows: DataFrame, known: Column, bitmap: DataFrame, bits: int = BI
 
 
 def without_ids(rows: DataFrame, dropped: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``rows`` but for those whose id is in ``dropped``; rows without an id stay.
+    """``rows`` but for those whose id is in the only column of ``dropped``; rows without an id stay.
 
-    Only rows that the bitmap marks are shuffled for the join, so the cost follows what is dropped.
+    Only rows that the bitmap marks are shuffled for the join, so the cost follows what is dropped. The
+    columns of ``rows`` may have any names.
     """
-    known = F.xxhash64(id_column)
-    marked = mark_known(rows, known, bitmap_of(dropped.select(known.alias("hash"))))
-    return marked.where("not marked").drop("marked").unionByName(
-        marked.where("marked").drop("marked").join(dropped, id_column, "left_anti"))
+    gone = dropped.toDF("id")
+    whole = rows.select(F.col(id_column).alias("id"), F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"))
+    marked = mark_known(whole, F.xxhash64("id"), bitmap_of(gone.select(F.xxhash64("id").alias("hash"))))
+    return marked.where("not marked").select("row.*").unionByName(marked.where("marked").join(gone, "id", "left_anti").select("row.*"))

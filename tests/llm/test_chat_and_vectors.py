@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 from rivulet.llm import chat_format, runs, vector_search
 
@@ -30,6 +31,15 @@ def test_conversations_read_back(spark):
     assert chat_format.format_conversations(turns.limit(0), path).count() == 0
 
 
+def test_many_turns_take_no_long_time(spark):
+    tokenizer = chat_format.chat_tokenizer(open(runs.tokenizer_path("byte_bpe_50k.json"), encoding="utf-8").read())
+    turns = [("assistant" if i % 2 else "user", f"Made-up answer number {i}, with a few more words in it.") for i in range(800)]
+    started = time.perf_counter()
+    formatted = chat_format.format_turns(turns, tokenizer)
+    assert time.perf_counter() - started < 0.5
+    assert chat_format.read_turns(formatted.text) == turns
+
+
 def test_escaping_is_reversible():
     rng = random.Random(2)
     for _ in range(3000):
