@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept, and the folder of the tables. All but
-the last return the columns of ``documents``.
+the last return the columns that they got, ``doc_id`` and ``text`` and any others. Ids may repeat or be missing. A null
+text counts as an empty one; of all empty texts one stays.
 """
 
 from __future__ import annotations
@@ -23,31 +24,31 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_key`` in the order of ``doc_id``, written so that it stays the same.
+    """``row_key, text, document``: a unique key for each row, written so that it stays the same.
 
-    Ids may repeat or be missing, such as when a file was loaded twice. The text's hash spreads the
-    rows of one id over several tasks.
+    Ids may repeat or be missing, such as when a file was loaded twice. All columns are in ``document``,
+    so that they may have any names.
     """
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return materialize(ordered.withColumn("row_key", F.monotonically_increasing_id()), docs.sparkSession, "keyed")
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    keyed = docs.select(F.monotonically_increasing_id().alias("row_key"), whole.alias("document"))
+    return materialize(keyed, docs.sparkSession, "keyed").select("row_key", "document.text", "document")
 
 
 def stay_once(keyed: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows of ``keyed`` that ``judged`` (``doc_id``, which holds the row's key, and ``kept``) keeps."""
-    dropped = judged.where("not kept").select(F.col("doc_id").alias("row_key")).checkpoint()
-    return without_ids(keyed, dropped, "row_key").drop("row_key")
+    """The documents of ``keyed`` that ``judged`` (``doc_id``, which holds the row's key, and ``kept``) keeps."""
+    return without_ids(keyed.drop("text"), judged.where("not kept").select("doc_id").checkpoint(), "row_key").select("document.*")
 
 
 def exact_copies_dropped(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that is equal but for white space."""
     keyed = with_row_key(docs)
-    return stay_once(keyed, exact_dedup.duplicate_groups(keyed, "row_key")).select(*docs.columns)
+    return stay_once(keyed, exact_dedup.duplicate_groups(keyed, "row_key"))
 
 
 def near_copies_dropped(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
     keyed = with_row_key(docs)
-    return stay_once(keyed, near_dedup.near_duplicates(keyed, "row_key")).select(*docs.columns)
+    return stay_once(keyed, near_dedup.near_duplicates(keyed, "row_key"))
 
 
 def private_data_replaced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
