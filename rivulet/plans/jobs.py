@@ -25,12 +25,12 @@ from rivulet.operators.quality import quarantine, without_deleted
 from rivulet.operators.records import MESSAGE_ID, decode_records, encode_key_value, filter_by_key
 from rivulet.operators.text_model import SentimentModel
 from rivulet.operators.tweets import enrich_tweets, filter_geo, route_key
-from rivulet.plans.store_maintenance import replace_all
-from rivulet.sinks.store import with_event_date, write_batch_once
+from rivulet.sinks.store import batch_appender, replace_all, replace_dates, with_event_date
 from rivulet.sinks.topics import DEFAULT_TRIGGER, start_topic_writer, write_topic
 from rivulet.sources.files import number_lines, read_text_lines
 from rivulet.sources.topics import read_offset_range, read_topic
 from rivulet.streaming.sinks import in_small_batches, start_batch_log
+from rivulet.streaming.stateful import once_within
 
 # -- stage one --------------------------------------------------------------------------
 
@@ -147,23 +147,25 @@ def start_store_job(spark: SparkSession, processed_location: str, store_path: st
                     bootstrap_servers: str | None = None, keep: Sequence[str] = MESSAGE_ID,
                     max_records_per_trigger: int | None = None,
                     trigger: str | None = DEFAULT_TRIGGER, store_format: str | None = None,
-                    store_options: dict | None = None) -> StreamingQuery:
+                    store_options: dict | None = None, resent_within: str | None = None) -> StreamingQuery:
     """Stage three as a running query appending to the store, partitioned by UTC date.
 
-    Every batch is added once, also when a restart from the checkpoint repeats it.
+    Every batch is added once, also when a restart from the checkpoint repeats it. ``keep`` names the source message.
     ``store_format`` and ``store_options`` send the rows to another streaming sink instead, such as a
-    document-store connector: the five tweet columns, after those in ``keep``.
+    document-store connector: exactly the five tweet columns.
+    ``resent_within`` (such as ``1 hour``) stores a message once if it is sent again, byte for byte, within
+    that time of the first: stage two delivers at least once on Kafka. Without it repeats are kept.
     """
     src = read_topic(spark, processed_location, topic=processed_topic,
                      bootstrap_servers=bootstrap_servers, streaming=True,
                      max_records_per_trigger=max_records_per_trigger, spool=f"{checkpoint}/spool")
+    if resent_within:
+        src = once_within(src, resent_within)
     rows = store_rows(src, keep)
     if store_format:
-        writer = rows.drop("event_date").writeStream.format(store_format).options(**store_options or {})
+        writer = rows.select(*schemas.PROCESSED_COLUMNS).writeStream.format(store_format).options(**store_options or {})
     else:
-        # The stream's batches count from zero per checkpoint, which therefore names them.
-        writer = rows.writeStream.foreachBatch(
-            lambda batch, batch_id: write_batch_once(batch, store_path, f"{checkpoint}#{batch_id}"))
+        writer = rows.writeStream.foreachBatch(batch_appender(store_path, keep))
     writer = writer.outputMode("append").option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=trigger) if trigger else writer).start()
 
@@ -171,16 +173,16 @@ def start_store_job(spark: SparkSession, processed_location: str, store_path: st
 def backfill_store(spark: SparkSession, processed_location: str, store_path: str, *,
                    processed_topic: str = schemas.PROCESSED_TOPIC,
                    bootstrap_servers: str | None = None) -> None:
-    """Rebuild the store from the whole processed topic in one batch run, in place of what it held."""
+    """Rebuild the store from the whole processed topic in one batch run; dates without messages there stay."""
     src = read_topic(spark, processed_location, topic=processed_topic,
                      bootstrap_servers=bootstrap_servers)
-    replace_all(spark, store_path, store_rows(src), schemas.SOURCED_TWEET)
+    replace_dates(store_rows(src), store_path)
 
 
 def store_without_deleted(spark: SparkSession, raw: DataFrame, store_path: str, model: SentimentModel) -> None:
     """Rebuild the store from raw messages without the tweets that deletion notices name."""
     tweets = enrich_tweets(without_deleted(raw), model, MESSAGE_ID)
-    replace_all(spark, store_path, filter_geo(tweets), schemas.SOURCED_TWEET)
+    replace_all(filter_geo(tweets), store_path)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

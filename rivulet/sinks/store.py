@@ -3,32 +3,28 @@
 Nested values stay nested: ``geo`` is a struct and ``hashtags`` an array, with null and
 empty kept distinct. Rows without a timestamp have a null ``event_date``.
 
-A store folder holds two parquet tables. ``tweets`` has the rows, each write in a ``part`` of
-its own. ``changes`` has one small file per write, added once the rows are complete: it names the
-new part, and the dates of older parts that it replaces. Readers see parts that ``changes`` names
-and leave out what was replaced, so a write shows at once and whole or not at all, a failed one
-never shows, and appends that run during a rewrite are kept. Files are never deleted: a reader
-that started earlier can finish. Copy a store with :func:`read_store` and :func:`write_store` to
-drop what was replaced.
+A store is one folder, written with Spark's own partitioned writes and readable by anything that
+reads parquet. Appending adds files; replacing dates puts new files in the place of the old ones of these
+dates and leaves all others. A reader or an append that meets a date while it is replaced may
+fail or be lost, so stop stage three while a job rewrites dates that still receive tweets.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.timeutil import utc_date
 
 PARTITION_COLUMN = "event_date"
-PART_COLUMN = "part"
 
-#: A new part (``replaced`` null), or a part that it replaces for one date. ``batch`` names the
-#: stream batch that wrote it.
-CHANGE = "part string, batch string, event_date date, replaced string"
+#: Folder name that stands for a null date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def with_event_date(df: DataFrame, timestamp: str = "timestamp") -> DataFrame:
@@ -46,43 +42,69 @@ def read_or_empty(spark: SparkSession, path: str, schema, **options) -> DataFram
         return spark.createDataFrame([], schema)
 
 
-def read_parts(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:
-    """The store's rows with ``event_date`` and the ``part`` that holds them."""
-    changes = read_or_empty(spark, f"{path}/changes", CHANGE)
-    complete = changes.where("replaced is null").select(PART_COLUMN)
-    gone = changes.where("replaced is not null").select(F.col(PARTITION_COLUMN).alias("__date"), "replaced")
-    schema = T.StructType([*row_schema.fields, T.StructField(PARTITION_COLUMN, T.DateType()),
-                           T.StructField(PART_COLUMN, T.StringType())])
-    rows = read_or_empty(spark, f"{path}/tweets", schema).join(complete, PART_COLUMN, "left_semi")
-    replaced = (F.col(PART_COLUMN) == F.col("replaced")) & F.col(PARTITION_COLUMN).eqNullSafe(F.col("__date"))
-    return rows.join(gone, replaced, "left_anti").select(*schema.fieldNames())
-
-
 def read_store(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:
     """Read the store with a fixed schema; a filter on ``event_date`` skips other dates."""
-    return read_parts(spark, path, row_schema).drop(PART_COLUMN)
+    return read_or_empty(spark, path, T.StructType([*row_schema.fields, T.StructField(PARTITION_COLUMN, T.DateType())]))
 
 
-def write_store(df: DataFrame, path: str, *, replaced: DataFrame | None = None, batch: str | None = None) -> None:
-    """Add rows to the store, in place of the ``event_date, part`` pairs in ``replaced``.
+def on_dates(dates: Iterable[dt.date | None]) -> Column:
+    """Whether a row is of one of these dates; None stands for rows without one."""
+    dates = set(dates)
+    known = F.col(PARTITION_COLUMN).isin([F.lit(d) for d in dates if d is not None])
+    return F.coalesce(known, F.lit(None in dates))
 
-    Rows are gathered by date, and a busy date is split over several tasks, so that each date
-    gets few files of a good size. ``replaced`` must not change while the rows are written.
-    """
-    part = uuid.uuid4().hex
+
+def dates_of(rows: DataFrame) -> set[dt.date | None]:
+    """The dates of the rows: as many as there are days, whatever the number of rows."""
+    return {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}
+
+
+def _writer(df: DataFrame, mode: str, overwrite: str = "dynamic"):
+    # Rows are gathered by date, and a busy date is split over several tasks: few files of a good size.
     df = df if PARTITION_COLUMN in df.columns else with_event_date(df)
-    (df.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN)
-     .parquet(f"{path}/tweets/{PART_COLUMN}={part}"))
-    change = df.sparkSession.createDataFrame([(part, batch, None, None)], CHANGE)
-    if replaced is not None:
-        change = change.unionByName(replaced.select(
-            F.lit(part).alias("part"), F.lit(batch).cast("string").alias("batch"), PARTITION_COLUMN,
-            F.col(PART_COLUMN).alias("replaced")))
-    # One file, so that the whole change shows at once.
-    change.coalesce(1).write.mode("append").parquet(f"{path}/changes")
-
-
-def write_batch_once(df: DataFrame, path: str, batch: str) -> None:
-    """Add the rows of a stream's batch, unless a run before a restart has already done so."""
-    if read_or_empty(df.sparkSession, f"{path}/changes", CHANGE).where(F.col("batch") == batch).isEmpty():
-        write_store(df, path, batch=batch)
+    return (df.hint("rebalance", PARTITION_COLUMN).write.mode(mode).option("partitionOverwriteMode", overwrite)
+            .partitionBy(PARTITION_COLUMN))
+
+
+def write_store(df: DataFrame, path: str) -> None:
+    """Add rows to the store."""
+    _writer(df, "append").parquet(path)
+
+
+def replace_dates(df: DataFrame, path: str) -> None:
+    """Put the rows in the place of all that the store holds of their dates. They may come from the store."""
+    _writer(df, "overwrite").parquet(path)
+
+
+def replace_all(df: DataFrame, path: str) -> None:
+    """Put the rows in the place of everything in the store. They must not come from the store."""
+    _writer(df, "overwrite", "static").parquet(path)
+
+
+def clear_date(spark: SparkSession, path: str, row_schema: T.StructType, date: dt.date | None) -> None:
+    """Leave no row of this date: replacing dates only touches those that have new rows."""
+    spark.createDataFrame([], row_schema).write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={date or NO_DATE}")
+
+
+def not_stored(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` no stored row of the same dates has, with their dates."""
+    rows = rows if PARTITION_COLUMN in rows.columns else with_event_date(rows)
+    fields = T.StructType([rows.schema[k] for k in keys])
+    stored = read_store(rows.sparkSession, path, fields).where(on_dates(dates_of(rows)))
+    return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+
+
+def batch_appender(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds each batch once.
+
+    Only the first batch after a start can be one that an earlier run wrote, wholly or in part, before it could
+    note that in the checkpoint. What is stored of it, by the ``keys`` of the source message, is left out.
+    """
+    started = False
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        nonlocal started
+        write_store(batch if started else not_stored(batch, path, keys), path)
+        started = True
+
+    return append

@@ -35,7 +35,10 @@ def parser() -> argparse.ArgumentParser:
     enrich = stages.add_parser("enrich", parents=[shared], help="enrich raw tweets into the processed topic")
     enrich.add_argument("--lemmas", required=True, help="lemma dictionary file")
     enrich.add_argument("--lexicon", required=True, help="sentiment lexicon file")
-    stages.add_parser("store", parents=[shared], help="append geo tweets to the store")
+    store = stages.add_parser("store", parents=[shared], help="append geo tweets to the store")
+    store.add_argument("--store-format", help="streaming sink to write to instead, such as mongodb; the target is not used then")
+    store.add_argument("--store-option", action="append", default=[], metavar="NAME=VALUE", help="option of that sink; may be repeated")
+    store.add_argument("--resent-within", help="store a message once that is sent again within this time, such as '1 hour'")
     return top
 
 
@@ -52,7 +55,9 @@ def start(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
                                      processed_topic=args.processed_topic, max_records_per_trigger=args.max_records,
                                      **brokers)
     return jobs.start_store_job(spark, args.source, args.target, args.checkpoint, max_records_per_trigger=args.max_records,
-                                processed_topic=args.processed_topic, **brokers)
+                                processed_topic=args.processed_topic, store_format=args.store_format,
+                                store_options=dict(option.split("=", 1) for option in args.store_option),
+                                resent_within=args.resent_within, **brokers)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -3,18 +3,20 @@
 import datetime as dt
 import os
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet import schemas
+from rivulet import schemas, start
 from rivulet.plans import jobs
 from rivulet.plans import store_maintenance as SM
 from rivulet.plans import store_runs, stream_runs, topic_runs
 from rivulet.plans.tables import Tables
 from rivulet.operators import lookups as L
 from rivulet.operators.geo_reports import incidents
-from rivulet.sinks.store import read_parts, read_store, write_batch_once, write_store
-from tests.helpers import fresh
+from rivulet.sinks.store import batch_appender, read_store, write_store
+from tests.helpers import fresh, write_topic_files
 
 ROW = schemas.SOURCED_TWEET
 
@@ -24,7 +26,7 @@ def rows(df, cols=None):
 
 
 def files_under(path):
-    return [f for _, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")]
+    return [os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")]
 
 
 @pytest.fixture()
@@ -87,11 +89,9 @@ def write_in_parts(docs, store, n=4):
         write_store(part, store)
 
 
-def latest_files(spark, store):
-    """Number of files per date folder of the newest part."""
-    part = spark.read.parquet(f"{store}/changes").where("replaced is not null").first()["part"]
-    root = f"{store}/tweets/part={part}"
-    return {d: len(files_under(f"{root}/{d}")) for d in os.listdir(root) if d.startswith("event_date=")}
+def files_per_date(store):
+    """Number of files per date folder."""
+    return {d: len(files_under(f"{store}/{d}")) for d in os.listdir(store) if d.startswith("event_date=")}
 
 
 def test_compaction_keeps_rows_and_reduces_files(spark, small, scratch):
@@ -100,7 +100,7 @@ def test_compaction_keeps_rows_and_reduces_files(spark, small, scratch):
     want = rows(read_store(spark, store, schemas.STORED_TWEET))
     SM.compact(spark, store, schemas.STORED_TWEET)
     assert rows(read_store(spark, store, schemas.STORED_TWEET)) == want
-    assert set(latest_files(spark, store).values()) == {1}
+    assert set(files_per_date(store).values()) == {1}
 
 
 def test_time_lookup_prunes_date_partitions(spark, small, scratch):
@@ -117,10 +117,11 @@ def test_time_lookup_prunes_date_partitions(spark, small, scratch):
 def test_compaction_of_chosen_dates_leaves_others(spark, small, scratch):
     store = fresh(scratch, "store")
     write_in_parts(Tables(spark, small).stored_tweets, store)
-    want = rows(read_store(spark, store, schemas.STORED_TWEET))
+    want, before = rows(read_store(spark, store, schemas.STORED_TWEET)), files_per_date(store)
     SM.compact(spark, store, schemas.STORED_TWEET, dates=[dt.date(2025, 9, 3)], include_null_date=False)
     assert rows(read_store(spark, store, schemas.STORED_TWEET)) == want
-    assert latest_files(spark, store) == {"event_date=2025-09-03": 1}
+    assert before["event_date=2025-09-03"] > 1
+    assert files_per_date(store) == before | {"event_date=2025-09-03": 1}
 
 
 def sourced(spark, *tweets):
@@ -143,15 +144,54 @@ def test_merge_keeps_undated_rows_and_moves_rows_between_dates(spark, scratch):
                                    (0, 4): ("new and undated", None)}
 
 
-def test_rows_appended_during_a_rewrite_stay_and_repeated_batches_add_nothing(spark, scratch):
+def test_a_batch_repeated_after_a_restart_adds_only_what_is_missing(spark, scratch):
+    store, keys = fresh(scratch, "store"), ["partition", "offset"]
+    first, second = sourced(spark, (0, 1, "a", 3), (0, 2, "b", None), (1, 1, "c", 4)), sourced(spark, (0, 3, "d", 3))
+    append = batch_appender(store, keys)
+    append(first, 0)
+    append(second, 1)
+    write_store(sourced(spark, (0, 4, "e", 5)), store)  # part of a batch whose run was ended while it wrote
+    batch_appender(store, keys)(sourced(spark, (0, 4, "e", 5), (0, 5, "f", 5), (0, 6, "g", None)), 2)
+    batch_appender(store, keys)(first, 0)
+    assert read_store(spark, store, ROW).count() == 7
+    assert texts(spark, store) == {(0, 1): ("a", 3), (0, 2): ("b", None), (1, 1): ("c", 4), (0, 3): ("d", 3), (0, 4): ("e", 5),
+                                   (0, 5): ("f", 5), (0, 6): ("g", None)}
+
+
+def test_backfill_leaves_dates_that_the_topic_lacks(spark, small, scratch):
     store = fresh(scratch, "store")
-    write_batch_once(sourced(spark, (0, 1, "a", 3)), store, "stream#0")
-    seen = read_parts(spark, store, ROW)
-    write_batch_once(sourced(spark, (0, 2, "b", 3)), store, "stream#1")
-    write_store(seen.drop("part"), store, replaced=seen.select("event_date", "part").distinct())
-    write_batch_once(sourced(spark, (0, 1, "a", 3)), store, "stream#0")
-    assert read_store(spark, store, ROW).count() == 2
-    assert texts(spark, store) == {(0, 1): ("a", 3), (0, 2): ("b", 3)}
+    old = spark.createDataFrame([(9, 9, "an old tweet", dt.datetime(2001, 1, 1), None, None, 0)], ROW)
+    write_store(old, store)
+    jobs.backfill_store(spark, Tables(spark, small).path("processed_records"), store)
+    kept = read_store(spark, store, ROW)
+    assert rows(kept.where("event_date = date'2001-01-01'"), ROW.fieldNames()) == rows(old)
+    assert kept.count() == topic_runs.store_job_rows(spark, small).count() + 1
+
+
+def test_a_sent_again_message_is_stored_once_also_after_a_restart(spark, small, scratch):
+    data = pq.read_table(f"{small}/processed_records.parquet").slice(0, 60)
+    topic, store, ckpt = (fresh(scratch, name) for name in ("topic", "store", "ckpt"))
+    write_topic_files(data, topic, 100)
+
+    def stored():
+        jobs.run_until_caught_up(jobs.start_store_job(spark, topic, store, ckpt, resent_within="30 days", trigger=None))
+        return rows(read_store(spark, store, ROW))
+
+    once = stored()
+    assert len(once) == len({(r["key"], r["value"] or r["offset"]) for r in data.to_pylist() if r["key"] == b"geo_tweets"})
+    again = data.set_column(data.schema.get_field_index("offset"), "offset", pc.add(data["offset"], 10_000))
+    write_topic_files(again, topic, 100, 1, base_time=1_800_000_000.0)
+    held = len([r for r in again.to_pylist() if r["key"] == b"geo_tweets" and r["value"] is None])
+    assert len(stored()) == len(once) + held
+
+
+def test_store_stage_writes_tweets_only_to_another_sink(spark, small, scratch):
+    out, ckpt = fresh(scratch, "documents"), fresh(scratch, "ckpt")
+    start.main(["store", "--source", Tables(spark, small).path("processed_records"), "--target", "unused", "--checkpoint", ckpt,
+                "--store-format", "parquet", "--store-option", f"path={out}", "--once"])
+    got = spark.read.parquet(out)
+    assert got.columns == schemas.PROCESSED_COLUMNS
+    assert rows(got) == rows(topic_runs.store_job_rows(spark, small).select(*schemas.PROCESSED_COLUMNS))
 
 
 def test_a_streamed_store_survives_every_maintenance_job(spark, small, scratch):
@@ -199,6 +239,8 @@ def test_deleted_tweets_leave_the_store(spark, small, scratch):
     write_store(sourced(spark, (7, 7, "gone", 3)), store)
     jobs.store_without_deleted(spark, raw, store, Tables(spark, small).model())
     assert texts(spark, store) == {(0, 3): ("stays", None), (0, 4): ("no id", None)}
+    held = [pq.ParquetFile(f).read(["text"])["text"].to_pylist() for f in files_under(store)]
+    assert "gone" not in sum(held, [])
 
 
 def test_incidents_join_neighbouring_cells_and_hours(spark):
