@@ -6,52 +6,66 @@ from pyspark.sql import types as T
 
 from rivulet import schemas
 
+#: Field that marks the end of a value while it is parsed.
+END = "end of value"
+
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def as_text(c) -> Column:
     """Decode binary message bytes as UTF-8 text; null stays null."""
     return F.col(c).cast("string") if isinstance(c, str) else c.cast("string")
 
 
-def _field(name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField(name, kind)])
+def _open(kind: T.DataType) -> T.DataType:
+    """The type with every text and instant as a variant, which keeps the JSON type of what stood there."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _open(f.dataType)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_open(kind.elementType))
+    return T.VariantType() if isinstance(kind, (T.StringType, T.TimestampType)) else kind
 
 
-def _holds_text(value: Column, name: str, found: Column) -> Column:
-    """Whether field ``name``, read as the text ``found``, is no array or object.
+def _closed(found: Column, kind: T.DataType) -> Column:
+    """What :func:`_open` read, in its own type; null where the JSON type doesn't fit.
 
-    Only a text that looks like one is parsed again.
+    A number or boolean counts as a text, an array or object doesn't. An instant must be a text that begins with a date.
     """
-    nested = [F.from_json(value, _field(name, kind))[name].isNotNull()
-              for kind in (T.ArrayType(T.StringType()), T.MapType(T.StringType(), T.StringType()))]
-    return ~(found.rlike(r"^[\[{]") & (nested[0] | nested[1]))
+    if _open(kind) == kind:
+        return found
+    if isinstance(kind, T.StructType):
+        return F.when(found.isNotNull(), F.struct(*(_closed(found[f.name], f.dataType).alias(f.name) for f in kind)))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(found, lambda element: _closed(element, kind.elementType))
+    text = found.cast("string")
+    if isinstance(kind, T.TimestampType):
+        return F.when(text.rlike(r"^\d{4}-\d"), text.try_cast("timestamp"))
+    return F.when(~text.rlike(r"^[\[{]") | ~F.schema_of_variant(found).rlike("^(ARRAY|OBJECT)<"), text)
+
+
+def one_object(value: Column, schema: T.StructType) -> Column:
+    """The fields of a text that is exactly one JSON object, white space around it allowed; null for any other text.
+
+    Texts and instants are variants: null if the field is missing, not if it holds a JSON null. The parser stops at the end of
+    the first value, so the text is parsed in an array, before an object that holds its hash. Text behind the object
+    would end the array early, or add to it, and can't hold its own hash.
+    """
+    mark = F.xxhash64(value)
+    marked = T.StructType([*_open(schema).fields, T.StructField(END, T.LongType())])
+    whole = F.concat(F.lit("["), value, F.lit(f',{{"{END}":'), mark.cast("string"), F.lit("}]"))
+    found = F.from_json(whole, T.ArrayType(marked), JSON_OPTIONS)
+    # A lambda's argument is computed once, however often its body names it.
+    return F.transform(F.array(found), lambda e: F.when((F.size(e) == 2) & (F.get(e, F.lit(1))[END] == mark), F.get(e, F.lit(0))))[0]
 
 
 def decode(value: Column, schema: T.StructType) -> Column:
     """Parse a text that is exactly one JSON object with a fixed schema.
 
-    Never fails: any other text gives a struct of nulls, and a field of the wrong type
-    is null while its siblings survive. Field names match case-sensitively. A number counts as
-    a text, an array or object doesn't; an instant must be a text that begins with a date. The parser
-    stops at the end of the first value, so the text is parsed as the only element of an array,
-    which text behind the object, or a second one, would break.
+    Never fails: any other text gives a struct of nulls, and a field of the wrong type, at any depth,
+    is null while its siblings survive. Field names match case-sensitively.
     """
-    instants = {f.name for f in schema if isinstance(f.dataType, T.TimestampType)}
-    texts = {f.name for f in schema if isinstance(f.dataType, T.StringType)}
-    read_as = T.StructType([T.StructField(f.name, T.StringType() if f.name in instants else f.dataType) for f in schema])
-    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(read_as),
-                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-
-    def checked(found: Column, name: str) -> Column:
-        if name in instants:
-            return F.when(found.rlike(r"^\d{4}-\d"), found.try_cast("timestamp"))
-        return F.when(_holds_text(value, name, found), found) if name in texts else found
-
-    def only_object(elements: Column) -> Column:
-        one = F.when(F.size(elements) == 1, elements[0])
-        return F.struct(*[checked(one[f.name], f.name).alias(f.name) for f in schema])
-
-    # A lambda's argument is computed once, however often its body names it.
-    return F.when(value.isNotNull(), F.transform(F.array(parsed), only_object)[0])
+    fields = F.transform(F.array(one_object(value, schema)), lambda o: F.struct(*(_closed(o[f.name], f.dataType).alias(f.name) for f in schema)))
+    return F.when(value.isNotNull(), fields[0])
 
 
 def decode_raw(value: Column) -> Column:
@@ -64,36 +78,16 @@ def decode_processed(value: Column) -> Column:
     return decode(value, schemas.PROCESSED_TWEET)
 
 
-def decode_identity(value: Column) -> Column:
-    """Parse the integer tweet ``id`` and ``user.id`` kept beside the raw schema."""
-    return decode(value, schemas.TWEET_IDENTITY)
-
-
 def decode_deletion(value: Column) -> Column:
     """Parse a message's own tweet ``id``, and the id at ``delete.status.id`` of a deletion notice."""
     return decode(value, schemas.DELETION)
 
 
-def top_level_keys(value: Column) -> Column:
-    """Keys of a text that is one JSON object (white space around it allowed), else null."""
-    return F.json_object_keys(value)
-
-
-def is_json_object(value: Column) -> Column:
-    """True when the text is one JSON object, white space around it allowed."""
-    return F.coalesce(top_level_keys(value).isNotNull(), F.lit(False))
-
-
-def is_notice(keys: Column) -> Column:
-    """A deletion or rate-limit notice: a ``delete`` or ``limit`` field and no ``text``."""
-    return F.coalesce(
-        (F.array_contains(keys, "delete") | F.array_contains(keys, "limit"))
-        & ~F.array_contains(keys, "text"),
-        F.lit(False))
+def text_of(field: Column) -> Column:
+    """A field of :func:`one_object` as text, null if it holds an array or object."""
+    return _closed(field, T.StringType())
 
 
-def notice_kind(value: Column) -> Column:
-    """'delete' or 'limit' for a JSON object with a top-level ``delete`` (or else ``limit``) field."""
-    keys = top_level_keys(value)
-    return (F.when(F.array_contains(keys, "delete"), F.lit("delete"))
-            .when(F.array_contains(keys, "limit"), F.lit("limit")))
+def notice_kind(message: Column) -> Column:
+    """'delete' or 'limit' for a :func:`one_object` with a ``delete`` (or else ``limit``) field."""
+    return F.when(message["delete"].isNotNull(), F.lit("delete")).when(message["limit"].isNotNull(), F.lit("limit"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet import schemas
 from rivulet.functions import records as R
 from rivulet.functions.times import parse_created_at
 from rivulet.functions.timeutil import seconds_between, utc_date
@@ -22,21 +23,19 @@ REASONS = ["null_value", "malformed", "notice", "no_text", "bad_created_at"]
 def with_quarantine_reason(envelopes: DataFrame) -> DataFrame:
     """Add ``reason``: the first test a raw message fails, null for a usable tweet.
 
-    The value is read twice: once for its top-level keys (null unless it is one JSON
-    object) and once with the raw tweet schema; every test reads those two columns. Both
-    are computed once per row (see :func:`rivulet.operators.records.with_computed`).
+    The value is parsed once per row (see :func:`rivulet.operators.records.with_computed`), and every
+    test reads the result.
     """
-    text = R.as_text("value")
-    parsed = with_computed(envelopes, __keys=R.top_level_keys(text), __tweet=R.decode_raw(text))
-    tweet = F.col("__tweet")
+    parsed = with_computed(envelopes, __found=R.one_object(R.as_text("value"), schemas.CHECKED_TWEET))
+    found = F.col("__found")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("__keys").isNull(), F.lit("malformed"))
-        .when(R.is_notice(F.col("__keys")), F.lit("notice"))
-        .when(tweet.getField("text").isNull(), F.lit("no_text"))
-        .when(parse_created_at(tweet.getField("created_at")).isNull(), F.lit("bad_created_at"))
+        .when(found.isNull(), F.lit("malformed"))
+        .when(R.notice_kind(found).isNotNull() & found["text"].isNull(), F.lit("notice"))
+        .when(R.text_of(found["text"]).isNull(), F.lit("no_text"))
+        .when(parse_created_at(R.text_of(found["created_at"])).isNull(), F.lit("bad_created_at"))
     )
-    return parsed.withColumn("reason", reason).drop("__keys", "__tweet")
+    return parsed.withColumn("reason", reason).drop("__found")
 
 
 def quarantine(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,18 +66,18 @@ def defect_summary(envelopes: DataFrame) -> DataFrame:
 
 def notice_counts(envelopes: DataFrame) -> DataFrame:
     """Deletion and rate-limit notices per kind and UTC day of the message timestamp."""
-    kinds = with_computed(envelopes, ["timestamp"], kind=R.notice_kind(R.as_text("value")))
-    return (kinds.select("kind", utc_date(F.col("timestamp")).alias("day"))
+    kinds = with_computed(envelopes, ["timestamp"], __found=R.one_object(R.as_text("value"), schemas.NOTICE))
+    return (kinds.select(R.notice_kind(F.col("__found")).alias("kind"), utc_date(F.col("timestamp")).alias("day"))
             .where(F.col("kind").isNotNull())
             .groupBy("kind", "day").agg(F.count(F.lit(1)).alias("n_messages")))
 
 
 def ingest_delays(envelopes: DataFrame) -> DataFrame:
     """``created`` (tweet time), ``arrived`` (message time) and ``delay_seconds`` per message."""
-    created = parse_created_at(R.decode_raw(R.as_text("value")).getField("created_at"))
-    return (with_computed(envelopes.select("partition", "offset", F.col("timestamp").alias("arrived"),
-                                           "value"),
-                          ["partition", "offset", "arrived"], created=created)
+    # The date parser names its input many times: the message must be parsed before.
+    read = with_computed(envelopes.select("partition", "offset", F.col("timestamp").alias("arrived"), "value"),
+                         ["partition", "offset", "arrived"], created_at=R.decode_raw(R.as_text("value"))["created_at"])
+    return (with_computed(read, ["partition", "offset", "arrived"], created=parse_created_at(F.col("created_at")))
             .select("partition", "offset", "created", "arrived")
             .where(F.col("created").isNotNull())
             .withColumn("delay_seconds", seconds_between(F.col("arrived"), F.col("created"))))
@@ -122,10 +121,9 @@ def dedupe_values(envelopes: DataFrame) -> DataFrame:
 
 def identities(envelopes: DataFrame) -> DataFrame:
     """Integer tweet ``id`` and ``user.id`` of values that are one JSON object."""
-    text = R.as_text("value")
     parsed = with_computed(envelopes, ["partition", "offset", "timestamp"],
-                           __object=R.is_json_object(text), __ident=R.decode_identity(text))
-    return parsed.where("__object").select(
+                           __ident=R.one_object(R.as_text("value"), schemas.TWEET_IDENTITY))
+    return parsed.where("__ident is not null").select(
         "partition", "offset", "timestamp",
         F.col("__ident.id").alias("tweet_id"), F.col("__ident.user.id").alias("user_id"))
 

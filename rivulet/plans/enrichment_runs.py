@@ -107,7 +107,7 @@ def author_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     raw = with_computed(t.raw_records, ID + ["key", "value"],
-                        user_id=R.decode_identity(R.as_text("value")).getField("user").getField("id"))
+                        user_id=R.decode(R.as_text("value"), schemas.TWEET_IDENTITY)["user"]["id"])
     enriched = TW.enrich_tweets(raw.where(F.col("user_id").isNotNull()), t.model(), ID + ["user_id"])
     return enriched.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_messages"),

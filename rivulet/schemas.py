@@ -86,6 +86,10 @@ DELETION = T.StructType(
     [_ID, T.StructField("delete", T.StructType([T.StructField("status", T.StructType([_ID]))]))]
 )
 
+#: What tells a usable tweet from a notice: each field with whatever it holds.
+NOTICE = T.StructType([T.StructField(name, T.VariantType()) for name in ("delete", "limit")])
+CHECKED_TWEET = T.StructType([T.StructField(name, T.StringType()) for name in ("text", "created_at")] + NOTICE.fields)
+
 #: Route keys of the processed topic.
 GEO_KEY = "geo_tweets"
 NON_GEO_KEY = "non_geo_tweets"

@@ -103,7 +103,9 @@ def test_only_one_whole_object_decodes(spark):
     from rivulet.functions.records import decode_raw
 
     good = ['{"text":"a"}', ' {"text":"a"}\r', '{"text":"a","x":[1]}']
-    bad = ['{"text":"a"} trailing', '{"text":"a"}{"text":"b"}', '{"text":"a"},{"text":"b"}', "{'text':'a'}", "", "not json", None]
+    bad = ['{"text":"a"} trailing', '{"text":"a"}{"text":"b"}', '{"text":"a"},{"text":"b"}', "{'text':'a'}", "", "not json", None,
+           '{"text":"a"}] junk', '{"text":"a"}]} junk', '{"text":"a"},0] junk', '{"text":"a"},{"end of value":1}] junk', "null", "42", '"text"', '[{"text":"a"}]',
+           '[]', '{"text":"a"},']
     df = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "i int, v string")
     got = [r["t"] for r in df.select("i", decode_raw(F.col("v")).getField("text").alias("t")).orderBy("i").collect()]
     assert got == ["a"] * len(good) + [None] * len(bad)
@@ -129,3 +131,33 @@ def test_fields_of_the_wrong_type_are_null(spark):
     df = spark.createDataFrame([(v,) for v in points], "v string")
     for row in df.select(decode_raw(F.col("v")).alias("t")).collect():
         assert row["t"]["geo"]["type"] == "Point" and not row["t"]["geo"]["coordinates"]
+
+
+def test_nested_fields_of_the_wrong_type_are_null(spark):
+    """Made-up values with arrays and objects where a nested text belongs."""
+    from rivulet.functions.records import decode_processed, decode_raw
+
+    raw = '{"text":"a","entities":{"hashtags":[{"text":["x"]},{"text":{"y":1}},{"text":"[z]"},{"text":7},"no",null]},"geo":{"type":{"b":1},"coordinates":[1.5,2]}}'
+    processed = '{"text":"a","hashtags":["x",{"y":1},["z"],null,"{}"],"geo":{"type":["Point"]}}'
+    df = spark.createDataFrame([(raw, processed)], "raw string, processed string")
+    row = df.select(decode_raw(F.col("raw")).alias("r"), decode_processed(F.col("processed")).alias("p")).first()
+    assert row.r.text == row.p.text == "a"
+    assert row.r.geo.asDict() == {"type": None, "coordinates": [1.5, 2.0]} and row.p.geo.asDict() == {"type": None, "coordinates": None}
+    assert row.p.hashtags == ["x", None, None, None, "{}"]
+    tags = row.r.entities.hashtags
+    assert tags is None or [t and t.text for t in tags][:4] == [None, None, "[z]", "7"]
+
+
+def test_quarantine_and_notices_judge_whole_values(spark):
+    """Made-up messages; each is one JSON object or isn't, whatever it begins with."""
+    from rivulet.operators.quality import notice_counts, with_quarantine_reason
+
+    good = "Wed Sep 03 14:22:05 +0000 2025"
+    cases = {'{"text":"a"} trailing': "malformed", '{"delete":{}} junk': "malformed", '{"text":"a"}] junk': "malformed", "[]": "malformed",
+             '{"delete":{}}': "notice", ' {"limit":null} ': "notice", '{"delete":{},"text":null}': "no_text", '{"text":["a"]}': "no_text", "{}": "no_text",
+             '{"text":"a"}': "bad_created_at", '{"text":"a","created_at":"%s"}' % good: None, '{"text":"a","created_at":"%s","limit":1}' % good: None}
+    when = dt.datetime(2025, 9, 3)
+    raw = spark.createDataFrame([(None, v.encode(), "raw", 0, i, when, 0) for i, v in enumerate(cases)], schemas.ENVELOPE)
+    got = with_quarantine_reason(raw).orderBy("offset").collect()
+    assert [r.reason for r in got] == list(cases.values())
+    assert {(r.kind, r.n_messages) for r in notice_counts(raw).collect()} == {("delete", 2), ("limit", 2)}
