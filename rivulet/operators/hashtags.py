@@ -7,6 +7,8 @@ no per-document grouping is needed, and every count is a partial aggregation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,14 +92,16 @@ def approx_daily_tags(docs: DataFrame, lg_config_k: int = 14) -> DataFrame:
             .select("day", "n_tweets", F.coalesce("n_hashtags", F.lit(0)).cast("long").alias("n_hashtags")))
 
 
-def approx_top_tags(docs: DataFrame, k: int = 10, candidates: int = 100,
-                    max_items_tracked: int = 10_000) -> DataFrame:
+def approx_top_tags(docs: DataFrame, k: int = 10, candidates: int = 100, error: float = 0.001) -> DataFrame:
     """The ``k`` hashtags held by most documents, from one frequent-items sketch pass.
 
-    ``approx_top_k`` keeps a bounded frequent-items sketch per task and merges them; counts
-    are within about ``3.5 * N / max_items_tracked`` of the truth. More candidates than
-    ``k`` are taken so ties at the cut are ordered by hashtag.
+    ``approx_top_k`` keeps a bounded frequent-items sketch per task and merges them; counts are within
+    about 3.5 times the uses of hashtags by the items tracked. As many are tracked as keep that below ``error``
+    times the documents, up to the million that a sketch can hold. More candidates than ``k`` are taken so ties at
+    the cut are ordered by hashtag.
     """
+    size = docs.agg(F.sum(F.size(F.coalesce(distinct_tags(), F.array()))).alias("uses"), F.count(F.lit(1)).alias("docs")).first()
+    max_items_tracked = min(1_000_000, max(10_000, math.ceil(4 / error * (size.uses or 0) / max(size.docs, 1))))
     top = (docs.select(F.explode(distinct_tags()).alias("hashtag"))
            .agg(F.expr(f"approx_top_k(hashtag, {int(candidates)}, {int(max_items_tracked)})")
                 .alias("top")))

@@ -17,6 +17,7 @@ from rivulet.functions.times import parse_created_at as created_instant
 from rivulet.functions.timeutil import utc_date
 from rivulet.operators import records as RC
 from rivulet.operators import tweets as TW
+from rivulet.operators.field_profile import field_profile
 from rivulet.operators.records import MESSAGE_ID, with_computed
 from rivulet.plans.jobs import processed_messages, store_rows
 from rivulet.plans.sql_common import RAW_DECODED_CTE, TEXT_CHAIN_CTE
@@ -34,6 +35,11 @@ def envelope_cast(spark: SparkSession, folder: str) -> DataFrame:
     return RC.envelope_cast(Tables(spark, folder).raw_records, ID)
 
 
+def dump_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and JSON type that the dump lines hold, and whether the raw tweet schema reads the field."""
+    return field_profile(Tables(spark, folder).tweet_lines, schemas.RAW_TWEET)
+
+
 def parse_raw_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw value parsed with the raw tweet schema; no message dropped."""
     return _raw_tweets(spark, folder)

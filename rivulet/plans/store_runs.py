@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.timeutil import utc_hour
+from rivulet.operators import bursts
 from rivulet.operators import geo_reports as GR
 from rivulet.operators import graph
 from rivulet.operators import hashtags as H
@@ -163,6 +164,11 @@ def lookup_text(spark: SparkSession, folder: str) -> DataFrame:
     return L.text_terms(t.stored_tweets, SEARCH_TERMS, load_lemma_dictionary(t.lemma_lines))
 
 
+def hashtag_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a hashtag flared up against its own usual level."""
+    return bursts.hashtag_bursts(Tables(spark, folder).stored_tweets)
+
+
 # -- the same results stated in SQL (DuckDB dialect, tables as views by name) ------------
 
 _HOUR = "to_timestamp(floor(epoch(\"timestamp\") / 3600) * 3600)"

@@ -130,6 +130,11 @@ def stream_notice_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _run_log(spark, notice_counts(_raw_stream(spark, folder)), "update", ["kind", "day"])
 
 
+def stream_incident_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells and hours from which enough different geo tweets came, each alerted once while the topic streams."""
+    return _run_log(spark, stateful.incident_alerts(_processed_stream(spark, folder)), "append")
+
+
 def stream_hashtag_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-hashtag totals of stored geo tweets, as the store stream leaves them."""
     rows = jobs.store_rows(_processed_stream(spark, folder))

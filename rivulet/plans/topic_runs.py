@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet import schemas
 from rivulet.functions import records as R
 from rivulet.functions.timeutil import utc_hour
+from rivulet.operators import influence
 from rivulet.operators import quality as Q
 from rivulet.operators import records as RC
 from rivulet.operators.records import MESSAGE_ID
@@ -42,6 +43,11 @@ def store_job_rows(spark: SparkSession, folder: str) -> DataFrame:
     return store_rows(Tables(spark, folder).processed_records, ID)
 
 
+def account_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts weighed by their place in the mention network of all raw tweets."""
+    return influence.account_influence(Tables(spark, folder).raw_records)
+
+
 def hourly_tweet_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Processed messages per UTC hour of tweet time and route key."""
     t = Tables(spark, folder)

@@ -86,6 +86,11 @@ DELETION = T.StructType(
     [_ID, T.StructField("delete", T.StructType([T.StructField("status", T.StructType([_ID]))]))]
 )
 
+#: Who wrote a tweet and whom it mentions.
+_ACCOUNT = T.StructType([T.StructField("screen_name", T.StringType())])
+MENTIONS = T.StructType([T.StructField("user", _ACCOUNT), T.StructField(
+    "entities", T.StructType([T.StructField("user_mentions", T.ArrayType(_ACCOUNT))]))])
+
 #: What tells a usable tweet from a notice: each field with whatever it holds.
 NOTICE = T.StructType([T.StructField(name, T.VariantType()) for name in ("delete", "limit")])
 CHECKED_TWEET = T.StructType([T.StructField(name, T.StringType()) for name in ("text", "created_at")] + NOTICE.fields)
