@@ -29,7 +29,7 @@ from rivulet.sinks.store import batch_appender, replace_all, replace_dates, with
 from rivulet.sinks.topics import DEFAULT_TRIGGER, start_topic_writer, write_topic
 from rivulet.sources.files import number_lines, read_text_lines
 from rivulet.sources.topics import read_offset_range, read_topic
-from rivulet.streaming.sinks import in_small_batches, start_batch_log
+from rivulet.streaming.sinks import in_small_batches
 from rivulet.streaming.stateful import once_within
 
 # -- stage one --------------------------------------------------------------------------
@@ -120,18 +120,17 @@ def enrich_dump_batch(lines: DataFrame, model: SentimentModel) -> DataFrame:
 
 
 def start_dump_enrich_job(spark: SparkSession, dump_folder: str, processed_location: str,
-                          checkpoint: str, model: SentimentModel, *,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Enrich dump files landing in a folder straight into processed records.
+                          checkpoint: str, model: SentimentModel, *, trigger: str | None = DEFAULT_TRIGGER,
+                          processed_topic: str = schemas.PROCESSED_TOPIC, **sink) -> StreamingQuery:
+    """Enrich dump files landing in a folder straight into the processed topic, where stage three reads them.
 
     The file source reads each new file once and records it in the checkpoint, so files
     already processed are not read again after a restart. A file never spans micro-batches,
-    so lines are numbered within each batch; every batch is written to its own folder, so a
-    replayed batch replaces its earlier output.
+    so lines are numbered within each batch. A file-backed topic also tells each message's file and line.
     """
     lines = read_text_lines(spark, dump_folder, streaming=True)
-    return start_batch_log(lines, processed_location, checkpoint, trigger=trigger,
-                           transform=lambda batch: enrich_dump_batch(batch, model))
+    return start_topic_writer(lines, processed_location, checkpoint, trigger=trigger, topic=processed_topic,
+                              transform=lambda batch: enrich_dump_batch(batch, model), extra=("path", "line_no"), **sink)
 
 
 # -- stage three ------------------------------------------------------------------------

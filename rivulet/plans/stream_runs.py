@@ -7,6 +7,8 @@ Checkpoints and outputs go to a fresh folder under the session's checkpoint fold
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,10 @@ ID = list(MESSAGE_ID)
 STORE_ROW = schemas.SOURCED_TWEET
 
 
-def read_processed_sink(spark: SparkSession, location: str) -> DataFrame:
-    """Messages a file-backed processed topic holds, with their carried source ids."""
+def read_processed_sink(spark: SparkSession, location: str, ids: Sequence[str] = MESSAGE_ID) -> DataFrame:
+    """Messages a file-backed processed topic holds, with what was carried of their source."""
     return spark.read.option("recursiveFileLookup", "true").parquet(location).select(
-        *[F.col(f"source_{c}").alias(c) for c in ID], F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+        *[F.col(f"source_{c}").alias(c) for c in ids], F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def enrich_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,13 +127,15 @@ def test_dump_stream_equals_batch(spark, small, scratch):
     lines = pq.read_table(f"{small}/tweet_lines.parquet").sort_by([("line_no", "ascending")])
     dumps, out, ckpt = fresh(scratch, "dumps"), fresh(scratch, "out"), fresh(scratch, "ckpt")
     write_dump_file(dumps, "d/dump.jsonl", lines["value"].to_pylist())
-    jobs.start_dump_enrich_job(spark, dumps, out, ckpt, t.model(),
-                               trigger={"availableNow": True}).awaitTermination()
-    got = spark.read.parquet(out)
+    jobs.run_until_caught_up(jobs.start_dump_enrich_job(spark, dumps, out, ckpt, t.model()))
+    got = stream_runs.read_processed_sink(spark, out, ["line_no"])
     msgs = t.tweet_lines.select("line_no", F.lit(None).cast("binary").alias("key"),
                                 F.regexp_replace("value", "\r\\z", "").cast("binary").alias("value"))
     want = jobs.processed_messages(msgs, t.model(), ["line_no"])
     assert rows(got, ["line_no", "key", "value"]) == rows(want)
+    store = fresh(scratch, "store")
+    jobs.run_until_caught_up(jobs.start_store_job(spark, out, store, fresh(scratch, "ckpt")))
+    assert stream_runs.read_store(spark, store, stream_runs.STORE_ROW).count() == want.where("key = 'geo_tweets'").count() > 0
 
 
 def test_windowed_counts_emit_exact_closed_windows(spark, small):
