@@ -15,6 +15,23 @@ def lon(geo: Column) -> Column:
     return F.get(geo.getField("coordinates"), 1)
 
 
+def place_number(la: Column, lo: Column) -> Column:
+    """A place's number on a space-filling curve (Morton order), about 600 m by 300 m each; null off the map.
+
+    It grows with latitude and with longitude, so the numbers in a box lie between those of its lowest and
+    highest corner.
+    """
+    def spread(x: Column) -> Column:
+        """The 16 bits of ``x`` at every other place."""
+        for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+            x = x.bitwiseOR(F.shiftleft(x, shift)).bitwiseAND(F.lit(mask))
+        return x
+
+    rows = F.floor((la + 90) / 180 * 65535).cast("long")
+    columns = F.floor((lo + 180) / 360 * 65535).cast("long")
+    return F.when(la.between(-90.0, 90.0) & lo.between(-180.0, 180.0), F.shiftleft(spread(rows), 1).bitwiseOR(spread(columns)))
+
+
 def usable(geo: Column) -> Column:
     """True for exactly two non-null numbers in range, not both zero; type is ignored."""
     coords = geo.getField("coordinates")

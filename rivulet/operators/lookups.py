@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import geo as G
 from rivulet.functions.text import lower_all, tokenize_text
 from rivulet.functions.timeutil import utc_date
-from rivulet.sinks.store import PARTITION_COLUMN
+from rivulet.sinks.store import PARTITION_COLUMN, PLACE_COLUMN
 
 
 def _instant(value):
@@ -44,11 +44,24 @@ def time_hashtag(docs: DataFrame, start, end, tag: str) -> DataFrame:
     return time_range(hashtag(docs, tag), start, end)
 
 
+def within_places(docs: DataFrame, lat_min: float, lon_min: float, lat_max: float, lon_max: float) -> DataFrame:
+    """``docs`` of a store read with its places, but for files and row groups without any place of the box.
+
+    Of rows that aren't in the box some stay. Without places in ``docs``, or with corners off the map, all do.
+    """
+    if PLACE_COLUMN not in docs.columns or not (-90 <= lat_min <= lat_max <= 90 and -180 <= lon_min <= lon_max <= 180):
+        return docs
+    low, high = docs.sparkSession.range(1).select(
+        *(G.place_number(F.lit(float(la)), F.lit(float(lo))) for la, lo in ((lat_min, lon_min), (lat_max, lon_max)))).first()
+    return docs.where(F.col(PLACE_COLUMN).between(low, high))
+
+
 def exact_geo(docs: DataFrame, geo_type: str, coordinates: Sequence[float]) -> DataFrame:
     """Documents whose whole ``geo`` value equals the given one: equality, not distance."""
     point = F.struct(F.lit(geo_type).alias("type"),
                      F.array(*[F.lit(float(c)) for c in coordinates]).alias("coordinates"))
-    return docs.where(F.col("geo") == point)
+    found = docs.where(F.col("geo") == point)
+    return within_places(found, *coordinates, *coordinates) if len(coordinates) == 2 else found
 
 
 def with_lat_lon(docs: DataFrame) -> DataFrame:
@@ -59,7 +72,7 @@ def with_lat_lon(docs: DataFrame) -> DataFrame:
 
 def geo_box(docs: DataFrame, lat_min, lat_max, lon_min, lon_max) -> DataFrame:
     """Documents with usable coordinates inside the box, bounds inclusive, with lat and lon."""
-    return with_lat_lon(docs).where(
+    return with_lat_lon(within_places(docs, lat_min, lon_min, lat_max, lon_max)).where(
         F.col("lat").between(lat_min, lat_max) & F.col("lon").between(lon_min, lon_max))
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -41,17 +42,45 @@ _CLASS_INDEX = {c: i for i, c in enumerate(S.CLASSES)}
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _lookup_tables(forms: dict, terms: dict):
-    single = {}
-    multi = {}
+class Phrases(NamedTuple):
+    """An automaton that finds all terms of a lexicon in one pass over a list of words (Aho and Corasick, 1975).
+
+    ``arcs[state]`` maps the next word to a state; without one the search goes on from ``shorter[state]``, which
+    stands for the longest ending that may still begin a term. ``found[state]``: length and class of each
+    term that ends there.
+    """
+
+    arcs: list[dict[str, int]]
+    shorter: list[int]
+    found: list[list[tuple[int, int]]]
+
+    def step(self, state: int, word: str | None) -> int:
+        while state and word not in self.arcs[state]:
+            state = self.shorter[state]
+        return self.arcs[state].get(word, 0)
+
+
+def phrases(terms: dict[str, str]) -> Phrases:
+    """The automaton of ``term -> class``; the words of a term are parted by single spaces."""
+    automaton = Phrases([{}], [0], [[]])
     for term, cls in terms.items():
-        words = tuple(term.split(" "))
-        if len(words) == 1:
-            single[words[0]] = _CLASS_INDEX[cls]
-        else:
-            multi[words] = _CLASS_INDEX[cls]
-    lengths = sorted({len(w) for w in multi})
-    return forms, single, multi, lengths
+        state, words = 0, term.split(" ")
+        for word in words:
+            if word not in automaton.arcs[state]:
+                automaton.arcs[state][word] = len(automaton.arcs)
+                for part, empty in zip(automaton, ({}, 0, []), strict=True):
+                    part.append(empty)
+            state = automaton.arcs[state][word]
+        automaton.found[state].append((len(words), _CLASS_INDEX[cls]))
+    level = list(automaton.arcs[0].values())
+    while level:
+        # Endings are shorter than what they end, so those of a level are known before the next.
+        for state in level:
+            automaton.found[state].extend(automaton.found[automaton.shorter[state]])
+            for word, after in automaton.arcs[state].items():
+                automaton.shorter[after] = automaton.step(automaton.shorter[state], word)
+        level = [after for state in level for after in automaton.arcs[state].values()]
+    return automaton
 
 
 def _lemmas_of(tokens, forms):
@@ -59,22 +88,16 @@ def _lemmas_of(tokens, forms):
     return [None if w is None else get(w, w) for w in tokens]
 
 
-def _match_classes(lemmas, single, multi, lengths):
+def _match_classes(lemmas, automaton):
     """Yield ``(start, length, class index)`` for every lexicon match, overlaps included."""
-    n = len(lemmas)
-    for i, w in enumerate(lemmas):
-        c = single.get(w)
-        if c is not None:
-            yield i, 1, c
-        for k in lengths:
-            if i + k > n:
-                break
-            c = multi.get(tuple(lemmas[i:i + k]))
-            if c is not None:
-                yield i, k, c
-
-
-def score_lemmas(lemmas, single, multi, lengths):
+    state = 0
+    for i, word in enumerate(lemmas):
+        state = automaton.step(state, word)
+        for size, c in automaton.found[state]:
+            yield i + 1 - size, size, c
+
+
+def score_lemmas(lemmas, automaton):
     """``(positive - negative) * 2^(increment - decrement) * (-1)^revert``; None without lemmas.
 
     The exponent is held within what a double can carry, so the sign survives in any text.
@@ -82,7 +105,7 @@ def score_lemmas(lemmas, single, multi, lengths):
     if lemmas is None or len(lemmas) == 0:
         return None
     counts = [0, 0, 0, 0, 0]
-    for _, _, c in _match_classes(lemmas, single, multi, lengths):
+    for _, _, c in _match_classes(lemmas, automaton):
         counts[c] += 1
     pos, neg, inc, dec, rev = counts
     return (pos - neg) * 2.0 ** max(-MAX_EXPONENT, min(MAX_EXPONENT, inc - dec)) * (-1.0) ** rev + 0.0
@@ -139,7 +162,7 @@ class SentimentModel:
         if len(forms) + len(terms) > max_broadcast_entries:
             raise ValueError(f"the dictionaries have more than {max_broadcast_entries} entries; "
                              "raise max_broadcast_entries or pass lookup='join'")
-        self._tables = spark.sparkContext.broadcast(_lookup_tables(forms, terms))
+        self._tables = spark.sparkContext.broadcast((forms, tuple(phrases(terms))))
         self._build_udfs()
 
     @classmethod
@@ -162,16 +185,16 @@ class SentimentModel:
 
         @F.pandas_udf(T.DoubleType())
         def score_udf(tokens: pd.Series) -> pd.Series:
-            forms, single, multi, lengths = tables.value
+            forms, automaton = tables.value[0], Phrases(*tables.value[1])
             out = [
-                None if t is None else score_lemmas(_lemmas_of(t, forms), single, multi, lengths)
+                None if t is None else score_lemmas(_lemmas_of(t, forms), automaton)
                 for t in tokens
             ]
             return pd.Series(out, dtype="float64")
 
         @F.pandas_udf(T.ArrayType(T.StringType()))
         def matches_udf(tokens: pd.Series) -> pd.Series:
-            forms, single, multi, lengths = tables.value
+            forms, automaton = tables.value[0], Phrases(*tables.value[1])
             out = []
             for t in tokens:
                 if t is None:
@@ -179,7 +202,7 @@ class SentimentModel:
                     continue
                 lem = _lemmas_of(t, forms)
                 out.append([" ".join(lem[i:i + k])
-                            for i, k, _ in _match_classes(lem, single, multi, lengths)])
+                            for i, k, _ in _match_classes(lem, automaton)])
             return pd.Series(out, dtype=object)
 
         self._lemmatize_udf = lemmatize_udf

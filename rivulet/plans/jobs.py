@@ -56,7 +56,7 @@ def start_publish_job(spark: SparkSession, dump_folder: str, location: str, chec
     """
     lines = read_text_lines(spark, dump_folder, streaming=True)
     if max_records_per_batch:
-        lines = in_small_batches(lines, max_records_per_batch, f"{checkpoint}/spool", ["path", "block"])
+        lines = in_small_batches(lines, max_records_per_batch, f"{checkpoint}/spool", ("path", "block"))
     return start_topic_writer(lines_as_messages(lines), location, checkpoint, trigger=trigger, **sink)
 
 

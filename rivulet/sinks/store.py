@@ -4,7 +4,9 @@ Nested values stay nested: ``geo`` is a struct and ``hashtags`` an array, with n
 empty kept distinct. Rows without a timestamp have a null ``event_date``.
 
 A store is one folder, written with Spark's own partitioned writes and readable by anything that
-reads parquet. Appending adds files; replacing dates puts new files in the place of the old ones of these
+reads parquet. Within a date, rows are sorted by where they are: a place's number mixes the bits of its latitude and
+longitude, so tweets from near places stand together, and a search for a place skips files and row groups
+without it. Appending adds files; replacing dates puts new files in the place of the old ones of these
 dates and leaves all others. A reader or an append that meets a date while it is replaced may
 fail or be lost, so stop stage three while a job rewrites dates that still receive tweets.
 """
@@ -19,9 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.functions.geo import lat, lon, place_number
 from rivulet.functions.timeutil import utc_date
 
 PARTITION_COLUMN = "event_date"
+PLACE_COLUMN = "place"
 
 #: Folder name that stands for a null date.
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -42,9 +46,13 @@ def read_or_empty(spark: SparkSession, path: str, schema, **options) -> DataFram
         return spark.createDataFrame([], schema)
 
 
-def read_store(spark: SparkSession, path: str, row_schema: T.StructType) -> DataFrame:
-    """Read the store with a fixed schema; a filter on ``event_date`` skips other dates."""
-    return read_or_empty(spark, path, T.StructType([*row_schema.fields, T.StructField(PARTITION_COLUMN, T.DateType())]))
+def read_store(spark: SparkSession, path: str, row_schema: T.StructType, with_place: bool = False) -> DataFrame:
+    """Read the store with a fixed schema; a filter on ``event_date`` skips other dates.
+
+    ``with_place`` adds the number of each row's place, by which lookups of places skip files.
+    """
+    place = [T.StructField(PLACE_COLUMN, T.LongType())] * with_place
+    return read_or_empty(spark, path, T.StructType([*row_schema.fields, *place, T.StructField(PARTITION_COLUMN, T.DateType())]))
 
 
 def on_dates(dates: Iterable[dt.date | None]) -> Column:
@@ -62,7 +70,8 @@ def dates_of(rows: DataFrame) -> set[dt.date | None]:
 def _writer(df: DataFrame, mode: str, overwrite: str = "dynamic"):
     # Rows are gathered by date, and a busy date is split over several tasks: few files of a good size.
     df = df if PARTITION_COLUMN in df.columns else with_event_date(df)
-    return (df.hint("rebalance", PARTITION_COLUMN).write.mode(mode).option("partitionOverwriteMode", overwrite)
+    df = df.withColumn(PLACE_COLUMN, place_number(lat(F.col("geo")), lon(F.col("geo"))))
+    return (df.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, PLACE_COLUMN).write.mode(mode).option("partitionOverwriteMode", overwrite)
             .partitionBy(PARTITION_COLUMN))
 
 

@@ -63,7 +63,7 @@ def read_topic(
     if streaming and max_records_per_trigger:
         if not spool:
             raise ValueError("a file-backed topic needs a spool folder to bound the records of a micro-batch")
-        return in_small_batches(messages, max_records_per_trigger, spool, ["partition", "offset"])
+        return in_small_batches(messages, max_records_per_trigger, spool, ("partition", "offset"))
     return messages
 
 

@@ -15,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
 
+#: Rows that are cut into small files at a time, spread over the topic's partitions.
+TURN_RECORDS = 1_000_000
+
 
 def _writer(path: str, transform=None):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -36,17 +39,29 @@ def start_batch_log(df: DataFrame, path: str, checkpoint: str, *, output_mode: s
     return writer.start()
 
 
-def in_small_batches(stream: DataFrame, max_records: int, spool: str, order: Sequence[str]) -> DataFrame:
+def in_small_batches(stream: DataFrame, max_records: int, spool: str, order: tuple[str, str], turn_records: int = TURN_RECORDS) -> DataFrame:
     """``stream`` again, in micro-batches of at most ``max_records`` rows whatever its files' sizes.
 
     All that is there now is first cut into files of that many rows under ``spool``, which are then
     read one per micro-batch; input that comes later is cut at the next start. Rows that agree in
-    the first column of ``order`` are delivered in that order.
+    the first column of ``order`` are delivered in the order of the second.
+
+    A file stream delivers older files first, so the files of later rows must be written later. The rows are
+    range-partitioned by their place into turns of about ``turn_records``, and the turns are cut one after the
+    other: no task has more rows than that, however many share the first column.
     """
+    lane, place = order
+
     def cut(batch: DataFrame, batch_id: int) -> None:
-        lane = batch.withColumn("lane", F.xxhash64(order[0]))
-        (lane.repartition("lane").sortWithinPartitions("lane", *order).write.partitionBy("lane")
-         .option("maxRecordsPerFile", max_records).mode("overwrite").parquet(f"{spool}/rows/{BATCH_COLUMN}={batch_id}"))
+        spark, turns, rows = batch.sparkSession, f"{spool}/turns/{BATCH_COLUMN}={batch_id}", f"{spool}/rows/{BATCH_COLUMN}={batch_id}"
+        n_turns = -(-batch.count() // turn_records)
+        if n_turns > 1:
+            (batch.repartitionByRange(n_turns, place).withColumn("turn", F.spark_partition_id()).write.mode("overwrite")
+             .partitionBy("turn").parquet(turns))
+        for turn in range(n_turns):
+            part = spark.read.parquet(turns).where(F.col("turn") == turn).drop("turn") if n_turns > 1 else batch
+            (part.withColumn("lane", F.xxhash64(lane)).repartition("lane").sortWithinPartitions("lane", place).write.mode("overwrite")
+             .partitionBy("lane").option("maxRecordsPerFile", max_records).parquet(f"{rows}/turn={turn}"))
 
     (stream.writeStream.foreachBatch(cut).option("checkpointLocation", f"{spool}/progress")
      .trigger(availableNow=True).start().awaitTermination())

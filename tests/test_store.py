@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -114,6 +115,29 @@ def test_time_lookup_prunes_date_partitions(spark, small, scratch):
     assert rows(found.drop("event_date")) == rows(direct)
 
 
+def test_place_lookups_skip_files(spark, small, scratch):
+    store = fresh(scratch, "store")
+    docs = Tables(spark, small).stored_tweets
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    try:
+        write_store(docs, store)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    stored = read_store(spark, store, schemas.STORED_TWEET, with_place=True)
+    town, box = store_runs.TOWN_POINT, store_runs.TOWN_BOX
+    for found, want in ((L.exact_geo(stored, "Point", town), L.exact_geo(docs, "Point", town)), (L.geo_box(stored, *box), L.geo_box(docs, *box))):
+        assert rows(found, want.columns) == rows(want) != []
+        spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+        plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+        low, high = (int(re.search(rf"{way}\(place,(\d+)\)", plan)[1]) for way in ("GreaterThanOrEqual", "LessThanOrEqual"))
+        groups = [pq.ParquetFile(f).metadata.row_group(0) for f in files_under(store)]
+        columns = [[g.column(i) for i in range(g.num_columns)] for g in groups]
+        spans = [next(c.statistics for c in cs if c.path_in_schema == "place") for cs in columns]
+        read = [s for s in spans if s.has_min_max and s.min <= high and s.max >= low]
+        assert 0 < len(read) < len(spans) / 2
+
+
 def test_compaction_of_chosen_dates_leaves_others(spark, small, scratch):
     store = fresh(scratch, "store")
     write_in_parts(Tables(spark, small).stored_tweets, store)

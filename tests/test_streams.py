@@ -13,7 +13,7 @@ from rivulet.plans.enrichment_runs import encode_key_value
 from rivulet.plans.tables import Tables
 from rivulet.streaming import stateful
 from rivulet.streaming.ingest import start_bounded_ingest
-from rivulet.streaming.sinks import latest_per_key, start_batch_log
+from rivulet.streaming.sinks import in_small_batches, latest_per_key, start_batch_log
 from tests.helpers import fresh, write_dump_file, write_topic_files
 
 
@@ -52,6 +52,22 @@ def test_bounded_micro_batches(spark, small, scratch):
         last[r["partition"]] = r["offset"]
 
 
+def test_a_large_partition_is_cut_in_turns(spark, small, scratch):
+    raw = stream_runs.read_topic(spark, f"{small}/raw_records.parquet", streaming=True).select("partition", "offset")
+    log, ckpt = fresh(scratch, "log"), fresh(scratch, "ckpt")
+    bounded = in_small_batches(raw, 25, fresh(scratch, "spool"), ("partition", "offset"), turn_records=50)
+    start_batch_log(bounded, log, ckpt, trigger={"availableNow": True}).awaitTermination()
+    got = spark.read.parquet(log).orderBy("batch_id").collect()
+    assert sorted((r.partition, r.offset) for r in got) == sorted(map(tuple, spark.read.parquet(f"{small}/raw_records.parquet").select("partition", "offset").collect()))
+    last, sizes = {}, {}
+    for r in got:
+        before = last.setdefault(r.partition, (r.batch_id, -1))
+        assert before[0] == r.batch_id or r.offset > before[1]
+        last[r.partition] = (r.batch_id, max(r.offset, before[1]))
+        sizes[r.batch_id] = sizes.get(r.batch_id, 0) + 1
+    assert sorted(sizes) == list(range(len(sizes))) and max(sizes.values()) <= 25
+
+
 def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, small, scratch):
     t = Tables(spark, small)
     raw = pq.read_table(f"{small}/raw_records.parquet")

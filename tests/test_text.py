@@ -188,3 +188,18 @@ def test_extreme_texts_keep_their_sign(spark):
     for lookup in ("broadcast", "join"):
         scored = SentimentModel(spark, lem, lex, lookup=lookup).with_sentiment(docs, id_cols=["id"])
         assert [r["sentimentScore"] for r in scored.orderBy("id").collect()] == [-1, -1, 1, 1], lookup
+
+
+def test_automaton_finds_every_term_wherever_it_stands():
+    import random
+
+    from rivulet.functions import sentiment as S
+    from rivulet.operators.text_model import _match_classes, phrases
+
+    rng = random.Random(1)
+    for _ in range(300):
+        terms = {" ".join(rng.choices("abc", k=rng.randint(1, 4))): rng.choice(S.CLASSES) for _ in range(rng.randint(0, 8))}
+        words = rng.choices(["a", "b", "c", "d", None], k=rng.randint(0, 12))
+        want = [(i, k, S.CLASSES.index(terms[term])) for i in range(len(words)) for k in range(1, 5)
+                if i + k <= len(words) and None not in words[i: i + k] and (term := " ".join(words[i: i + k])) in terms]
+        assert sorted(_match_classes(words, phrases(terms))) == sorted(want)
