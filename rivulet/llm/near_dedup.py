@@ -4,10 +4,13 @@ A text is the sequence of its five-word shingles, each labelled with how often i
 sketch keeps the few shingles that one hash function ranks lowest, in the order in which they
 stand in the text, so two texts share it only if they hold the same shingles in the same order.
 Texts that share one of several sketches are candidates; so are texts of few shingles that are equal
-but for one on either side. Candidates are compared with all others
-of their connected group, in blocks of bounded size: those that share enough shingles are aligned,
-and linked if the aligned shingles are a large enough part of all. A class of near duplicates is a
-connected component of these links.
+but for one on either side. Candidates of a connected group are compared in blocks of bounded size:
+those that share enough shingles are aligned, and linked if the aligned shingles are a large enough
+part of all. A class of near duplicates is a connected component of these links.
+
+In a group of many blocks, the best linked text of each class within a block stands for it in the next
+turn, so a large group of near copies is connected in time that grows with its size. Only texts that are
+then still apart from the group's largest class are compared with all others.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm import words
@@ -146,21 +149,20 @@ def shared_counts(labelled: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return shared
 
 
-def links_within(texts: list[str], side: np.ndarray, least: float = SIMILARITY) -> list[tuple[int, int]]:
-    """Links among texts, enough to connect all that are connected by similar pairs.
+def links_within(texts: list[str], parts: np.ndarray, least: float = SIMILARITY) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links among texts, enough to connect all that similar pairs connect, and the class that each text is in then.
 
-    ``side``: 0 or 1 for texts of two blocks, 0 for all if there is one. Of two blocks, each of which is
-    also given alone, only links between them are returned, and those only that connect more.
+    Texts of the same part are known to be connected; they are neither compared nor linked.
     """
     hashes, counts = words.word_hashes(texts)
     plain, sizes = words.shingles(hashes, counts)
     shared = shared_counts(words.occurrence_labelled(plain, sizes), sizes)
     union = sizes[:, None] + sizes[None, :] - shared
     likeness = np.triu(np.divide(shared, union, out=np.zeros_like(shared), where=union > 0), 1)
-    one, other = np.nonzero(likeness >= least - 1e-6)
-    between = side[one] != side[other]
-    order = np.lexsort((-likeness[one, other], between))
+    one, other = np.nonzero((likeness >= least - 1e-6) & (parts[:, None] != parts[None, :]))
+    order = np.argsort(-likeness[one, other], kind="stable")
     ends = np.cumsum(sizes)
+    _, part = np.unique(parts, return_inverse=True)
     root = list(range(len(texts)))
 
     def find(i: int) -> int:
@@ -170,12 +172,18 @@ def links_within(texts: list[str], side: np.ndarray, least: float = SIMILARITY)
 
     links = []
     for i, j in zip(one[order].tolist(), other[order].tolist(), strict=True):
-        a, b = find(i), find(j)
+        a, b = find(part[i]), find(part[j])
         if a != b and similar(plain[ends[i] - sizes[i]: ends[i]], plain[ends[j] - sizes[j]: ends[j]], least):
             root[b] = a
-            if side[i] != side[j] or not side.any():
-                links.append((i, j))
-    return links
+            links.append((i, j))
+    return links, np.array([find(p) for p in part], int)
+
+
+def best_linked(links: list[tuple[int, int]], classes: np.ndarray) -> np.ndarray:
+    """The text of each class that has most links."""
+    degree = np.bincount(np.array(links, int).ravel(), minlength=len(classes))
+    order = np.lexsort((-degree, classes))
+    return order[np.unique(classes[order], return_index=True)[1]]
 
 
 def candidate_groups(sketched: DataFrame) -> DataFrame:
@@ -190,26 +198,85 @@ def candidate_groups(sketched: DataFrame) -> DataFrame:
         connected_components(stars).withColumnRenamed("node", "doc_id"), "doc_id")
 
 
-def similar_links(docs: DataFrame, groups: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``one, other``: links between similar texts of the same candidate group."""
-    sizes = groups.groupBy("component").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n_words") / BLOCK_WORDS)).cast("int").alias("blocks"))
-    placed = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    marked = mark_known(docs, F.xxhash64("doc_id"), bitmap_of(groups.select(F.xxhash64("doc_id").alias("hash")))).where("marked")
-    # Every block meets every other once, and itself.
-    cells = (marked.select("doc_id", "text").join(placed, "doc_id")
-             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("doc_id", "text", "component", "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")))
+def blocks_for(chosen: Column) -> Column:
+    """How many blocks the chosen texts of a group fill."""
+    return F.greatest(F.ceil(F.count_if(chosen) / BLOCK_TEXTS), F.ceil(F.sum(F.when(chosen, F.col("n_words"))) / BLOCK_WORDS)).cast("int")
+
+
+def slot(slots: Column | str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), slots).cast("int")
+
+
+def in_blocks(groups: DataFrame) -> DataFrame:
+    """``groups`` with each text's ``block`` and the number of ``blocks`` of its group."""
+    sizes = groups.groupBy("component").agg(blocks_for(F.lit(True)).alias("blocks"))
+    return groups.join(sizes, "component").withColumn("block", slot("blocks"))
+
+
+def with_texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """``placed`` with the texts of its documents; other texts aren't shuffled."""
+    bitmap = bitmap_of(placed.select(F.xxhash64("doc_id").alias("hash")))
+    return mark_known(docs, F.xxhash64("doc_id"), bitmap).where("marked").select("doc_id", "text").join(placed, "doc_id")
+
+
+def links_in_blocks(docs: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """``one, other``: links between similar texts of a block.
+
+    Where a group has more blocks, the texts that stand for a block's classes are linked to themselves.
+    """
+
+    def link(block: pd.DataFrame) -> pd.DataFrame:
+        ids = block["doc_id"].to_numpy()
+        links, classes = links_within(block["text"].tolist(), np.arange(len(ids)), least)
+        if block["blocks"].iloc[0] > 1:
+            links += [(i, i) for i in best_linked(links, classes)]
+        return pd.DataFrame({"one": [ids[i] for i, _ in links], "other": [ids[j] for _, j in links]}, dtype="int64")
+
+    return with_texts(docs, in_blocks(groups)).groupBy("component", "block").applyInPandas(link, "one long, other long")
+
+
+def links_of_the_rest(docs: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """``one, other``: links between parts of a group, given as ``doc_id, n_words, component, part``.
+
+    Texts outside the group's largest part meet all texts of other parts. Two texts of the largest part needn't meet.
+    """
+    largest = (groups.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("component").agg(F.max_by("part", F.struct("n", "part")).alias("largest")))
+    sided = groups.join(largest, "component").withColumn("rest", F.col("part") != F.col("largest"))
+    blocks = sided.groupBy("component").agg(blocks_for(F.col("rest")).alias("rest_blocks"), blocks_for(~F.col("rest")).alias("other_blocks"))
+    placed = sided.join(blocks.where("rest_blocks > 0"), "component").select(
+        "doc_id", "component", "part",
+        F.when(F.col("rest"), slot("rest_blocks")).otherwise(F.col("rest_blocks") + slot("other_blocks")).alias("block"),
+        (F.col("rest_blocks") + F.when(F.col("rest"), F.col("other_blocks")).otherwise(0)).alias("partners")).checkpoint()
+    cells = (with_texts(docs, placed).withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+             .select("doc_id", "text", "component", "part", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")))
 
     def link(cell: pd.DataFrame) -> pd.DataFrame:
-        side = (cell["block"] != cell["low"]).to_numpy().astype(int)
         ids = cell["doc_id"].to_numpy()
-        links = links_within(cell["text"].tolist(), side, least)
+        links, _ = links_within(cell["text"].tolist(), cell["part"].to_numpy(), least)
         return pd.DataFrame({"one": [ids[i] for i, _ in links], "other": [ids[j] for _, j in links]}, dtype="int64")
 
     return cells.groupBy("component", "low", "high").applyInPandas(link, "one long, other long")
 
 
+def similar_links(docs: DataFrame, groups: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``one, other``: links that connect all similar texts of the same candidate group."""
+    links = links_in_blocks(docs, groups, least).checkpoint()
+    standing, level = links.where("one = other"), groups
+    if standing.isEmpty():
+        return links
+    while not standing.isEmpty():
+        chosen = level.join(standing.select(F.col("one").alias("doc_id")), "doc_id", "left_semi")
+        # Another turn pays only where few texts stand for many.
+        before, after = (texts.groupBy("component").agg(F.count(F.lit(1)).alias(name)) for texts, name in ((level, "before"), (chosen, "after")))
+        level = chosen.join(before.join(after, "component").where("2 * after <= before"), "component", "left_semi").checkpoint()
+        found = links_in_blocks(docs, level, least).checkpoint()
+        standing, links = found.where("one = other"), links.unionByName(found)
+    large = in_blocks(groups).where("blocks > 1").select("doc_id", "n_words", "component").checkpoint()
+    parts = connected_components(links.join(large.select(F.col("doc_id").alias("one")), "one", "left_semi")).toDF("doc_id", "part")
+    return links.unionByName(links_of_the_rest(docs, large.join(parts, "doc_id").checkpoint(), least))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id, kept`` for every row: the class of near duplicates, named by its smallest id, which stays.
 
