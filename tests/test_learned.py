@@ -14,7 +14,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from rivulet import schemas
-from rivulet.operators import abbreviations
+from rivulet.operators import abbreviations, influence
 from rivulet.operators.bursts import best_periods
 from rivulet.operators.field_profile import field_profile, fields_of
 from rivulet.operators.lookups import text_terms
@@ -156,6 +156,25 @@ def test_influence_solves_its_equation(spark, tables):
     assert {a: r.n_mentioned_by for a, r in got.items()} == {a: sum(a in names for names in links.values()) for a in accounts}
 
 
+def test_influence_sends_no_table_through_the_driver(spark, monkeypatch, capsys):
+    """Made-up tweets: a mentions b, b mentions c, c mentions nobody."""
+    rows = [(json.dumps({"user": {"screen_name": author}, "entities": {"user_mentions": [{"screen_name": name} for name in names]}}).encode(),)
+            for author, names in (("a", "b"), ("b", "c"), ("c", ""))]
+    plain = influence.materialize_turn
+
+    def explained(weights, path, turn):
+        weights.collect()
+        weights.explain()
+        return plain(weights, path, turn)
+
+    monkeypatch.setattr(influence, "materialize_turn", explained)
+    got = influence.account_influence(spark.createDataFrame(rows, "value binary"))
+    assert [r.account for r in sorted(got.collect(), key=lambda r: -r.influence)] == ["c", "b", "a"]
+    got.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_field_profile(spark, tables):
     # Made-up lines, some of which aren't exactly one JSON object.
     lines = ['{"a":[1,"x",{"b":null}],"a b":{}}', '{"a":[2,3]}', '{"a":1} x', '{"a":NaN}', "[]", "", None, '{"text":true}', '{"n":%s}' % ("9" * 5000)]
