@@ -1,11 +1,11 @@
 """Connected components of a graph given as a table of edges, by iterative label propagation.
 
 Every node starts with the smallest id among itself and its neighbours; each round it takes the
-smallest label among its neighbours', and then the label of its label (pointer jumping) or, if that
-is smaller, the smallest one that any node of its label has just met, until no label changes. Labels
-only ever decrease and always name a node of the same component, so the result is each component's
-smallest node. The jumping lets labels travel along long chains in few rounds, and parts that meet
-at one place only become one as a whole, not node by node. Minima are taken within tasks before the shuffle. All joins are between tables that the
+smallest label among its neighbours', and then the label of its label (pointer jumping), until no
+label changes. A node that finds a smaller label tells the node that its old one names, from which all
+others of that label get it: parts that meet at one place only become one as a whole, not node by node.
+Labels only ever decrease and always name a node of the same component, so the result is each
+component's smallest node; the jumping lets labels travel along long chains in few rounds. Minima are taken within tasks before the shuffle. All joins are between tables that the
 join itself shuffles, so that the adaptive planner can split the rows of a hot node, or of the
 label that one giant component shares, over several tasks; none is broadcast, so Spark's driver
 never holds the labels. Labels are written each round: lineage stays short, and a lost executor
@@ -33,21 +33,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     plain = edges.select(F.col(one).alias("src"), F.col(other).alias("dst")).dropna()
     both = plain.unionByName(plain.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
     labels = (both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("least"))
-              .select("node", F.least("node", "least").alias("label")))
+              .select("node", F.col("node").alias("old"), F.least("node", "least").alias("label")))
     path = new_folder(edges.sparkSession, "labels")
     labels = materialize_turn(labels, path, 0)
     for turn in count(1):
-        offered = both.join(labels.withColumnRenamed("node", "src").hint("merge"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("offer"))
-        spread = labels.join(offered.hint("merge"), "node").select(
+        met = both.join(labels.select(F.col("node").alias("src"), "label").hint("merge"), "src").select(F.col("dst").alias("node"), "label")
+        told = labels.select(F.col("old").alias("node"), "label")
+        offered = met.unionByName(told).groupBy("node").agg(F.min("label").alias("offer"))
+        spread = labels.drop("old").join(offered.hint("merge"), "node").select(
             "node", F.col("label").alias("old"), F.least("label", "offer").alias("label"))
-        further = (labels.select("node", "label").unionByName(spread.select(F.col("old").alias("node"), "label"))
-                   .groupBy(F.col("node").alias("label")).agg(F.min("label").alias("via")))
+        further = labels.select(F.col("node").alias("label"), F.col("label").alias("via"))
         labels = materialize_turn(spread.join(further.hint("merge"), "label").select(
-            "node", F.least("label", "via").alias("label"), (F.least("label", "via") != F.col("old")).alias("changed")), path, turn)
-        if labels.where("changed").isEmpty():
+            "node", "old", F.least("label", "via").alias("label")), path, turn)
+        if labels.where("label != old").isEmpty():
             return labels.select("node", F.col("label").alias("component"))
-        labels = labels.drop("changed")
 
 
 def tag_edges(docs: DataFrame) -> DataFrame:
