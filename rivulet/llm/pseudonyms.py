@@ -219,6 +219,8 @@ def card_ends(text: str) -> list[int]:
     long as its issuer's cards are goes first, then the longest. Only a number that stands alone may
     have groups of one or two digits.
     """
+    if not text[:3].isdigit() and len(text) - text.count(" ") - text.count("-") > 19:
+        return []  # begins with a small group and is no number that stands alone
     groups = [m.span() for m in re.finditer(r"\d+", text)]
     fits = sum(end - start for start, end in groups) <= 19
     usual, other = [], []
