@@ -101,6 +101,27 @@ def test_stream_dedupe_survives_restart(spark, small, scratch):
     assert rows(got, ["value"]) == rows(distinct)
 
 
+def test_alert_state_is_kept_by_area_and_survives_restart(spark, scratch):
+    topic, log, ckpt = fresh(scratch, "topic"), fresh(scratch, "log"), fresh(scratch, "ckpt")
+
+    def send(*tweets):
+        # Messages made up for the test: a number that tells them apart, and a place.
+        rows = [("geo_tweets", '{"text":"%s","timestamp":"2025-09-01T10:%02d:00.000Z","geo":{"type":"Point","coordinates":[%s,%s]}}' % (n, n, *place))
+                for n, place in tweets]
+        spark.createDataFrame(rows, "key string, value string").select(
+            F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")).coalesce(1).write.mode("append").parquet(topic)
+        query = start_batch_log(stateful.incident_alerts(stream_runs.read_topic(spark, topic, streaming=True)), log, ckpt)
+        jobs.run_until_caught_up(query)
+        got = [(r.hour.hour, r.cell_lat, r.cell_lon) for r in spark.read.parquet(log).collect()]
+        return sorted(got), max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators)
+
+    a, b, c = (-44.015, 97.015), (-44.025, 97.025), (-44.035, 97.035)
+    assert send((1, a), (1, a), (2, a), (1, b), (2, b), (3, b), (1, c)) == ([(10, -4403, 9702)], 1)
+    assert send((2, a), (1, b), (4, b), (5, b), (6, b)) == ([(10, -4403, 9702)], 1)
+    assert send((3, a), (2, c), (1, c)) == ([(10, -4403, 9702), (10, -4402, 9701)], 1)
+
+
 def test_hashtag_totals_stream_equals_batch(spark, small):
     streamed = stream_runs.stream_hashtag_totals(spark, small)
     batch = stateful.hashtag_totals(topic_runs.store_job_rows(spark, small))
